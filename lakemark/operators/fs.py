@@ -1,13 +1,69 @@
-"""File system checks through Spark's Hadoop configuration (local, HDFS, object stores)."""
+"""File system access through Spark's Hadoop configuration (local, HDFS, object stores).
+
+Control logs (lake commits, warehouse load ledger) are folders of small JSON
+files, one file per record.  A record is written to a hidden temporary name
+and then renamed into place, so readers see either the whole record or
+nothing.  Data never goes through these helpers; only control rows do.
+"""
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import SparkSession
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on the file system Spark would write it to."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the file system Spark would write it to."""
+    fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
+
+
+def append_record(spark: SparkSession, folder: str, record: dict | list[dict], order_key: str) -> None:
+    """Publish JSON records as one file in ``folder`` (write, then rename).
+
+    A list of records is published together, one JSON line each: readers
+    see all of them or none.
+    """
+    records = record if isinstance(record, list) else [record]
+    jvm = spark.sparkContext._jvm
+    name = f"{order_key}-{uuid.uuid4().hex}.json"
+    fs, final = _fs(spark, f"{folder}/{name}")
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}.tmp")
+    out = fs.create(tmp, True)
+    try:
+        text = "\n".join(json.dumps(r, default=str) for r in records)
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, final):
+        raise OSError(f"could not publish control record {final}")
+
+
+def read_records(spark: SparkSession, folder: str) -> list[dict]:
+    """All published JSON records of ``folder``, ordered by file name."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    statuses = sorted((s for s in fs.listStatus(hpath)
+                       if s.getPath().getName().endswith(".json")
+                       and not s.getPath().getName().startswith(".")),
+                      key=lambda s: s.getPath().getName())
+    jvm = spark.sparkContext._jvm
+    records = []
+    for status in statuses:
+        stream = fs.open(status.getPath())
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = "\n".join(iter(reader.readLine, None))
+        finally:
+            stream.close()
+        records.extend(json.loads(line) for line in text.splitlines() if line.strip())
+    return records

@@ -3,7 +3,7 @@
 Layout under the lake root::
 
     <family>/<table>/snapshot_date=YYYY-MM-DD/batch_id=N/part-*.parquet
-    _commits/part-*.parquet        one row per committed batch
+    _commits/<time>-<id>.json      one record per committed batch
 
 A batch is written to its own partition folder, replacing whatever an earlier,
 uncommitted attempt of the same batch left there.  Only after the write
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from lakemark.operators.fs import path_exists
+from lakemark.operators.fs import append_record, read_records
 
 COMMIT_SCHEMA = StructType([
     StructField("source", StringType(), False),
@@ -44,6 +44,14 @@ LAKE_TABLES = {
 }
 
 
+def _commit_row(record: dict) -> tuple:
+    def day(v):
+        return None if v is None else dt.date.fromisoformat(v)
+    return (record["source"], record["table_name"], day(record["snapshot_date"]),
+            int(record["batch_id"]), int(record["row_count"]), day(record["high_water_mark"]),
+            dt.datetime.fromisoformat(record["committed_at"]))
+
+
 class NoSnapshotError(RuntimeError):
     """Raised when a lake table has no committed snapshot to read."""
 
@@ -105,13 +113,27 @@ class Lake:
     def commit(self, source: str, table: str, snapshot_date: dt.date, batch_id: int,
                row_count: int, high_water_mark: dt.date | None = None) -> None:
         """Append the commit row that makes a written batch visible."""
-        check_table(source, table)
-        row = (source, table, snapshot_date, int(batch_id), int(row_count), high_water_mark,
-               dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        self.commit_many([(source, table, snapshot_date, batch_id, row_count, high_water_mark)])
+
+    def commit_many(self, commits: list[tuple]) -> None:
+        """Commit several written batches at once, in the given order.
+
+        Each item is (source, table, snapshot_date, batch_id, row_count, mark);
+        all become visible together.
+        """
+        if not commits:
+            return
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = []
+        for k, (source, table, day, batch_id, row_count, mark) in enumerate(commits):
+            check_table(source, table)
+            rows.append((source, table, day, int(batch_id), int(row_count), mark,
+                         now + dt.timedelta(microseconds=k)))
         log = self._log()
-        (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.commits_path))
-        log.append(row)
+        append_record(self.spark, self.commits_path,
+                      [dict(zip(COMMIT_SCHEMA.fieldNames(), r)) for r in rows],
+                      now.strftime("%Y%m%d%H%M%S%f"))
+        log.extend(rows)
 
     def land(self, df: DataFrame, source: str, table: str, snapshot_date: dt.date,
              batch_id: int = 1, mark_column: str | None = None) -> BatchWrite:
@@ -133,11 +155,7 @@ class Lake:
         a restart) reads the log again.
         """
         if self._log_cache is None:
-            if path_exists(self.spark, self.commits_path):
-                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).collect()
-                self._log_cache = [tuple(r) for r in rows]
-            else:
-                self._log_cache = []
+            self._log_cache = [_commit_row(r) for r in read_records(self.spark, self.commits_path)]
         return self._log_cache
 
     def _latest_commits(self, source: str | None = None, table: str | None = None) -> list[tuple]:

@@ -23,9 +23,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from lakemark.operators.fs import path_exists
+from lakemark.operators.fs import append_record, read_records
 
 LEDGER_SCHEMA = StructType([
     StructField("table_name", StringType(), False),
@@ -34,6 +34,7 @@ LEDGER_SCHEMA = StructType([
     StructField("rows", LongType(), False),
     StructField("skipped", LongType(), False),
     StructField("max_mark", StringType(), True),
+    StructField("batch_ids", ArrayType(LongType()), True),
 ])
 
 
@@ -59,6 +60,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self._ledger_cache: list[tuple] | None = None
+        self._schemas_created = False
 
     def db(self, schema: str) -> str:
         if schema not in self.SCHEMAS:
@@ -70,6 +72,9 @@ class Warehouse:
 
     def create_schemas(self) -> None:
         """Create the staging, core and model schemas if they are missing."""
+        if self._schemas_created:
+            return
+        self._schemas_created = True
         for schema in self.SCHEMAS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db(schema)} "
                            f"LOCATION '{self.root}/{schema}'")
@@ -98,33 +103,51 @@ class Warehouse:
     def _ledger(self) -> list[tuple]:
         """Ledger rows, read once per Warehouse object and kept current (one loader)."""
         if self._ledger_cache is None:
-            if path_exists(self.spark, self.ledger_path):
-                rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).collect()
-                self._ledger_cache = [tuple(r) for r in rows]
-            else:
-                self._ledger_cache = []
+            self._ledger_cache = [tuple(r[f] for f in LEDGER_SCHEMA.fieldNames())
+                                  for r in read_records(self.spark, self.ledger_path)]
         return self._ledger_cache
 
     def ledger(self) -> DataFrame:
         return self.spark.createDataFrame(self._ledger(), LEDGER_SCHEMA)
 
     def record_loads(self, load_no: int, results: list[LoadResult],
-                     marks: dict[str, object] | None = None) -> None:
-        """Append one ledger row per load result, with the fact marks after the load."""
-        marks = marks or {}
+                     marks: dict[str, object] | None = None,
+                     batch_ids: dict[str, list[int]] | None = None) -> None:
+        """Append one ledger row per load result.
+
+        Fact rows carry the fact's mark after the load and the lake batches
+        the load consumed, so those batches are never staged again.
+        """
+        marks, batch_ids = marks or {}, batch_ids or {}
         rows = [(r.table_name, int(load_no), r.action, int(r.rows), int(r.skipped),
-                 None if marks.get(r.table_name) is None else str(marks[r.table_name]))
+                 None if marks.get(r.table_name) is None else str(marks[r.table_name]),
+                 [int(b) for b in batch_ids.get(r.table_name, [])])
                 for r in results]
+        if not rows:
+            return
+        self.record_ledger_rows(rows)
+
+    def record_ledger_rows(self, rows: list[tuple]) -> None:
+        """Publish ledger rows (in LEDGER_SCHEMA order) together, in one record file."""
         if not rows:
             return
         ledger = self._ledger()
-        (self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.ledger_path))
+        append_record(self.spark, self.ledger_path,
+                      [dict(zip(LEDGER_SCHEMA.fieldNames(), r)) for r in rows],
+                      f"{int(rows[0][1]):012d}")
         ledger.extend(rows)
 
     def next_load_no(self) -> int:
         return max((r[1] for r in self._ledger()), default=0) + 1
 
+    def loaded_batches(self, table: str) -> set[int]:
+        """Lake batch ids already loaded into ``table``."""
+        return {b for r in self._ledger() if r[0] == table for b in (r[6] or [])}
+
+    def has_loaded_rows(self, table: str) -> bool:
+        """True when the ledger shows rows written to ``table`` by an earlier load."""
+        return any(r[0] == table and r[3] > 0 for r in self._ledger())
+
     def fact_mark(self, table: str) -> str | None:
         """The fact's largest mark value after its last load, from the ledger."""
         rows = [r for r in self._ledger() if r[0] == table]
@@ -139,7 +162,8 @@ class Warehouse:
         Returns the load result and the fact's largest mark value afterwards.
         """
         name = self.name("core", table)
-        if not self.exists("core", table) or self.table("core", table).isEmpty():
+        if not self.has_loaded_rows(table) and (
+                not self.exists("core", table) or self.table("core", table).isEmpty()):
             obs = Observation()
             (staged.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(mark_column).alias("mark"))
              .write.mode("overwrite").format("parquet").saveAsTable(name))

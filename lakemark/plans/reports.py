@@ -107,3 +107,42 @@ def sales_report(fact: DataFrame, channels: DataFrame, products: DataFrame,
         out = out.unionByName(part)
     report_no = F.array_position(F.array(*[F.lit(r) for r in REPORT_ORDER]), F.col("report"))
     return out.orderBy(report_no, "position")
+
+
+# Reference SQL (DuckDB dialect) for each report, over the source tables
+# sh_sales, sh_channels, sh_products and sh_times registered as views.  The
+# core star after one full load holds exactly these rows, so the reports must
+# return the same result.
+REVENUE_BY_CHANNEL_SQL = """
+SELECT c.CHANNEL_DESC AS channel_desc, CAST(SUM(s.AMOUNT_SOLD) AS DECIMAL(20,2)) AS total_sold
+FROM sh_sales s JOIN sh_channels c ON s.CHANNEL_ID = c.CHANNEL_ID
+GROUP BY c.CHANNEL_DESC
+ORDER BY total_sold DESC NULLS LAST, channel_desc
+"""
+
+TOP_PRODUCTS_SQL = """
+SELECT p.PROD_NAME AS prod_name, CAST(SUM(s.AMOUNT_SOLD) AS DECIMAL(20,2)) AS total_sold
+FROM sh_sales s JOIN sh_products p ON s.PROD_ID = p.PROD_ID
+GROUP BY p.PROD_NAME
+ORDER BY total_sold DESC NULLS LAST, prod_name
+LIMIT 10
+"""
+
+REVENUE_BY_YEAR_SQL = """
+SELECT CAST(t.CALENDAR_YEAR AS BIGINT) AS calendar_year,
+       CAST(SUM(s.AMOUNT_SOLD) AS DECIMAL(20,2)) AS total_sold
+FROM sh_sales s JOIN sh_times t ON CAST(s.TIME_ID AS DATE) = CAST(t.TIME_ID AS DATE)
+GROUP BY t.CALENDAR_YEAR
+ORDER BY calendar_year
+"""
+
+CHANNEL_RANK_SQL = """
+WITH totals AS (
+  SELECT c.CHANNEL_DESC AS channel_desc, CAST(SUM(s.AMOUNT_SOLD) AS DECIMAL(20,2)) AS total_sold
+  FROM sh_sales s JOIN sh_channels c ON s.CHANNEL_ID = c.CHANNEL_ID
+  GROUP BY c.CHANNEL_DESC)
+SELECT channel_desc, total_sold,
+       CAST(DENSE_RANK() OVER (ORDER BY total_sold DESC NULLS LAST) AS BIGINT) AS channel_rank
+FROM totals
+ORDER BY channel_rank, channel_desc
+"""

@@ -8,10 +8,22 @@ after one full extract is the whole source table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakemark.operators import quality
+from lakemark.plans import reports, retail_jobs, sales_jobs, sales_star
+from lakemark.plans.retail_queries import read_pages, workspace
+from lakemark.sources.sales_db import DIMENSIONS, FACT_COLUMNS, SalesSource
 
-from lakemark.plans import reports, sales_star
-from lakemark.sources.sales_db import SalesSource
+# Default cut between the initial load and the later append.
+DEFAULT_CUT = dt.datetime(2023, 1, 1)
+# Default mark of a stand-alone incremental extract: the day before the cut.
+DEFAULT_INCREMENTAL_MARK = dt.date(2022, 12, 31)
+# Day under which a stand-alone extract lands its snapshots when none is given.
+DEFAULT_RUN_DAY = dt.date(2025, 2, 1)
 
 
 def _star(spark: SparkSession, tables_dir: str) -> sales_star.SalesStar:
@@ -56,3 +68,185 @@ def stg_sales_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stg_sales_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_star.stg_sales_sales(SalesSource.from_parquet(spark, tables_dir).sales())
+
+
+
+def _source(spark: SparkSession, tables_dir: str) -> SalesSource:
+    return SalesSource.from_parquet(spark, tables_dir)
+
+
+def sales_quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    tables = {"dim_channels": star.channels, "dim_products": star.products,
+              "dim_customers": star.customers, "dim_times": star.times, "fct_sales": star.fact}
+    return quality.assertion_suite(quality.SALES_CHECKS, tables)
+
+
+# jobs through the lake and the warehouse
+
+def jdbc_dimension_extract(spark: SparkSession, tables_dir: str,
+                           run_day: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+    lake, _ = workspace(spark, "dimension_extract")
+    rows = sales_jobs.extract_dimensions(_source(spark, tables_dir), lake, run_day)
+    return spark.createDataFrame(rows, "table_name string, snapshot_date date, row_count bigint")
+
+
+def jdbc_full_extract(spark: SparkSession, tables_dir: str,
+                      as_of: dt.datetime | None = None) -> DataFrame:
+    lake, _ = workspace(spark, "full_extract")
+    sales_jobs.extract_fact(_source(spark, tables_dir), lake, DEFAULT_RUN_DAY, as_of=as_of)
+    return _landed_fact(spark, lake)
+
+
+def _landed_fact(spark: SparkSession, lake) -> DataFrame:
+    batches = lake.committed_batches(sales_jobs.SALES, "sales")
+    df = lake.scan_batches(sales_jobs.SALES, "sales", batches)
+    if df is None:
+        return spark.createDataFrame([], sales_jobs.FACT_SCHEMA)
+    return df.select(*FACT_COLUMNS)
+
+
+def jdbc_incremental_extract(spark: SparkSession, tables_dir: str,
+                             mark: dt.date = DEFAULT_INCREMENTAL_MARK,
+                             as_of: dt.datetime | None = None) -> DataFrame:
+    lake, _ = workspace(spark, "incremental_extract")
+    sales_jobs.extract_fact(_source(spark, tables_dir), lake, DEFAULT_RUN_DAY, as_of=as_of, mark=mark)
+    return _landed_fact(spark, lake)
+
+
+def _replayed(spark: SparkSession, tables_dir: str, name: str, stop_at_run: int | None = None):
+    """The monthly schedule replayed into a fresh lake and warehouse."""
+    lake, wh = workspace(spark, name)
+    source, instants = _source(spark, tables_dir), sales_jobs.monthly_instants()
+    if stop_at_run is None:
+        runs = sales_jobs.replay_schedule(source, lake, wh, instants)
+    else:
+        runs = sales_jobs.replay_with_restart(source, lake, wh, instants, stop_at_run)
+    return lake, wh, runs
+
+
+def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, _, runs = _replayed(spark, tables_dir, "high_water_mark")
+    return sales_jobs.schedule_report(spark, runs)
+
+
+def sales_incremental_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, wh, _ = _replayed(spark, tables_dir, "incremental_replay")
+    return wh.table("core", "fct_sales").select(*FACT_COLUMNS)
+
+
+def sales_restart_after_crash(spark: SparkSession, tables_dir: str, stop_at_run: int = 25) -> DataFrame:
+    _, wh, _ = _replayed(spark, tables_dir, "restart_after_crash", stop_at_run=stop_at_run)
+    return wh.table("core", "fct_sales").select(*FACT_COLUMNS)
+
+
+def sales_fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, wh, _ = _replayed(spark, tables_dir, "fact_history")
+    return sales_star.stg_sales_sales(wh.table("core", "fct_sales"))
+
+
+def late_rows_skipped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, wh, runs = _replayed(spark, tables_dir, "late_rows")
+    visible = _source(spark, tables_dir).sales(as_of=runs[-1].as_of)
+    return sales_jobs.bag_difference(visible, wh.table("core", "fct_sales").select(*FACT_COLUMNS))
+
+
+def _initial_load(spark: SparkSession, tables_dir: str, name: str, cut: dt.datetime):
+    source = _source(spark, tables_dir)
+    lake, wh = workspace(spark, name)
+    sales_jobs.extract_dimensions(source, lake, cut.date())
+    sales_jobs.extract_fact(source, lake, cut.date(), as_of=cut)
+    first = sales_jobs.SalesLoader(lake, wh).load()
+    return source, lake, wh, first
+
+
+def fact_initial_load(spark: SparkSession, tables_dir: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
+    _, _, wh, _ = _initial_load(spark, tables_dir, "fact_initial_load", cut)
+    return wh.table("core", "fct_sales").select(*FACT_COLUMNS)
+
+
+def _append_full_snapshot(source: SalesSource, wh, cut: dt.datetime):
+    """Second load: dimensions refreshed, the whole source staged, strict-mark append."""
+    load_no = wh.next_load_no()
+    results = []
+    for table, core in sales_jobs.CORE_DIMS.items():
+        n = wh.replace_table("core", core, source.dimension(table))
+        results.append(sales_jobs.LoadResult(core, "replace", n))
+    wh.replace_table("staging", "sales", source.sales())
+    result, mark = wh.load_fact("fct_sales", wh.table("staging", "sales"), "time_id")
+    results.append(result)
+    wh.record_loads(load_no, results, {"fct_sales": mark})
+    return load_no, results
+
+
+def fact_incremental_append(spark: SparkSession, tables_dir: str,
+                            cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
+    source, _, wh, _ = _initial_load(spark, tables_dir, "fact_append", cut)
+    _append_full_snapshot(source, wh, cut)
+    return wh.table("core", "fct_sales").select(*FACT_COLUMNS)
+
+
+def load_audit(spark: SparkSession, tables_dir: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
+    source, _, wh, first = _initial_load(spark, tables_dir, "load_audit", cut)
+    load_no, second = _append_full_snapshot(source, wh, cut)
+    rows = [(1, r.table_name, r.action, r.rows, r.skipped) for r in first]
+    rows += [(load_no, r.table_name, r.action, r.rows, r.skipped) for r in second]
+    return spark.createDataFrame(rows, retail_jobs.LOAD_SCHEMA)
+
+
+def sales_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake, _ = workspace(spark, "sales_extract")
+    rows = sales_jobs.sales_extract_job(_source(spark, tables_dir), lake, DEFAULT_RUN_DAY)
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, high_water_mark date")
+
+
+def _extracted_and_loaded(spark: SparkSession, tables_dir: str, name: str):
+    lake, wh = workspace(spark, name)
+    sales_jobs.sales_extract_job(_source(spark, tables_dir), lake, DEFAULT_RUN_DAY)
+    loads = sales_jobs.sales_load_job(lake, wh)
+    return lake, wh, loads
+
+
+def sales_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, _, loads = _extracted_and_loaded(spark, tables_dir, "sales_load")
+    return spark.createDataFrame(loads, "table_name string, action string, rows bigint, skipped bigint")
+
+
+def sales_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, wh, _ = _extracted_and_loaded(spark, tables_dir, "sales_report")
+    return sales_jobs.sales_report_job(wh)
+
+
+def elt_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake, wh = workspace(spark, "elt_sales")
+    return sales_jobs.elt_sales(_source(spark, tables_dir), lake, wh, DEFAULT_RUN_DAY)
+
+
+def snapshot_write(spark: SparkSession, tables_dir: str,
+                   day: dt.date = dt.date(2024, 12, 2)) -> DataFrame:
+    """Land products as batch 1, batch 2, then retry batch 1 with only the Toys rows."""
+    lake, _ = workspace(spark, "snapshot_write")
+    products = _source(spark, tables_dir).dimension("products")
+    lake.land(products, sales_jobs.SALES, "products", day, batch_id=1)
+    lake.land(products, sales_jobs.SALES, "products", day, batch_id=2)
+    lake.land(products.where(F.col("prod_category") == "Toys"), sales_jobs.SALES, "products", day, batch_id=1)
+    return lake.scan_all(sales_jobs.SALES, "products").select("prod_id", "prod_category",
+                                                               "snapshot_date", "batch_id")
+
+
+def staging_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land both families, then stage them: one (family, table_name, row_count) row per table."""
+    lake, wh = workspace(spark, "staging_load")
+    retail_jobs.retail_extract_job(spark, read_pages(spark, tables_dir), lake)
+    source = _source(spark, tables_dir)
+    sales_jobs.extract_dimensions(source, lake, DEFAULT_RUN_DAY)
+    sales_jobs.extract_fact(source, lake, DEFAULT_RUN_DAY)
+    status = retail_jobs.JobStatus()
+    retail_counts = retail_jobs.stage_retail(lake, wh, status)
+    loader = sales_jobs.SalesLoader(lake, wh)
+    sales_counts = loader.stage_dimensions(status)
+    sales_counts["sales"], _ = loader.stage_fact()
+    status.raise_if_failed("staging_load")
+    rows = [("retail", t, retail_counts[t]) for t in retail_jobs.RETAIL_TABLES]
+    rows += [("sales", t, sales_counts[t]) for t in DIMENSIONS + ("sales",)]
+    return spark.createDataFrame(rows, "family string, table_name string, row_count bigint")

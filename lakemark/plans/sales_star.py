@@ -86,3 +86,51 @@ def star_after_full_load(source: SalesSource) -> SalesStar:
     times = dims["times"].withColumn("time_id", F.to_date("time_id"))
     return SalesStar(fact=source.sales(), channels=dims["channels"],
                      products=dims["products"], customers=dims["customers"], times=times)
+
+
+# Reference SQL (DuckDB dialect) for the staging views, over the source tables
+# registered as views: after one full extract the newest snapshot of each
+# table is the whole source table.
+STG_SALES_CHANNELS_SQL = """
+SELECT CHANNEL_ID AS channel_id, CHANNEL_DESC AS channel_desc, CHANNEL_CLASS AS channel_class
+FROM sh_channels
+"""
+
+STG_SALES_CUSTOMERS_SQL = """
+SELECT CUST_ID AS cust_id, CUST_FIRST_NAME AS cust_first_name, CUST_LAST_NAME AS cust_last_name,
+       CUST_GENDER AS cust_gender, CUST_YEAR_OF_BIRTH AS cust_year_of_birth,
+       CUST_MARITAL_STATUS AS cust_marital_status, CUST_CITY AS cust_city,
+       CUST_STATE_PROVINCE AS cust_state_province, COUNTRY_ID AS country_id,
+       CUST_INCOME_LEVEL AS cust_income_level, CUST_CREDIT_LIMIT AS cust_credit_limit
+FROM sh_customers
+"""
+
+STG_SALES_PRODUCTS_SQL = """
+SELECT PROD_ID AS prod_id, PROD_NAME AS prod_name, PROD_DESC AS prod_desc,
+       PROD_SUBCATEGORY AS prod_subcategory, PROD_CATEGORY AS prod_category,
+       PROD_CATEGORY_DESC AS prod_category_desc, PROD_STATUS AS prod_status,
+       PROD_LIST_PRICE AS prod_list_price, PROD_MIN_PRICE AS prod_min_price
+FROM sh_products
+"""
+
+STG_SALES_TIMES_SQL = """
+SELECT CAST(TIME_ID AS DATE) AS time_id, DAY_NAME AS day_name, DAY_NUMBER_IN_WEEK AS day_number_in_week,
+       DAY_NUMBER_IN_MONTH AS day_number_in_month, CALENDAR_WEEK_NUMBER AS calendar_week_number,
+       CALENDAR_MONTH_NUMBER AS calendar_month_number, CALENDAR_MONTH_DESC AS calendar_month_desc,
+       CALENDAR_MONTH_NAME AS calendar_month_name, CALENDAR_QUARTER_DESC AS calendar_quarter_desc,
+       CALENDAR_QUARTER_NUMBER AS calendar_quarter_number, CALENDAR_YEAR AS calendar_year
+FROM sh_times
+"""
+
+STG_SALES_SALES_SQL = """
+SELECT PROD_ID AS prod_id, CUST_ID AS cust_id, CAST(TIME_ID AS DATE) AS time_id,
+       CHANNEL_ID AS channel_id, QUANTITY_SOLD AS quantity_sold, AMOUNT_SOLD AS amount_sold
+FROM sh_sales
+"""
+
+FULL_EXTRACT_SQL = """
+SELECT PROD_ID AS prod_id, CUST_ID AS cust_id, CAST(TIME_ID AS DATE) AS time_id,
+       CHANNEL_ID AS channel_id, PROMO_ID AS promo_id, QUANTITY_SOLD AS quantity_sold,
+       AMOUNT_SOLD AS amount_sold, ROW_INSERTED_AT AS row_inserted_at
+FROM sh_sales
+"""

@@ -66,9 +66,17 @@ class SalesSource:
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, tables_dir: str) -> "SalesSource":
-        """Source tables held as Parquet files named ``sh_<table>.parquet``."""
+        """Source tables held as Parquet files named ``sh_<table>.parquet``.
+
+        Each table's DataFrame is created once and reused (it stays lazy, so
+        every action still reads the files).
+        """
+        frames: dict[str, DataFrame] = {}
+
         def read(name: str) -> DataFrame:
-            return spark.read.parquet(f"{tables_dir}/{SALES_TABLES[name]}.parquet")
+            if name not in frames:
+                frames[name] = spark.read.parquet(f"{tables_dir}/{SALES_TABLES[name]}.parquet")
+            return frames[name]
         return cls(spark, read)
 
     @classmethod
