@@ -8,7 +8,6 @@ private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -83,11 +82,3 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     root = ensure_checkpoint_dir(spark)
     return f"{root}/lakemark-work/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def local_path(path: str) -> str | None:
-    """The local file system path behind ``path``, or None for remote ones."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
