@@ -75,7 +75,7 @@ def _user_reason() -> str:
 
 
 def _cart_reason() -> str:
-    lines = "variant_get(v, '$.products', 'array<variant>')"
+    lines = "try_variant_get(v, '$.products', 'array<variant>')"
     money = [f"CASE WHEN try_variant_get(x, '$.{f}', '{MONEY}') IS NULL "
              f"THEN concat('products[', i, '].{f}: out of range') END"
              for f in ("price", "total", "discountedTotal")]
@@ -132,23 +132,24 @@ def users_from_classified(classified: DataFrame) -> DataFrame:
 
 
 def cart_lines_from_classified(classified: DataFrame,
-                               base_date: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+                               base_date: dt.date = dt.date(2024, 1, 1),
+                               keep: tuple[str, ...] = ()) -> DataFrame:
     """One order row per line of each valid /carts record.
 
     Empty carts give no row (``explode``, not ``explode_outer``); repeated
     products and zero quantities stay.  ``order_date`` is ``base_date`` plus
-    ``cart_id - 1`` days.
+    ``cart_id - 1`` days.  Columns named in ``keep`` are carried first.
     """
     carts = (classified.where((F.col("endpoint") == "/carts") & F.col("reason").isNull())
-             .select("snapshot_date",
+             .select(*keep, "snapshot_date",
                      _get("$.id", "bigint").alias("cart_id"),
                      _get("$.userId", "bigint").alias("user_id"),
-                     F.explode(_get("$.products", "array<variant>")).alias("line")))
+                     F.explode(F.expr("try_variant_get(v, '$.products', 'array<variant>')")).alias("line")))
 
     def line(path: str, type_: str):
         return F.expr(f"variant_get(line, '{path}', '{type_}')")
     return carts.select(
-        "snapshot_date", "cart_id", "user_id",
+        *keep, "snapshot_date", "cart_id", "user_id",
         line("$.id", "bigint").alias("product_id"),
         order_date_from_cart_id(F.col("cart_id"), base_date).alias("order_date"),
         line("$.quantity", "bigint").alias("quantity"),
