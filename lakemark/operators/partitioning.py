@@ -1,0 +1,21 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, *cols: str, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks before heavy row work.
+
+    A source with fewer input splits than the cluster has cores (one large
+    row group, one small file) would otherwise run on a single task.  The
+    repartition (by ``cols`` when given, so rows that are written to the same
+    output partition stay together, else round robin) is added only in that
+    case; inputs that are already split widely are returned unchanged, so no
+    shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *cols) if cols else df.repartition(target)

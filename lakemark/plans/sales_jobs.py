@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemark.operators.lake import Lake, NoSnapshotError
+from lakemark.operators.partitioning import spread
 from lakemark.operators.warehouse import LoadResult, Warehouse
 from lakemark.plans import reports
 from lakemark.plans.retail_jobs import JobStatus
@@ -272,9 +273,20 @@ class ReplayNeedsRuns(RuntimeError):
 
 
 def _visible_run(instants: list[dt.datetime]):
-    """1-based index of the first instant after ``row_inserted_at`` (n + 1: never)."""
-    marks = F.array(*[F.lit(t) for t in instants])
-    return (F.size(F.filter(marks, lambda t: t <= F.col("row_inserted_at"))) + 1).cast("int")
+    """1-based index of the first instant after ``row_inserted_at`` (n + 1: never).
+
+    A balanced tree of comparisons (a binary search over the sorted
+    instants), so each row costs about log2(n) comparisons inside generated
+    code.
+    """
+    ts = F.col("row_inserted_at")
+
+    def pick(lo: int, hi: int):
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(ts < F.lit(instants[mid - 1]), pick(lo, mid)).otherwise(pick(mid + 1, hi))
+    return pick(1, len(instants) + 1).cast("int")
 
 
 def replay_schedule(source: SalesSource, lake: Lake, wh: Warehouse,
@@ -301,6 +313,8 @@ def replay_schedule(source: SalesSource, lake: Lake, wh: Warehouse,
     n = len(instants)
     if n == 0:
         return []
+    if any(a >= b for a, b in zip(instants, instants[1:])):
+        raise ValueError("schedule instants must be strictly increasing")
     start_mark = lake.mark(SALES, "sales")
     if start_mark is None and lake.committed_batches(SALES, "sales"):
         raise ReplayNeedsRuns("the lake has fact batches but no mark")
@@ -340,7 +354,7 @@ def replay_schedule(source: SalesSource, lake: Lake, wh: Warehouse,
                       F.element_at(days, F.col("_run")).alias("snapshot_date"),
                       (F.col("_run") + F.lit(base - 1)).cast("bigint").alias("batch_id")))
     table_path = lake.table_path(SALES, "sales")
-    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (spread(landed, "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date", "batch_id").parquet(table_path))
     written = (lake.spark.read.parquet(table_path).where(F.col("batch_id") >= base)
                .groupBy("batch_id").count().collect())
