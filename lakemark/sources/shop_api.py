@@ -64,13 +64,15 @@ def usable_pages(pages: DataFrame) -> DataFrame:
     winners = (pages.where(F.col("http_status") == 200)
                .withColumn("_rank", F.row_number().over(latest))
                .where(F.col("_rank") == 1).drop("_rank"))
-    body = F.from_json("body", _BODY_SCHEMA)
-    records = F.lit(None).cast("array<string>")
-    for endpoint, coll in reversed(list(ENDPOINT_COLLECTIONS.items())):
-        records = F.when(F.col("endpoint") == endpoint, body[coll]).otherwise(records)
-    return winners.select(
+    parsed = winners.select("page_id", "run_id", "endpoint", "fetched_at", "skip", "page_limit",
+                            F.from_json("body", _BODY_SCHEMA).alias("p"))
+    keys = F.create_map(*[x for e, c in ENDPOINT_COLLECTIONS.items() for x in (F.lit(e), F.lit(c))])
+    coll = keys[F.col("endpoint")]
+    records = F.when(coll == "products", F.col("p.products")) \
+        .when(coll == "users", F.col("p.users")).when(coll == "carts", F.col("p.carts"))
+    return parsed.select(
         "page_id", "run_id", "endpoint", "fetched_at", "skip", "page_limit",
-        records.alias("records"), body["total"].alias("total"))
+        records.alias("records"), F.col("p.total").alias("total"))
 
 
 def _page_checks(usable: DataFrame) -> DataFrame:
@@ -134,9 +136,12 @@ def paged_records(pages: DataFrame) -> DataFrame:
     usable = usable_pages(pages)
     runs = (run_summary(pages).join(run_completeness(usable), "run_id")
             .where("complete").select("run_id", "snapshot_date"))
+    # posexplode_outer plus an explicit filter: the inner generator would make
+    # Spark infer a filter on the parsed array and parse each body twice.
     exploded = (usable.join(runs, "run_id")
                 .select("run_id", "endpoint", "snapshot_date", "skip",
-                        F.posexplode("records").alias("pos", "record")))
+                        F.posexplode_outer("records").alias("pos", "record"))
+                .where(F.col("pos").isNotNull()))
     return exploded.select("run_id", "endpoint", "snapshot_date",
                            (F.col("skip") + F.col("pos")).cast("bigint").alias("record_pos"),
                            "record")
