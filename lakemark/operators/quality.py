@@ -164,3 +164,49 @@ def relationships_report(checks: list[Check], tables: dict[str, DataFrame]) -> D
     return reduce(DataFrame.unionByName,
                   [orphan_values(c, tables[c.model], tables[c.parent])
                    for c in checks_of(checks, "relationships")])
+
+
+# Reference SQL (DuckDB dialect) for the sales assertions over the source
+# tables registered as views (the core star after one full load holds the
+# same rows): NULL keys, duplicated key values, and fact rows whose non-NULL
+# key has no parent.
+SALES_QUALITY_SUITE_SQL = """
+WITH
+fact AS (SELECT CHANNEL_ID AS channel_id, PROD_ID AS prod_id, CUST_ID AS cust_id,
+                CAST(TIME_ID AS DATE) AS time_id FROM sh_sales),
+checks AS (
+  SELECT 0 AS n, 'dim_channels' AS model, 'channel_id' AS column_name, 'not_null' AS test,
+         (SELECT COUNT(*) FROM sh_channels WHERE CHANNEL_ID IS NULL) AS failures
+  UNION ALL SELECT 1, 'dim_channels', 'channel_id', 'unique',
+         (SELECT COUNT(*) FROM (SELECT CHANNEL_ID FROM sh_channels WHERE CHANNEL_ID IS NOT NULL
+                                GROUP BY CHANNEL_ID HAVING COUNT(*) > 1))
+  UNION ALL SELECT 2, 'dim_products', 'prod_id', 'not_null',
+         (SELECT COUNT(*) FROM sh_products WHERE PROD_ID IS NULL)
+  UNION ALL SELECT 3, 'dim_products', 'prod_id', 'unique',
+         (SELECT COUNT(*) FROM (SELECT PROD_ID FROM sh_products WHERE PROD_ID IS NOT NULL
+                                GROUP BY PROD_ID HAVING COUNT(*) > 1))
+  UNION ALL SELECT 4, 'dim_customers', 'cust_id', 'not_null',
+         (SELECT COUNT(*) FROM sh_customers WHERE CUST_ID IS NULL)
+  UNION ALL SELECT 5, 'dim_customers', 'cust_id', 'unique',
+         (SELECT COUNT(*) FROM (SELECT CUST_ID FROM sh_customers WHERE CUST_ID IS NOT NULL
+                                GROUP BY CUST_ID HAVING COUNT(*) > 1))
+  UNION ALL SELECT 6, 'dim_times', 'time_id', 'not_null',
+         (SELECT COUNT(*) FROM sh_times WHERE TIME_ID IS NULL)
+  UNION ALL SELECT 7, 'dim_times', 'time_id', 'unique',
+         (SELECT COUNT(*) FROM (SELECT CAST(TIME_ID AS DATE) AS d FROM sh_times WHERE TIME_ID IS NOT NULL
+                                GROUP BY d HAVING COUNT(*) > 1))
+  UNION ALL SELECT 8, 'fct_sales', 'channel_id', 'relationships',
+         (SELECT COUNT(*) FROM fact f WHERE f.channel_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM sh_channels c WHERE c.CHANNEL_ID = f.channel_id))
+  UNION ALL SELECT 9, 'fct_sales', 'prod_id', 'relationships',
+         (SELECT COUNT(*) FROM fact f WHERE f.prod_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM sh_products p WHERE p.PROD_ID = f.prod_id))
+  UNION ALL SELECT 10, 'fct_sales', 'cust_id', 'relationships',
+         (SELECT COUNT(*) FROM fact f WHERE f.cust_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM sh_customers c WHERE c.CUST_ID = f.cust_id))
+  UNION ALL SELECT 11, 'fct_sales', 'time_id', 'relationships',
+         (SELECT COUNT(*) FROM fact f WHERE f.time_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM sh_times t WHERE CAST(t.TIME_ID AS DATE) = f.time_id)))
+SELECT model, column_name, test, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed
+FROM checks ORDER BY n
+"""

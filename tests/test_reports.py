@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from conftest import duckdb_rows
+from lakemark.operators import quality
 from lakemark.plans import reports, sales_queries, sales_star
 
 
@@ -21,6 +22,7 @@ def _row_key(row):
     ("stg_sales_products", sales_star.STG_SALES_PRODUCTS_SQL, False),
     ("stg_sales_times", sales_star.STG_SALES_TIMES_SQL, False),
     ("stg_sales_customers", sales_star.STG_SALES_CUSTOMERS_SQL, False),
+    ("sales_quality_suite", quality.SALES_QUALITY_SUITE_SQL, True),
 ])
 def test_matches_reference_sql(spark, data_dir, folder, name, sql, ordered):
     tables = f"{data_dir}/{folder}"
