@@ -227,11 +227,13 @@ MODEL_ORDER = ["stg_retail_products", "stg_retail_users", "stg_retail_dates", "s
 
 
 def retail_transform_job(spark: SparkSession, wh: Warehouse,
-                         calendar_rows: int | None = None) -> list[tuple[str, int]]:
+                         calendar_rows: int | None = None,
+                         count_views: bool = True) -> list[tuple[str, int | None]]:
     """Build the retail models from the staging tables; one (model, rows) per model.
 
     Staging models are views; dimensions, fact, mart and starter models are
-    tables in the models schema.
+    tables in the models schema.  Table row counts come from the writes;
+    views are counted only when ``count_views`` is set.
     """
     wh.create_schemas()
     stg = {"stg_retail_products": ("products", rm.stg_retail_products),
@@ -256,7 +258,7 @@ def retail_transform_job(spark: SparkSession, wh: Warehouse,
     counts["starter_union"] = wh.replace_table("models", "starter_union", rm.starter_union(spark))
     counts["starter_filter"] = wh.replace_table("models", "starter_filter", rm.starter_filter(m("starter_union")))
     for model in stg:
-        counts[model] = m(model).count()
+        counts[model] = m(model).count() if count_views else None
     return [(model, counts[model]) for model in MODEL_ORDER]
 
 

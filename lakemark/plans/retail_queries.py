@@ -101,7 +101,7 @@ def stage_newest_snapshots(spark: SparkSession, pages: DataFrame, wh: Warehouse,
 def _models(spark: SparkSession, tables_dir: str, name: str) -> Warehouse:
     _, wh = workspace(spark, name)
     stage_newest_snapshots(spark, read_pages(spark, tables_dir), wh)
-    jobs.retail_transform_job(spark, wh)
+    jobs.retail_transform_job(spark, wh, count_views=False)
     return wh
 
 
