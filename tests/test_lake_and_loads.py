@@ -134,3 +134,68 @@ def test_rerun_of_extract_and_load_adds_nothing(spark):
     assert first.rows_landed == 8 and second.rows_landed == 0
     assert results[-1].rows == 0
     assert wh.table("core", "fct_sales").count() == 8
+
+
+def _fixture_source(spark, rows):
+    df = spark.createDataFrame(rows, "PROD_ID bigint, CUST_ID bigint, TIME_ID timestamp_ntz, CHANNEL_ID bigint, "
+                                     "PROMO_ID bigint, QUANTITY_SOLD decimal(10,2), AMOUNT_SOLD decimal(10,2), "
+                                     "ROW_INSERTED_AT timestamp_ntz")
+    return SalesSource(spark, lambda name: df)
+
+
+def test_strict_mark_skips_rows_on_the_mark_day(spark):
+    ts = dt.datetime
+    # Made-up rows: the fourth arrives after the mark reached its sale day.
+    rows = [
+        (10, 1, ts(2020, 12, 30), 1, 1, Decimal("1"), Decimal("100.10"), ts(2020, 12, 30, 12)),
+        (11, 1, ts(2020, 12, 31), 2, 1, Decimal("1"), Decimal("60.05"), ts(2020, 12, 31, 12)),
+        (12, 1, ts(2020, 12, 31), 2, 1, Decimal("1"), Decimal("40.05"), ts(2020, 12, 31, 13)),
+        (12, 1, ts(2020, 12, 31), 3, 1, Decimal("1"), Decimal("5.00"), ts(2021, 1, 1, 9)),
+        (12, 1, ts(2021, 1, 1), 3, 1, Decimal("1"), Decimal("30.00"), ts(2021, 1, 1, 10)),
+    ]
+    source = _fixture_source(spark, rows)
+    lake, wh = workspace(spark, "t_strict_mark")
+    run1 = sales_jobs.extract_fact(source, lake, dt.date(2021, 1, 1), as_of=ts(2021, 1, 1))
+    first = sales_jobs.SalesLoader(lake, wh).load(dimensions=False)
+    run2 = sales_jobs.extract_fact(source, lake, dt.date(2021, 1, 2), as_of=ts(2021, 1, 2))
+    second = sales_jobs.SalesLoader(lake, wh).load(dimensions=False)
+    run3 = sales_jobs.extract_fact(source, lake, dt.date(2021, 1, 3), as_of=ts(2021, 1, 3))
+    third = sales_jobs.SalesLoader(lake, wh).load(dimensions=False)
+    assert (run1.rows_landed, run1.mark) == (3, dt.date(2020, 12, 31))
+    assert (run2.rows_landed, run2.mark) == (1, dt.date(2021, 1, 1))
+    assert run3.rows_landed == 0
+    assert [(r.action, r.rows) for r in first + second + third] == [("initial", 3), ("append", 1), ("append", 0)]
+    amounts = sorted(r.amount_sold for r in wh.table("core", "fct_sales").collect())
+    assert amounts == [Decimal("30.00"), Decimal("40.05"), Decimal("60.05"), Decimal("100.10")]
+
+
+def test_two_deltas_before_one_load_are_both_loaded(spark):
+    ts = dt.datetime
+    # Made-up rows arriving in two extracts on the same day.
+    rows = [
+        (1, 1, ts(2021, 1, 1), 1, 1, Decimal("1"), Decimal("1.00"), ts(2021, 1, 1, 8)),
+        (2, 1, ts(2021, 1, 2), 1, 1, Decimal("1"), Decimal("2.00"), ts(2021, 1, 2, 8)),
+    ]
+    source = _fixture_source(spark, rows)
+    lake, wh = workspace(spark, "t_two_deltas")
+    day = dt.date(2021, 1, 3)
+    a = sales_jobs.extract_fact(source, lake, day, as_of=ts(2021, 1, 2))
+    b = sales_jobs.extract_fact(source, lake, day, as_of=ts(2021, 1, 3))
+    assert (a.batch_id, b.batch_id) == (1, 2)
+    assert lake.committed_batches("sales", "sales") == [(day, 1), (day, 2)]
+    result = sales_jobs.SalesLoader(lake, wh).load(dimensions=False)
+    assert [(r.action, r.rows) for r in result] == [("initial", 2)]
+    again = sales_jobs.SalesLoader(lake, wh).load(dimensions=False)
+    assert [(r.action, r.rows) for r in again] == [("append", 0)]
+
+
+def test_all_snapshots_versus_latest(spark):
+    lake, _ = workspace(spark, "t_two_snapshots")
+    df = spark.createDataFrame([(i,) for i in range(1, 5)], "product_id bigint")
+    lake.land(df, "retail", "products", DAY)
+    lake.land(df, "retail", "products", DAY + dt.timedelta(days=7))
+    every = lake.scan_all("retail", "products")
+    assert every.count() == 8
+    dup = quality.duplicate_values(quality.Check("products", "product_id", "unique"), every)
+    assert dup.count() == 4
+    assert lake.scan_latest("retail", "products").count() == 4
