@@ -233,3 +233,19 @@ def lake_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = _extracted_lake(spark, tables_dir, "lake_profile")
     return (lake.profile().where(F.col("source") == "retail")
             .select("table_name", "snapshot_date", "row_count", "column_types"))
+
+
+# Reference SQL (DuckDB dialect) for the calendar snapshots: the 2024
+# calendar once per fetch day of the recorded responses in api_pages.
+DATE_DIMENSION_SQL = """
+WITH fetch_days AS (
+  SELECT DISTINCT CAST(MIN(fetched_at) AS DATE) AS snapshot_date FROM api_pages GROUP BY run_id),
+days AS (
+  SELECT CAST(d AS DATE) AS date
+  FROM generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY) AS t(d))
+SELECT f.snapshot_date, CAST(strftime(d.date, '%Y%m%d') AS BIGINT) AS date_id, d.date,
+       CAST(day(d.date) AS BIGINT) AS day, CAST(month(d.date) AS BIGINT) AS month,
+       CAST(year(d.date) AS BIGINT) AS year, CAST(quarter(d.date) AS BIGINT) AS quarter
+FROM fetch_days f, days d
+ORDER BY f.snapshot_date, date_id
+"""

@@ -155,3 +155,48 @@ def incomplete_runs(pages: DataFrame) -> DataFrame:
 def fetch_days(pages: DataFrame) -> DataFrame:
     """Distinct snapshot days of all runs, complete or not."""
     return run_summary(pages).select("snapshot_date").distinct()
+
+
+# Reference SQL (DuckDB dialect, JSON functions) for the paging report over
+# the recorded responses registered as the view api_pages: the same rules
+# stated independently of the DataFrame code above.
+PAGE_AUDIT_SQL = """
+WITH runs AS (
+  SELECT run_id, MIN(endpoint) AS endpoint, CAST(MIN(fetched_at) AS DATE) AS snapshot_date,
+         COUNT(*) AS pages_received,
+         COUNT(*) FILTER (WHERE http_status <> 200) AS error_pages,
+         COUNT(*) FILTER (WHERE http_status = 200)
+           - COUNT(DISTINCT skip) FILTER (WHERE http_status = 200) AS repeated_pages
+  FROM api_pages GROUP BY run_id),
+usable AS (
+  SELECT *, '$.' || substr(endpoint, 2) AS coll FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY run_id, skip ORDER BY fetched_at DESC, page_id DESC) AS rn
+    FROM api_pages WHERE http_status = 200) WHERE rn = 1),
+pages AS (
+  SELECT run_id, skip, page_limit,
+         CASE WHEN json_valid(body) AND json_type(body, coll) = 'ARRAY'
+              THEN json_array_length(body, coll) END AS n,
+         CASE WHEN json_valid(body) AND json_type(body, '$.total') IN ('UBIGINT', 'BIGINT')
+              THEN CAST(json_extract(body, '$.total') AS BIGINT) END AS total
+  FROM usable),
+checked AS (
+  SELECT run_id,
+         COUNT(*) AS n_usable,
+         arg_min(total, skip) AS first_total,
+         SUM(n) AS records_received,
+         MIN(total) AS t_min, MAX(total) AS t_max, MIN(page_limit) AS l_min, MAX(page_limit) AS l_max,
+         BOOL_AND(n IS NOT NULL AND total IS NOT NULL AND page_limit > 0 AND skip >= 0
+                  AND skip % page_limit = 0
+                  AND (CASE WHEN total = 0 THEN skip = 0 ELSE skip < total END)
+                  AND n = LEAST(page_limit, total - skip)) AS pages_ok
+  FROM pages GROUP BY run_id)
+SELECT r.run_id, r.endpoint, r.snapshot_date,
+       CAST(r.pages_received AS BIGINT) AS pages_received, CAST(r.error_pages AS BIGINT) AS error_pages,
+       CAST(r.repeated_pages AS BIGINT) AS repeated_pages, CAST(c.first_total AS BIGINT) AS total,
+       CAST(COALESCE(c.records_received, 0) AS BIGINT) AS records_received,
+       COALESCE(c.pages_ok AND c.t_min = c.t_max AND c.l_min = c.l_max
+                AND c.n_usable = CASE WHEN c.t_min = 0 THEN 1 ELSE (c.t_min + c.l_min - 1) // c.l_min END,
+                FALSE) AS complete
+FROM runs r LEFT JOIN checked c USING (run_id)
+ORDER BY r.run_id
+"""
