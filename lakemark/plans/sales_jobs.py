@@ -424,3 +424,60 @@ def replay_with_restart(source: SalesSource, lake: Lake, wh: Warehouse,
     rest = replay_schedule(source, lake, wh, instants[k:])
     runs.extend(ScheduledRun(r.run_no + k, r.as_of, r.rows_landed, r.high_water_mark) for r in rest)
     return runs
+
+
+# Reference SQL (DuckDB dialect) for the monthly schedule replay over the
+# source fact registered as the view sh_sales.  A run lands everything
+# visible while no mark exists (the first run with visible rows), and
+# afterwards the rows that became visible since the previous run with a sale
+# day after the previous run's mark, which is the largest sale day visible
+# at that run.
+_SCHEDULE_CTES = """
+WITH inst AS (
+  SELECT CAST(t AS TIMESTAMP) AS as_of, ROW_NUMBER() OVER (ORDER BY t) AS run_no
+  FROM generate_series(TIMESTAMP '2019-02-01', TIMESTAMP '2025-02-01', INTERVAL 1 MONTH) AS g(t)),
+src AS (SELECT *, CAST(TIME_ID AS DATE) AS d FROM sh_sales),
+cum AS (
+  SELECT i.run_no, i.as_of,
+         (SELECT MAX(d) FROM src WHERE ROW_INSERTED_AT < i.as_of) AS m,
+         (SELECT COUNT(*) FROM src WHERE ROW_INSERTED_AT < i.as_of) AS n_vis
+  FROM inst i),
+first_run AS (SELECT MIN(run_no) AS f FROM cum WHERE n_vis > 0),
+runs AS (
+  SELECT c.run_no, c.as_of, c.m, c.n_vis, fr.f,
+         LAG(c.m) OVER (ORDER BY c.run_no) AS m_prev,
+         LAG(c.as_of) OVER (ORDER BY c.run_no) AS prev_as_of
+  FROM cum c CROSS JOIN first_run fr),
+landed AS (
+  SELECT s.* FROM src s JOIN runs r
+    ON s.ROW_INSERTED_AT < r.as_of AND (r.prev_as_of IS NULL OR s.ROW_INSERTED_AT >= r.prev_as_of)
+  WHERE r.run_no <= r.f OR (r.run_no > r.f AND s.d > r.m_prev))
+"""
+
+HIGH_WATER_MARK_SQL = _SCHEDULE_CTES + """
+SELECT CAST(run_no AS BIGINT) AS run_no, as_of,
+       CAST(CASE WHEN f IS NULL OR run_no < f THEN 0
+                 WHEN run_no = f THEN n_vis
+                 ELSE (SELECT COUNT(*) FROM src WHERE ROW_INSERTED_AT >= prev_as_of
+                         AND ROW_INSERTED_AT < as_of AND d > m_prev) END AS BIGINT) AS rows_landed,
+       CASE WHEN f IS NULL OR run_no < f THEN NULL ELSE m END AS high_water_mark
+FROM runs ORDER BY run_no
+"""
+
+_FACT_SELECT = """
+SELECT PROD_ID AS prod_id, CUST_ID AS cust_id, d AS time_id, CHANNEL_ID AS channel_id, PROMO_ID AS promo_id,
+       QUANTITY_SOLD AS quantity_sold, AMOUNT_SOLD AS amount_sold, ROW_INSERTED_AT AS row_inserted_at
+"""
+
+SALES_INCREMENTAL_REPLAY_SQL = _SCHEDULE_CTES + _FACT_SELECT + "FROM landed"
+
+SALES_FACT_HISTORY_SQL = _SCHEDULE_CTES + """
+SELECT PROD_ID AS prod_id, CUST_ID AS cust_id, d AS time_id, CHANNEL_ID AS channel_id,
+       QUANTITY_SOLD AS quantity_sold, AMOUNT_SOLD AS amount_sold
+FROM landed
+"""
+
+LATE_ROWS_SKIPPED_SQL = _SCHEDULE_CTES + _FACT_SELECT + """
+FROM src WHERE ROW_INSERTED_AT < TIMESTAMP '2025-02-01'
+EXCEPT ALL
+""" + _FACT_SELECT + "FROM landed"

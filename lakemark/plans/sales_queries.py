@@ -118,10 +118,15 @@ def _replayed(spark: SparkSession, tables_dir: str, name: str, stop_at_run: int
     """The monthly schedule replayed into a fresh lake and warehouse."""
     lake, wh = workspace(spark, name)
     source, instants = _source(spark, tables_dir), sales_jobs.monthly_instants()
-    if stop_at_run is None:
-        runs = sales_jobs.replay_schedule(source, lake, wh, instants)
-    else:
-        runs = sales_jobs.replay_with_restart(source, lake, wh, instants, stop_at_run)
+    try:
+        if stop_at_run is None:
+            runs = sales_jobs.replay_schedule(source, lake, wh, instants)
+        else:
+            runs = sales_jobs.replay_with_restart(source, lake, wh, instants, stop_at_run)
+    except sales_jobs.ReplayNeedsRuns:
+        # The one-pass replay checks its preconditions before writing anything.
+        lake, wh = workspace(spark, name)
+        runs = sales_jobs.run_schedule(source, lake, wh, instants, stop_at_run=stop_at_run)
     return lake, wh, runs
 
 
