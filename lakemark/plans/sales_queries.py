@@ -255,3 +255,120 @@ def staging_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = [("retail", t, retail_counts[t]) for t in retail_jobs.RETAIL_TABLES]
     rows += [("sales", t, sales_counts[t]) for t in DIMENSIONS + ("sales",)]
     return spark.createDataFrame(rows, "family string, table_name string, row_count bigint")
+
+
+# Reference SQL (DuckDB dialect) over the source tables registered as views,
+# for the runs above with their default parameters.
+_FACT_COLUMNS_SQL = """
+SELECT PROD_ID AS prod_id, CUST_ID AS cust_id, CAST(TIME_ID AS DATE) AS time_id, CHANNEL_ID AS channel_id,
+       PROMO_ID AS promo_id, QUANTITY_SOLD AS quantity_sold, AMOUNT_SOLD AS amount_sold,
+       ROW_INSERTED_AT AS row_inserted_at
+FROM sh_sales
+"""
+
+INCREMENTAL_EXTRACT_SQL = _FACT_COLUMNS_SQL + "WHERE CAST(TIME_ID AS DATE) > DATE '2022-12-31'"
+
+FACT_INITIAL_LOAD_SQL = _FACT_COLUMNS_SQL + "WHERE ROW_INSERTED_AT < TIMESTAMP '2023-01-01'"
+
+FACT_INCREMENTAL_APPEND_SQL = f"""
+WITH initial AS ({FACT_INITIAL_LOAD_SQL}),
+mark AS (SELECT MAX(time_id) AS m FROM initial)
+SELECT * FROM initial
+UNION ALL
+SELECT f.* FROM ({_FACT_COLUMNS_SQL}) f, mark
+WHERE f.time_id IS NOT NULL AND (mark.m IS NULL OR f.time_id > mark.m)
+"""
+
+LOAD_AUDIT_SQL = f"""
+WITH initial AS ({FACT_INITIAL_LOAD_SQL}),
+mark AS (SELECT MAX(time_id) AS m FROM initial),
+appended AS (
+  SELECT COUNT(*) AS n FROM ({_FACT_COLUMNS_SQL}) f, mark
+  WHERE f.time_id IS NOT NULL AND (mark.m IS NULL OR f.time_id > mark.m)),
+dims AS (
+  SELECT 0 AS k, 'dim_channels' AS table_name, (SELECT COUNT(*) FROM sh_channels) AS n
+  UNION ALL SELECT 1, 'dim_products', (SELECT COUNT(*) FROM sh_products)
+  UNION ALL SELECT 2, 'dim_customers', (SELECT COUNT(*) FROM sh_customers)
+  UNION ALL SELECT 3, 'dim_times', (SELECT COUNT(*) FROM sh_times))
+SELECT CAST(load_no AS BIGINT) AS load_no, table_name, action, CAST(rows AS BIGINT) AS rows,
+       CAST(skipped AS BIGINT) AS skipped
+FROM (
+  SELECT l.load_no, d.k, d.table_name, 'replace' AS action, d.n AS rows, 0 AS skipped
+  FROM dims d CROSS JOIN (SELECT 1 AS load_no UNION ALL SELECT 2) l
+  UNION ALL SELECT 1, 4, 'fct_sales', 'initial', (SELECT COUNT(*) FROM initial), 0
+  UNION ALL SELECT 2, 4, 'fct_sales', 'append', (SELECT n FROM appended),
+                   (SELECT COUNT(*) FROM sh_sales) - (SELECT n FROM appended))
+ORDER BY load_no, k
+"""
+
+SALES_EXTRACT_JOB_SQL = """
+SELECT table_name, CAST(row_count AS BIGINT) AS row_count, high_water_mark FROM (
+  SELECT 0 AS k, 'channels' AS table_name, (SELECT COUNT(*) FROM sh_channels) AS row_count,
+         CAST(NULL AS DATE) AS high_water_mark
+  UNION ALL SELECT 1, 'products', (SELECT COUNT(*) FROM sh_products), NULL
+  UNION ALL SELECT 2, 'customers', (SELECT COUNT(*) FROM sh_customers), NULL
+  UNION ALL SELECT 3, 'times', (SELECT COUNT(*) FROM sh_times), NULL
+  UNION ALL SELECT 4, 'sales', (SELECT COUNT(*) FROM sh_sales),
+                   (SELECT MAX(CAST(TIME_ID AS DATE)) FROM sh_sales))
+ORDER BY k
+"""
+
+SALES_LOAD_JOB_SQL = """
+SELECT table_name, action, CAST(rows AS BIGINT) AS rows, CAST(0 AS BIGINT) AS skipped FROM (
+  SELECT 0 AS k, 'dim_channels' AS table_name, 'replace' AS action, (SELECT COUNT(*) FROM sh_channels) AS rows
+  UNION ALL SELECT 1, 'dim_products', 'replace', (SELECT COUNT(*) FROM sh_products)
+  UNION ALL SELECT 2, 'dim_customers', 'replace', (SELECT COUNT(*) FROM sh_customers)
+  UNION ALL SELECT 3, 'dim_times', 'replace', (SELECT COUNT(*) FROM sh_times)
+  UNION ALL SELECT 4, 'fct_sales', 'initial', (SELECT COUNT(*) FROM sh_sales))
+ORDER BY k
+"""
+
+JDBC_DIMENSION_EXTRACT_SQL = """
+SELECT table_name, DATE '2025-02-01' AS snapshot_date, CAST(row_count AS BIGINT) AS row_count FROM (
+  SELECT 0 AS k, 'channels' AS table_name, (SELECT COUNT(*) FROM sh_channels) AS row_count
+  UNION ALL SELECT 1, 'products', (SELECT COUNT(*) FROM sh_products)
+  UNION ALL SELECT 2, 'customers', (SELECT COUNT(*) FROM sh_customers)
+  UNION ALL SELECT 3, 'times', (SELECT COUNT(*) FROM sh_times))
+ORDER BY k
+"""
+
+SNAPSHOT_WRITE_SQL = """
+SELECT PROD_ID AS prod_id, PROD_CATEGORY AS prod_category, DATE '2024-12-02' AS snapshot_date,
+       CAST(2 AS BIGINT) AS batch_id
+FROM sh_products
+UNION ALL
+SELECT PROD_ID, PROD_CATEGORY, DATE '2024-12-02', CAST(1 AS BIGINT) FROM sh_products
+WHERE PROD_CATEGORY = 'Toys'
+"""
+
+SALES_REPORT_JOB_SQL = """
+WITH by_channel AS (
+  SELECT c.CHANNEL_DESC AS label, CAST(SUM(s.AMOUNT_SOLD) AS DECIMAL(20,2)) AS total_sold
+  FROM sh_sales s JOIN sh_channels c ON s.CHANNEL_ID = c.CHANNEL_ID GROUP BY c.CHANNEL_DESC),
+by_product AS (
+  SELECT p.PROD_NAME AS label, CAST(SUM(s.AMOUNT_SOLD) AS DECIMAL(20,2)) AS total_sold
+  FROM sh_sales s JOIN sh_products p ON s.PROD_ID = p.PROD_ID GROUP BY p.PROD_NAME
+  ORDER BY total_sold DESC NULLS LAST, label LIMIT 10),
+by_year AS (
+  SELECT CAST(t.CALENDAR_YEAR AS BIGINT) AS y, CAST(SUM(s.AMOUNT_SOLD) AS DECIMAL(20,2)) AS total_sold
+  FROM sh_sales s JOIN sh_times t ON CAST(s.TIME_ID AS DATE) = CAST(t.TIME_ID AS DATE)
+  GROUP BY t.CALENDAR_YEAR),
+ranked AS (
+  SELECT label, total_sold,
+         CAST(DENSE_RANK() OVER (ORDER BY total_sold DESC NULLS LAST) AS BIGINT) AS channel_rank
+  FROM by_channel)
+SELECT report, label, total_sold, channel_rank, position FROM (
+  SELECT 0 AS k, 'revenue_by_channel' AS report, label, total_sold, CAST(NULL AS BIGINT) AS channel_rank,
+         CAST(ROW_NUMBER() OVER (ORDER BY total_sold DESC NULLS LAST, label) AS BIGINT) AS position
+  FROM by_channel
+  UNION ALL
+  SELECT 1, 'top_products', label, total_sold, NULL,
+         ROW_NUMBER() OVER (ORDER BY total_sold DESC NULLS LAST, label) FROM by_product
+  UNION ALL
+  SELECT 2, 'revenue_by_year', CAST(y AS VARCHAR), total_sold, NULL,
+         ROW_NUMBER() OVER (ORDER BY y) FROM by_year
+  UNION ALL
+  SELECT 3, 'channel_rank', label, total_sold, channel_rank,
+         ROW_NUMBER() OVER (ORDER BY channel_rank, label) FROM ranked)
+ORDER BY k, position
+"""
