@@ -53,43 +53,61 @@ def run_summary(pages: DataFrame) -> DataFrame:
     )
 
 
-def usable_pages(pages: DataFrame) -> DataFrame:
-    """The winning HTTP 200 response per (run, skip), with its body parsed.
+def latest_per_skip(pages: DataFrame) -> DataFrame:
+    """The winning HTTP 200 response per (run, skip): latest fetched_at, then page_id."""
+    latest = Window.partitionBy("run_id", "skip").orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    return (pages.where(F.col("http_status") == 200)
+            .withColumn("_rank", F.row_number().over(latest))
+            .where(F.col("_rank") == 1).drop("_rank"))
+
+
+def parse_bodies(pages: DataFrame) -> DataFrame:
+    """Replace ``body`` with ``records`` (record JSON texts), ``n_records`` and ``total``.
 
-    Adds ``records`` (array of record JSON texts, NULL when the body does not
-    hold a list under the collection name) and ``total`` (NULL unless an
-    integer).
+    ``records`` is NULL when the body does not hold a list under the
+    endpoint's collection name; ``total`` is NULL unless an integer.  Each
+    body is parsed once.
     """
-    latest = Window.partitionBy("run_id", "skip").orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    winners = (pages.where(F.col("http_status") == 200)
-               .withColumn("_rank", F.row_number().over(latest))
-               .where(F.col("_rank") == 1).drop("_rank"))
-    parsed = winners.select("page_id", "run_id", "endpoint", "fetched_at", "skip", "page_limit",
-                            F.from_json("body", _BODY_SCHEMA).alias("p"))
+    keep = [c for c in pages.columns if c != "body"]
+    parsed = pages.select(*keep, F.from_json("body", _BODY_SCHEMA).alias("p"))
     keys = F.create_map(*[x for e, c in ENDPOINT_COLLECTIONS.items() for x in (F.lit(e), F.lit(c))])
     coll = keys[F.col("endpoint")]
     records = F.when(coll == "products", F.col("p.products")) \
         .when(coll == "users", F.col("p.users")).when(coll == "carts", F.col("p.carts"))
-    return parsed.select(
-        "page_id", "run_id", "endpoint", "fetched_at", "skip", "page_limit",
-        records.alias("records"), F.col("p.total").alias("total"))
+    return (parsed.select(*keep, records.alias("records"), F.col("p.total").alias("total"))
+            .withColumn("n_records", F.when(F.col("records").isNotNull(), F.size("records"))))
+
+
+def usable_pages(pages: DataFrame) -> DataFrame:
+    """The winning HTTP 200 response per (run, skip), with its body parsed."""
+    return parse_bodies(latest_per_skip(pages).select(
+        "page_id", "run_id", "endpoint", "fetched_at", "skip", "page_limit", "body"))
+
+
+def page_stats(pages: DataFrame) -> DataFrame:
+    """Small per-response facts (no body, no records) for completeness checks."""
+    return parse_bodies(pages).drop("records")
 
 
 def _page_checks(usable: DataFrame) -> DataFrame:
-    t, lim, k = F.col("total"), F.col("page_limit"), F.col("skip")
-    parsed = F.col("records").isNotNull() & t.isNotNull()
+    t, lim, k, n = F.col("total"), F.col("page_limit"), F.col("skip"), F.col("n_records")
+    parsed = n.isNotNull() & t.isNotNull()
     skip_ok = (F.when(lim > 0, (k >= 0) & (k % lim == 0))
                & F.when(t == 0, k == 0).otherwise(k < t))
-    count_ok = F.size("records") == F.least(lim, t - k)
+    count_ok = n == F.least(lim, t - k)
     return usable.select(
-        "run_id", "skip", "page_limit", "total",
-        F.size("records").alias("n_records"),
+        "run_id", "skip", "page_limit", "total", "n_records",
         parsed.alias("parsed"),
         F.coalesce(parsed & skip_ok & count_ok, F.lit(False)).alias("page_ok"))
 
 
 def run_completeness(usable: DataFrame) -> DataFrame:
-    """Per run with usable pages: first total, records received, completeness."""
+    """Per run with usable pages: first total, records received, completeness.
+
+    ``usable`` holds one row per (run, skip) with ``total`` and ``n_records``
+    (from :func:`usable_pages`, or :func:`page_stats` after
+    :func:`latest_per_skip`).
+    """
     checks = _page_checks(usable)
     agg = checks.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_usable"),
@@ -108,10 +126,15 @@ def run_completeness(usable: DataFrame) -> DataFrame:
                       F.coalesce(complete, F.lit(False)).alias("complete"))
 
 
-def page_audit(pages: DataFrame) -> DataFrame:
-    """One paging report per run: arrivals, errors, repeats, total, completeness."""
+def page_audit(pages: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    """One paging report per run: arrivals, errors, repeats, total, completeness.
+
+    With ``stats`` (from :func:`page_stats` over the same responses) no body
+    is parsed again.
+    """
     summary = run_summary(pages)
-    status = run_completeness(usable_pages(pages))
+    usable = usable_pages(pages) if stats is None else latest_per_skip(stats)
+    status = run_completeness(usable)
     return (summary.join(status, "run_id", "left")
             .select("run_id", "endpoint", "snapshot_date",
                     F.col("pages_received").cast("bigint"), F.col("error_pages").cast("bigint"),
@@ -127,15 +150,19 @@ def complete_runs(pages: DataFrame) -> DataFrame:
             .select("run_id", "endpoint", "snapshot_date"))
 
 
-def paged_records(pages: DataFrame) -> DataFrame:
+def paged_records(pages: DataFrame, complete: DataFrame | None = None) -> DataFrame:
     """Every record of every complete run, in page order.
 
     Columns: run_id, endpoint, snapshot_date, record_pos (skip plus the place
-    in the page) and record (the record's JSON text).
+    in the page) and record (the record's JSON text).  ``complete`` (run_id,
+    snapshot_date of the complete runs) may be passed when already known.
     """
     usable = usable_pages(pages)
-    runs = (run_summary(pages).join(run_completeness(usable), "run_id")
-            .where("complete").select("run_id", "snapshot_date"))
+    if complete is None:
+        runs = (run_summary(pages).join(run_completeness(usable), "run_id")
+                .where("complete").select("run_id", "snapshot_date"))
+    else:
+        runs = complete.select("run_id", "snapshot_date")
     # posexplode_outer plus an explicit filter: the inner generator would make
     # Spark infer a filter on the parsed array and parse each body twice.
     exploded = (usable.join(runs, "run_id")

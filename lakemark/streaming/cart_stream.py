@@ -5,11 +5,15 @@ appear once the run is complete under the paging rules of
 :mod:`lakemark.sources.shop_api`.  Each micro-batch:
 
 1. appends its responses to the state table ``<state>/pages/epoch=<n>``
-   (partial runs wait there between batches and across restarts);
-2. re-checks only the runs the batch touched, over all their pages so far;
-3. writes the cart lines and quarantined carts of the touched runs that are
-   complete to ``<state>/lines/epoch=<n>`` and ``<state>/quarantine/epoch=<n>``,
-   and every touched run's status to ``<state>/status/epoch=<n>``.
+   (partial runs wait there between batches and across restarts) and their
+   small per-page facts (record count, total) to ``<state>/stats/epoch=<n>``,
+   parsing each body once;
+2. re-checks only the runs the batch touched, from those small facts (the
+   stored bodies are not read);
+3. parses the bodies again only for touched runs that are complete, and
+   writes their cart lines and quarantined carts to ``<state>/lines/epoch=<n>``
+   and ``<state>/quarantine/epoch=<n>``; every touched run's status goes to
+   ``<state>/status/epoch=<n>``.
 
 Folders are keyed by epoch and written with overwrite, so a micro-batch
 replayed after a failure replaces its own output.  A run's current lines are
@@ -43,17 +47,33 @@ def read_responses(spark: SparkSession, landing: str, files_per_batch: int = 8)
 
 
 def _process(spark: SparkSession, state: str, batch: DataFrame, epoch_id: int) -> None:
+    pages_dir, stats_dir = f"{state}/pages", f"{state}/stats"
     carts = batch.where(F.col("endpoint") == "/carts").select(*PAGE_COLUMNS)
-    carts.write.mode("overwrite").parquet(f"{state}/pages/epoch={epoch_id}")
-    touched = [r.run_id for r in carts.select("run_id").distinct().collect()]
+    carts.write.mode("overwrite").parquet(f"{pages_dir}/epoch={epoch_id}")
+    arrived = spark.read.schema(PAGE_SCHEMA).parquet(f"{pages_dir}/epoch={epoch_id}")
+    shop_api.page_stats(arrived).write.mode("overwrite").parquet(f"{stats_dir}/epoch={epoch_id}")
+    touched = [r.run_id for r in spark.read.parquet(f"{stats_dir}/epoch={epoch_id}")
+               .select("run_id").distinct().collect()]
     if not touched:
         return
-    pages = (spark.read.schema(PAGE_SCHEMA + ", epoch bigint").parquet(f"{state}/pages")
-             .where(F.col("epoch") <= epoch_id).where(F.col("run_id").isin(touched))
-             .select(*PAGE_COLUMNS))
-    audit = shop_api.page_audit(pages).select("run_id", "complete")
-    audit.write.mode("overwrite").parquet(f"{state}/status/epoch={epoch_id}")
-    classified = flatten.classify_records(shop_api.paged_records(pages))
+
+    def so_far(folder: str, schema: str | None = None) -> DataFrame:
+        reader = spark.read.schema(schema) if schema else spark.read
+        return (reader.parquet(folder).where(F.col("epoch") <= epoch_id)
+                .where(F.col("run_id").isin(touched)).drop("epoch"))
+    pages = so_far(pages_dir, PAGE_SCHEMA + ", epoch bigint")
+    stats = so_far(stats_dir)
+    # Completeness from the small per-page facts; the pages are read without bodies.
+    audit = shop_api.page_audit(pages.drop("body"), stats=stats)
+    audit.select("run_id", "complete").write.mode("overwrite").parquet(f"{state}/status/epoch={epoch_id}")
+    done = [(r.run_id, r.snapshot_date) for r in audit.where("complete").select("run_id", "snapshot_date").collect()]
+    if not done:
+        return
+    done_ids = [r for r, _ in done]
+    complete = spark.createDataFrame(done, "run_id bigint, snapshot_date date")
+    # Bodies are parsed again only for the runs complete at this batch.
+    records = shop_api.paged_records(pages.where(F.col("run_id").isin(done_ids)), complete=complete)
+    classified = flatten.classify_records(records)
     (flatten.cart_lines_from_classified(classified, keep=("run_id",))
      .write.mode("overwrite").parquet(f"{state}/lines/epoch={epoch_id}"))
     flatten.quarantined(classified).write.mode("overwrite").parquet(f"{state}/quarantine/epoch={epoch_id}")
@@ -72,7 +92,7 @@ def start_cart_lines(stream: DataFrame, state: str, checkpoint: str) -> Streamin
 
 
 def _current(spark: SparkSession, state: str, kind: str, schema: str) -> DataFrame:
-    if not path_exists(spark, f"{state}/status"):
+    if not (path_exists(spark, f"{state}/status") and path_exists(spark, f"{state}/{kind}")):
         return spark.createDataFrame([], schema)
     status = spark.read.parquet(f"{state}/status")
     latest = Window.partitionBy("run_id").orderBy(F.desc("epoch"))
