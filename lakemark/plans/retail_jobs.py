@@ -75,9 +75,19 @@ class JobStatus:
                              self.steps)
 
 
-def classified_records(spark: SparkSession, pages: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Records of complete runs with their validation reason, checkpointed once."""
-    classified = flatten.classify_records(shop_api.paged_records(pages))
+def complete_runs_frame(spark: SparkSession, audit_rows: list) -> DataFrame:
+    """(run_id, snapshot_date) of the complete runs among collected audit rows."""
+    return spark.createDataFrame([(r.run_id, r.snapshot_date) for r in audit_rows if r.complete],
+                                 "run_id bigint, snapshot_date date")
+
+
+def classified_records(spark: SparkSession, pages: DataFrame, checkpoint: bool = True,
+                       complete: DataFrame | None = None) -> DataFrame:
+    """Records of complete runs with their validation reason, checkpointed once.
+
+    ``complete`` (known complete runs) spares recomputing run completeness.
+    """
+    classified = flatten.classify_records(shop_api.paged_records(pages, complete=complete))
     if checkpoint:
         ensure_checkpoint_dir(spark)
         classified = classified.checkpoint(eager=True)
@@ -116,11 +126,12 @@ def retail_extract_job(spark: SparkSession, pages: DataFrame, lake: Lake,
         shop_api.collection_name(e)
     audit = shop_api.page_audit(pages).select("run_id", "endpoint", "snapshot_date", "complete").collect()
     fetch_days = sorted({r.snapshot_date for r in audit})
+    # One paging report per run: bounded by the number of runs, not by data.
     if days is not None:
         fetch_days = [d for d in fetch_days if d in set(days)]
     complete = {(r.snapshot_date, r.endpoint) for r in audit if r.complete}
     if classified is None:
-        classified = classified_records(spark, pages)
+        classified = classified_records(spark, pages, complete=complete_runs_frame(spark, audit))
     rejects = {(r.snapshot_date, r.endpoint): r.n for r in
                classified.where(F.col("reason").isNotNull())
                .groupBy("snapshot_date", "endpoint").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -209,9 +220,9 @@ def retail_extract_and_load(spark: SparkSession, pages: DataFrame, lake: Lake, w
                             status: JobStatus | None = None) -> tuple[RetailExtract, list[tuple]]:
     """Each fetch day oldest first: that day's extract, then a load."""
     status = status or JobStatus()
-    audit_days = sorted({r.snapshot_date for r in shop_api.run_summary(pages)
-                         .select("snapshot_date").collect()})
-    classified = classified_records(spark, pages)
+    audit = shop_api.page_audit(pages).select("run_id", "snapshot_date", "complete").collect()
+    audit_days = sorted({r.snapshot_date for r in audit})
+    classified = classified_records(spark, pages, complete=complete_runs_frame(spark, audit))
     landed, loads = [], []
     for day in audit_days:
         ext = retail_extract_job(spark, pages, lake, days=[day], classified=classified)

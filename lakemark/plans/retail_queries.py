@@ -79,12 +79,12 @@ def stage_newest_snapshots(spark: SparkSession, pages: DataFrame, wh: Warehouse,
     without keeping the lake.
     """
     wh.create_schemas()
-    runs = shop_api.page_audit(pages).select("endpoint", "snapshot_date", "complete").collect()
+    runs = shop_api.page_audit(pages).select("run_id", "endpoint", "snapshot_date", "complete").collect()
     newest = {}
     for r in runs:
         if r.complete and (r.endpoint not in newest or r.snapshot_date > newest[r.endpoint]):
             newest[r.endpoint] = r.snapshot_date
-    classified = jobs.classified_records(spark, pages)
+    classified = jobs.classified_records(spark, pages, complete=jobs.complete_runs_frame(spark, runs))
     counts = {}
     for endpoint, table in jobs.ENDPOINT_TABLES.items():
         if endpoint in newest:
