@@ -249,3 +249,105 @@ SELECT f.snapshot_date, CAST(strftime(d.date, '%Y%m%d') AS BIGINT) AS date_id, d
 FROM fetch_days f, days d
 ORDER BY f.snapshot_date, date_id
 """
+
+
+# Reference SQL (DuckDB dialect, JSON functions) over the recorded responses
+# registered as the view api_pages.  The shared part finds the complete
+# paging runs and lists their records; the product and mart queries then
+# apply the validation rules and the star's joins independently of the
+# DataFrame code.
+_COMPLETE_RECORDS_SQL = """
+WITH runs AS (
+  SELECT run_id, CAST(MIN(fetched_at) AS DATE) AS snapshot_date FROM api_pages GROUP BY run_id),
+usable AS (
+  SELECT *, '$.' || substr(endpoint, 2) AS coll FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY run_id, skip ORDER BY fetched_at DESC, page_id DESC) AS rn
+    FROM api_pages WHERE http_status = 200) WHERE rn = 1),
+pages AS (
+  SELECT run_id, skip, page_limit, endpoint, body, coll,
+         CASE WHEN json_valid(body) AND json_type(body, coll) = 'ARRAY'
+              THEN json_array_length(body, coll) END AS n,
+         CASE WHEN json_valid(body) AND json_type(body, '$.total') IN ('UBIGINT', 'BIGINT')
+              THEN CAST(json_extract(body, '$.total') AS BIGINT) END AS total
+  FROM usable),
+complete AS (
+  SELECT run_id FROM pages GROUP BY run_id
+  HAVING BOOL_AND(n IS NOT NULL AND total IS NOT NULL AND page_limit > 0 AND skip >= 0
+                  AND skip % page_limit = 0
+                  AND (CASE WHEN total = 0 THEN skip = 0 ELSE skip < total END)
+                  AND n = LEAST(page_limit, total - skip))
+     AND MIN(total) = MAX(total) AND MIN(page_limit) = MAX(page_limit)
+     AND COUNT(*) = CASE WHEN MIN(total) = 0 THEN 1 ELSE (MIN(total) + MIN(page_limit) - 1) // MIN(page_limit) END),
+recs AS (
+  SELECT p.run_id, p.endpoint, r.snapshot_date,
+         unnest(CAST(json_extract(p.body, p.coll) AS JSON[])) AS rec
+  FROM pages p JOIN complete USING (run_id) JOIN runs r USING (run_id))
+"""
+
+FLATTEN_PRODUCTS_SQL = _COMPLETE_RECORDS_SQL + """
+SELECT snapshot_date,
+       CAST(json_extract(rec, '$.id') AS BIGINT) AS product_id,
+       json_extract_string(rec, '$.title') AS product_name,
+       json_extract_string(rec, '$.category') AS category,
+       CAST(json_extract_string(rec, '$.price') AS DECIMAL(18,2)) AS price,
+       CASE WHEN json_type(rec, '$.brand') = 'VARCHAR' THEN json_extract_string(rec, '$.brand') END AS brand,
+       CAST(json_extract(rec, '$.rating') AS DOUBLE) AS rating,
+       CAST(json_extract(rec, '$.stock') AS BIGINT) AS stock
+FROM recs
+WHERE endpoint = '/products' AND json_type(rec) = 'OBJECT'
+  AND json_type(rec, '$.id') IN ('BIGINT', 'UBIGINT')
+  AND json_type(rec, '$.title') = 'VARCHAR'
+  AND json_type(rec, '$.category') = 'VARCHAR'
+  AND json_type(rec, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+  AND json_type(rec, '$.rating') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+  AND json_type(rec, '$.stock') IN ('BIGINT', 'UBIGINT')
+"""
+
+MART_REVENUE_BY_CATEGORY_SQL = _COMPLETE_RECORDS_SQL + """
+,
+products AS (
+  SELECT snapshot_date, CAST(json_extract(rec, '$.id') AS BIGINT) AS product_id,
+         json_extract_string(rec, '$.category') AS category
+  FROM recs
+  WHERE endpoint = '/products' AND json_type(rec) = 'OBJECT'
+    AND json_type(rec, '$.id') IN ('BIGINT', 'UBIGINT') AND json_type(rec, '$.title') = 'VARCHAR'
+    AND json_type(rec, '$.category') = 'VARCHAR'
+    AND json_type(rec, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    AND json_type(rec, '$.rating') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    AND json_type(rec, '$.stock') IN ('BIGINT', 'UBIGINT')),
+carts AS (
+  SELECT snapshot_date, rec, CAST(json_extract(rec, '$.products') AS JSON[]) AS lines
+  FROM recs
+  WHERE endpoint = '/carts' AND json_type(rec) = 'OBJECT'
+    AND json_type(rec, '$.id') IN ('BIGINT', 'UBIGINT') AND json_type(rec, '$.userId') IN ('BIGINT', 'UBIGINT')
+    AND json_type(rec, '$.products') = 'ARRAY'),
+valid_carts AS (
+  SELECT * FROM carts
+  WHERE COALESCE(list_bool_and(list_transform(lines, lambda x:
+          json_type(x) = 'OBJECT'
+          AND json_type(x, '$.id') IN ('BIGINT', 'UBIGINT')
+          AND json_type(x, '$.quantity') IN ('BIGINT', 'UBIGINT')
+          AND json_type(x, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+          AND json_type(x, '$.total') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+          AND json_type(x, '$.discountedTotal') IN ('BIGINT', 'UBIGINT', 'DOUBLE'))), TRUE)),
+lines AS (
+  SELECT snapshot_date, unnest(lines) AS line FROM valid_carts),
+orders AS (
+  SELECT snapshot_date, CAST(json_extract(line, '$.id') AS BIGINT) AS product_id,
+         CAST(json_extract_string(line, '$.total') AS DECIMAL(18,2)) AS total,
+         CAST(json_extract_string(line, '$.discountedTotal') AS DECIMAL(18,2)) AS discounted_total
+  FROM lines),
+newest_products AS (SELECT * FROM products WHERE snapshot_date = (
+  SELECT MAX(r.snapshot_date) FROM runs r JOIN complete USING (run_id)
+  WHERE r.run_id IN (SELECT run_id FROM api_pages WHERE endpoint = '/products'))),
+newest_orders AS (SELECT * FROM orders WHERE snapshot_date = (
+  SELECT MAX(r.snapshot_date) FROM runs r JOIN complete USING (run_id)
+  WHERE r.run_id IN (SELECT run_id FROM api_pages WHERE endpoint = '/carts')))
+SELECT p.category, CAST(COUNT(*) AS BIGINT) AS total_orders,
+       CAST(SUM(o.total) AS DECIMAL(28,2)) AS total_revenue,
+       AVG(CASE WHEN o.total <> 0
+                THEN (1 - CAST(o.discounted_total AS DOUBLE) / CAST(o.total AS DOUBLE)) * 100 END)
+         AS avg_discount_pct
+FROM newest_orders o JOIN newest_products p ON o.product_id = p.product_id
+GROUP BY p.category
+"""
