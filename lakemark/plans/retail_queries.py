@@ -351,3 +351,88 @@ SELECT p.category, CAST(COUNT(*) AS BIGINT) AS total_orders,
 FROM newest_orders o JOIN newest_products p ON o.product_id = p.product_id
 GROUP BY p.category
 """
+
+# Typed rows of the valid records of complete runs, and the newest complete
+# snapshot day of each endpoint, for the retail queries below.
+_INT = "('BIGINT', 'UBIGINT')"
+_NUM = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+_TYPED_SQL = _COMPLETE_RECORDS_SQL.rstrip() + f""",
+products_all AS (
+  SELECT snapshot_date, CAST(json_extract(rec, '$.id') AS BIGINT) AS product_id,
+         json_extract_string(rec, '$.title') AS product_name, json_extract_string(rec, '$.category') AS category,
+         CAST(json_extract_string(rec, '$.price') AS DECIMAL(18,2)) AS price,
+         CASE WHEN json_type(rec, '$.brand') = 'VARCHAR' THEN json_extract_string(rec, '$.brand') END AS brand,
+         CAST(json_extract(rec, '$.rating') AS DOUBLE) AS rating, CAST(json_extract(rec, '$.stock') AS BIGINT) AS stock
+  FROM recs
+  WHERE endpoint = '/products' AND json_type(rec) = 'OBJECT' AND json_type(rec, '$.id') IN {_INT}
+    AND json_type(rec, '$.title') = 'VARCHAR' AND json_type(rec, '$.category') = 'VARCHAR'
+    AND json_type(rec, '$.price') IN {_NUM} AND json_type(rec, '$.rating') IN {_NUM}
+    AND json_type(rec, '$.stock') IN {_INT}),
+users_all AS (
+  SELECT snapshot_date, CAST(json_extract(rec, '$.id') AS BIGINT) AS user_id,
+         json_extract_string(rec, '$.firstName') AS first_name, json_extract_string(rec, '$.lastName') AS last_name,
+         CAST(json_extract(rec, '$.age') AS BIGINT) AS age, json_extract_string(rec, '$.gender') AS gender,
+         json_extract_string(rec, '$.address.city') AS city, json_extract_string(rec, '$.address.state') AS state,
+         json_extract_string(rec, '$.address.country') AS country
+  FROM recs
+  WHERE endpoint = '/users' AND json_type(rec) = 'OBJECT' AND json_type(rec, '$.id') IN {_INT}
+    AND json_type(rec, '$.firstName') = 'VARCHAR' AND json_type(rec, '$.lastName') = 'VARCHAR'
+    AND json_type(rec, '$.age') IN {_INT} AND json_type(rec, '$.gender') = 'VARCHAR'
+    AND json_type(rec, '$.address') = 'OBJECT' AND json_type(rec, '$.address.city') = 'VARCHAR'
+    AND json_type(rec, '$.address.state') = 'VARCHAR' AND json_type(rec, '$.address.country') = 'VARCHAR'),
+carts_all AS (
+  SELECT snapshot_date, CAST(json_extract(rec, '$.id') AS BIGINT) AS cart_id,
+         CAST(json_extract(rec, '$.userId') AS BIGINT) AS user_id,
+         CAST(json_extract(rec, '$.products') AS JSON[]) AS lines
+  FROM recs
+  WHERE endpoint = '/carts' AND json_type(rec) = 'OBJECT' AND json_type(rec, '$.id') IN {_INT}
+    AND json_type(rec, '$.userId') IN {_INT} AND json_type(rec, '$.products') = 'ARRAY'),
+cart_lines_all AS (
+  SELECT snapshot_date, cart_id, user_id,
+         CAST(json_extract(line, '$.id') AS BIGINT) AS product_id,
+         CASE WHEN cart_id >= 1 AND cart_id - 1 <= DATE '9999-12-31' - DATE '2024-01-01'
+              THEN CAST(DATE '2024-01-01' + CAST(cart_id - 1 AS INTEGER) AS DATE) END AS order_date,
+         CAST(json_extract(line, '$.quantity') AS BIGINT) AS quantity,
+         CAST(json_extract_string(line, '$.price') AS DECIMAL(18,2)) AS price,
+         CAST(json_extract_string(line, '$.total') AS DECIMAL(18,2)) AS total,
+         CAST(json_extract_string(line, '$.discountedTotal') AS DECIMAL(18,2)) AS discounted_total
+  FROM (SELECT *, unnest(lines) AS line FROM carts_all
+        WHERE COALESCE(list_bool_and(list_transform(lines, lambda x:
+                json_type(x) = 'OBJECT' AND json_type(x, '$.id') IN {_INT}
+                AND json_type(x, '$.quantity') IN {_INT} AND json_type(x, '$.price') IN {_NUM}
+                AND json_type(x, '$.total') IN {_NUM} AND json_type(x, '$.discountedTotal') IN {_NUM})), TRUE))),
+newest AS (
+  SELECT e.endpoint, MAX(r.snapshot_date) AS snapshot_date
+  FROM runs r JOIN complete USING (run_id)
+  JOIN (SELECT DISTINCT run_id, endpoint FROM api_pages) e USING (run_id)
+  GROUP BY e.endpoint),
+stg_products AS (
+  SELECT product_id, product_name, category, price, brand, rating, stock FROM products_all
+  WHERE snapshot_date = (SELECT snapshot_date FROM newest WHERE endpoint = '/products')),
+stg_users AS (
+  SELECT user_id, first_name, last_name, age, gender, city, state, country FROM users_all
+  WHERE snapshot_date = (SELECT snapshot_date FROM newest WHERE endpoint = '/users')),
+stg_orders AS (
+  SELECT cart_id, user_id, product_id, order_date, quantity, price, total, discounted_total FROM cart_lines_all
+  WHERE snapshot_date = (SELECT snapshot_date FROM newest WHERE endpoint = '/carts')),
+dates AS (
+  SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_id, CAST(d AS DATE) AS date,
+         CAST(day(d) AS BIGINT) AS day, CAST(month(d) AS BIGINT) AS month,
+         CAST(year(d) AS BIGINT) AS year, CAST(quarter(d) AS BIGINT) AS quarter
+  FROM generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY) AS t(d))
+"""
+
+FLATTEN_USERS_SQL = _TYPED_SQL + "SELECT * FROM users_all"
+EXPLODE_CART_LINES_SQL = _TYPED_SQL + "SELECT * FROM cart_lines_all"
+STG_RETAIL_PRODUCTS_SQL = _TYPED_SQL + "SELECT * FROM stg_products"
+STG_RETAIL_USERS_SQL = _TYPED_SQL + "SELECT * FROM stg_users"
+STG_RETAIL_ORDERS_SQL = _TYPED_SQL + "SELECT * FROM stg_orders"
+STG_RETAIL_DATES_SQL = _TYPED_SQL + "SELECT * FROM dates"
+DIM_PRODUCTS_SQL = _TYPED_SQL + (
+    "SELECT product_id, product_name, category, brand, price, rating, stock FROM stg_products")
+FCT_ORDERS_SQL = _TYPED_SQL + """
+SELECT o.cart_id, o.user_id, o.product_id, d.date_id, o.quantity, o.price, o.total, o.discounted_total
+FROM stg_orders o LEFT JOIN dates d ON o.order_date = d.date
+"""
+STARTER_UNION_SQL = "SELECT CAST(1 AS INTEGER) AS id UNION ALL SELECT CAST(NULL AS INTEGER)"
+STARTER_FILTER_SQL = "SELECT CAST(1 AS INTEGER) AS id"

@@ -23,3 +23,24 @@ def test_mart_matches_reference_sql(spark, data_dir, folder):
     assert [r[:3] for r in got] == [r[:3] for r in want]
     for a, b in zip(got, want):
         assert (a[3] is None and b[3] is None) or a[3] == pytest.approx(b[3], rel=1e-12, abs=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", [
+    ("flatten_users", retail_queries.FLATTEN_USERS_SQL),
+    ("explode_cart_lines", retail_queries.EXPLODE_CART_LINES_SQL),
+    ("stg_retail_products", retail_queries.STG_RETAIL_PRODUCTS_SQL),
+    ("stg_retail_users", retail_queries.STG_RETAIL_USERS_SQL),
+    ("stg_retail_orders", retail_queries.STG_RETAIL_ORDERS_SQL),
+    ("stg_retail_dates", retail_queries.STG_RETAIL_DATES_SQL),
+    ("dim_products", retail_queries.DIM_PRODUCTS_SQL),
+    ("dim_users", retail_queries.STG_RETAIL_USERS_SQL),
+    ("dim_dates", retail_queries.STG_RETAIL_DATES_SQL),
+    ("fct_orders", retail_queries.FCT_ORDERS_SQL),
+    ("starter_union", retail_queries.STARTER_UNION_SQL),
+    ("starter_filter", retail_queries.STARTER_FILTER_SQL),
+])
+def test_retail_tables_match_reference_sql(spark, data_dir, folder, name, sql):
+    tables = f"{data_dir}/{folder}"
+    got = sorted((tuple(r) for r in getattr(retail_queries, name)(spark, tables).collect()), key=_key)
+    assert got == sorted(duckdb_rows(tables, sql), key=_key)
