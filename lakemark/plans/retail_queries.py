@@ -387,6 +387,12 @@ carts_all AS (
   FROM recs
   WHERE endpoint = '/carts' AND json_type(rec) = 'OBJECT' AND json_type(rec, '$.id') IN {_INT}
     AND json_type(rec, '$.userId') IN {_INT} AND json_type(rec, '$.products') = 'ARRAY'),
+valid_carts AS (
+  SELECT * FROM carts_all
+  WHERE COALESCE(list_bool_and(list_transform(lines, lambda x:
+          json_type(x) = 'OBJECT' AND json_type(x, '$.id') IN {_INT}
+          AND json_type(x, '$.quantity') IN {_INT} AND json_type(x, '$.price') IN {_NUM}
+          AND json_type(x, '$.total') IN {_NUM} AND json_type(x, '$.discountedTotal') IN {_NUM})), TRUE)),
 cart_lines_all AS (
   SELECT snapshot_date, cart_id, user_id,
          CAST(json_extract(line, '$.id') AS BIGINT) AS product_id,
@@ -396,11 +402,7 @@ cart_lines_all AS (
          CAST(json_extract_string(line, '$.price') AS DECIMAL(18,2)) AS price,
          CAST(json_extract_string(line, '$.total') AS DECIMAL(18,2)) AS total,
          CAST(json_extract_string(line, '$.discountedTotal') AS DECIMAL(18,2)) AS discounted_total
-  FROM (SELECT *, unnest(lines) AS line FROM carts_all
-        WHERE COALESCE(list_bool_and(list_transform(lines, lambda x:
-                json_type(x) = 'OBJECT' AND json_type(x, '$.id') IN {_INT}
-                AND json_type(x, '$.quantity') IN {_INT} AND json_type(x, '$.price') IN {_NUM}
-                AND json_type(x, '$.total') IN {_NUM} AND json_type(x, '$.discountedTotal') IN {_NUM})), TRUE))),
+  FROM (SELECT *, unnest(lines) AS line FROM valid_carts)),
 newest AS (
   SELECT e.endpoint, MAX(r.snapshot_date) AS snapshot_date
   FROM runs r JOIN complete USING (run_id)
@@ -436,3 +438,121 @@ FROM stg_orders o LEFT JOIN dates d ON o.order_date = d.date
 """
 STARTER_UNION_SQL = "SELECT CAST(1 AS INTEGER) AS id UNION ALL SELECT CAST(NULL AS INTEGER)"
 STARTER_FILTER_SQL = "SELECT CAST(1 AS INTEGER) AS id"
+
+DQ_NOT_NULL_SQL = _TYPED_SQL + """
+SELECT model, column_name, CAST(failures AS BIGINT) AS failures FROM (
+  SELECT 0 AS k, 'dim_products' AS model, 'product_id' AS column_name,
+         (SELECT COUNT(*) FROM stg_products WHERE product_id IS NULL) AS failures
+  UNION ALL SELECT 1, 'dim_users', 'user_id', (SELECT COUNT(*) FROM stg_users WHERE user_id IS NULL)
+  UNION ALL SELECT 2, 'dim_dates', 'date_id', (SELECT COUNT(*) FROM dates WHERE date_id IS NULL)
+  UNION ALL SELECT 3, 'fct_orders', 'cart_id', (SELECT COUNT(*) FROM stg_orders WHERE cart_id IS NULL)
+  UNION ALL SELECT 4, 'starter_union', 'id', 1
+  UNION ALL SELECT 5, 'starter_filter', 'id', 0)
+ORDER BY k
+"""
+
+DQ_UNIQUE_SQL = _TYPED_SQL + """
+SELECT 'dim_products' AS model, 'product_id' AS column_name, CAST(product_id AS VARCHAR) AS value,
+       CAST(COUNT(*) AS BIGINT) AS occurrences
+FROM stg_products WHERE product_id IS NOT NULL GROUP BY product_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'dim_users', 'user_id', CAST(user_id AS VARCHAR), CAST(COUNT(*) AS BIGINT)
+FROM stg_users WHERE user_id IS NOT NULL GROUP BY user_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'dim_dates', 'date_id', CAST(date_id AS VARCHAR), CAST(COUNT(*) AS BIGINT)
+FROM dates GROUP BY date_id HAVING COUNT(*) > 1
+"""
+
+_ORPHANS_SQL = """,
+orphans AS (
+  SELECT 'product_id' AS column_name, product_id AS value, COUNT(*) AS n FROM stg_orders o
+  WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_products p WHERE p.product_id = o.product_id)
+  GROUP BY product_id
+  UNION ALL
+  SELECT 'user_id', user_id, COUNT(*) FROM stg_orders o
+  WHERE user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_users u WHERE u.user_id = o.user_id)
+  GROUP BY user_id)
+"""
+
+DQ_RELATIONSHIPS_SQL = _TYPED_SQL.rstrip() + _ORPHANS_SQL + """
+SELECT 'fct_orders' AS model, column_name, CAST(value AS BIGINT) AS value, CAST(n AS BIGINT) AS rows
+FROM orphans
+"""
+
+DQ_SUITE_SQL = _TYPED_SQL.rstrip() + _ORPHANS_SQL + """
+SELECT model, column_name, test, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM (
+  SELECT 0 AS k, 'dim_products' AS model, 'product_id' AS column_name, 'not_null' AS test,
+         (SELECT COUNT(*) FROM stg_products WHERE product_id IS NULL) AS failures
+  UNION ALL SELECT 1, 'dim_products', 'product_id', 'unique',
+         (SELECT COUNT(*) FROM (SELECT product_id FROM stg_products WHERE product_id IS NOT NULL
+                                GROUP BY product_id HAVING COUNT(*) > 1))
+  UNION ALL SELECT 2, 'dim_users', 'user_id', 'not_null', (SELECT COUNT(*) FROM stg_users WHERE user_id IS NULL)
+  UNION ALL SELECT 3, 'dim_users', 'user_id', 'unique',
+         (SELECT COUNT(*) FROM (SELECT user_id FROM stg_users WHERE user_id IS NOT NULL
+                                GROUP BY user_id HAVING COUNT(*) > 1))
+  UNION ALL SELECT 4, 'dim_dates', 'date_id', 'not_null', 0
+  UNION ALL SELECT 5, 'dim_dates', 'date_id', 'unique',
+         (SELECT COUNT(*) FROM (SELECT date_id FROM dates GROUP BY date_id HAVING COUNT(*) > 1))
+  UNION ALL SELECT 6, 'fct_orders', 'cart_id', 'not_null', (SELECT COUNT(*) FROM stg_orders WHERE cart_id IS NULL)
+  UNION ALL SELECT 7, 'fct_orders', 'product_id', 'relationships',
+         (SELECT COALESCE(SUM(n), 0) FROM orphans WHERE column_name = 'product_id')
+  UNION ALL SELECT 8, 'fct_orders', 'user_id', 'relationships',
+         (SELECT COALESCE(SUM(n), 0) FROM orphans WHERE column_name = 'user_id')
+  UNION ALL SELECT 9, 'starter_union', 'id', 'unique', 0
+  UNION ALL SELECT 10, 'starter_union', 'id', 'not_null', 1
+  UNION ALL SELECT 11, 'starter_filter', 'id', 'unique', 0
+  UNION ALL SELECT 12, 'starter_filter', 'id', 'not_null', 0)
+ORDER BY k
+"""
+
+SNAPSHOT_SCAN_ALL_SQL = _TYPED_SQL + "SELECT * FROM products_all"
+SNAPSHOT_SCAN_LATEST_SQL = _TYPED_SQL + """
+SELECT * FROM products_all WHERE snapshot_date = (SELECT snapshot_date FROM newest WHERE endpoint = '/products')
+"""
+DIMENSION_FULL_REFRESH_SQL = _TYPED_SQL + "SELECT * FROM stg_products"
+
+_LANDED_SQL = """,
+complete_days AS (
+  SELECT DISTINCT r.snapshot_date, e.endpoint
+  FROM runs r JOIN complete USING (run_id) JOIN (SELECT DISTINCT run_id, endpoint FROM api_pages) e USING (run_id)),
+fetch_days AS (SELECT DISTINCT snapshot_date FROM runs),
+landed AS (
+  SELECT d.snapshot_date, 0 AS k, 'products' AS table_name,
+         (SELECT COUNT(*) FROM products_all p WHERE p.snapshot_date = d.snapshot_date) AS row_count,
+         (SELECT COUNT(*) FROM recs r WHERE r.endpoint = '/products' AND r.snapshot_date = d.snapshot_date)
+           - (SELECT COUNT(*) FROM products_all p WHERE p.snapshot_date = d.snapshot_date) AS quarantined
+  FROM complete_days d WHERE d.endpoint = '/products'
+  UNION ALL
+  SELECT d.snapshot_date, 1, 'users',
+         (SELECT COUNT(*) FROM users_all u WHERE u.snapshot_date = d.snapshot_date),
+         (SELECT COUNT(*) FROM recs r WHERE r.endpoint = '/users' AND r.snapshot_date = d.snapshot_date)
+           - (SELECT COUNT(*) FROM users_all u WHERE u.snapshot_date = d.snapshot_date)
+  FROM complete_days d WHERE d.endpoint = '/users'
+  UNION ALL
+  SELECT snapshot_date, 2, 'dates', 366, 0 FROM fetch_days
+  UNION ALL
+  SELECT d.snapshot_date, 3, 'orders',
+         (SELECT COUNT(*) FROM cart_lines_all c WHERE c.snapshot_date = d.snapshot_date),
+         (SELECT COUNT(*) FROM recs r WHERE r.endpoint = '/carts' AND r.snapshot_date = d.snapshot_date)
+           - (SELECT COUNT(*) FROM valid_carts c WHERE c.snapshot_date = d.snapshot_date)
+  FROM complete_days d WHERE d.endpoint = '/carts')
+"""
+
+RETAIL_EXTRACT_JOB_SQL = _TYPED_SQL.rstrip() + _LANDED_SQL + """
+SELECT table_name, snapshot_date, CAST(row_count AS BIGINT) AS row_count, CAST(quarantined AS BIGINT) AS quarantined
+FROM landed ORDER BY snapshot_date, k
+"""
+
+LAKE_PROFILE_SQL = _TYPED_SQL.rstrip() + _LANDED_SQL + """
+SELECT table_name, snapshot_date, CAST(row_count AS BIGINT) AS row_count,
+       CASE table_name
+         WHEN 'products' THEN 'product_id:bigint,product_name:string,category:string,price:decimal(18,2),'
+                              || 'brand:string,rating:double,stock:bigint'
+         WHEN 'users' THEN 'user_id:bigint,first_name:string,last_name:string,age:bigint,gender:string,'
+                           || 'city:string,state:string,country:string'
+         WHEN 'dates' THEN 'date_id:bigint,date:date,day:bigint,month:bigint,year:bigint,quarter:bigint'
+         ELSE 'cart_id:bigint,user_id:bigint,product_id:bigint,order_date:date,quantity:bigint,'
+              || 'price:decimal(18,2),total:decimal(18,2),discounted_total:decimal(18,2)'
+       END AS column_types
+FROM landed ORDER BY table_name, snapshot_date
+"""

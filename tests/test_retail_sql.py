@@ -44,3 +44,21 @@ def test_retail_tables_match_reference_sql(spark, data_dir, folder, name, sql):
     tables = f"{data_dir}/{folder}"
     got = sorted((tuple(r) for r in getattr(retail_queries, name)(spark, tables).collect()), key=_key)
     assert got == sorted(duckdb_rows(tables, sql), key=_key)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", [
+    ("dq_not_null", retail_queries.DQ_NOT_NULL_SQL),
+    ("dq_unique", retail_queries.DQ_UNIQUE_SQL),
+    ("dq_relationships", retail_queries.DQ_RELATIONSHIPS_SQL),
+    ("dq_suite", retail_queries.DQ_SUITE_SQL),
+    ("snapshot_scan_all", retail_queries.SNAPSHOT_SCAN_ALL_SQL),
+    ("snapshot_scan_latest", retail_queries.SNAPSHOT_SCAN_LATEST_SQL),
+    ("dimension_full_refresh", retail_queries.DIMENSION_FULL_REFRESH_SQL),
+    ("retail_extract_job", retail_queries.RETAIL_EXTRACT_JOB_SQL),
+    ("lake_profile", retail_queries.LAKE_PROFILE_SQL),
+])
+def test_retail_reports_match_reference_sql(spark, data_dir, folder, name, sql):
+    tables = f"{data_dir}/{folder}"
+    got = sorted((tuple(r) for r in getattr(retail_queries, name)(spark, tables).collect()), key=_key)
+    assert got == sorted(duckdb_rows(tables, sql), key=_key)
