@@ -556,3 +556,36 @@ SELECT table_name, snapshot_date, CAST(row_count AS BIGINT) AS row_count,
        END AS column_types
 FROM landed ORDER BY table_name, snapshot_date
 """
+
+RETAIL_TRANSFORM_JOB_SQL = _TYPED_SQL + """
+SELECT model, CAST(n AS BIGINT) AS rows FROM (
+  SELECT 0 AS k, 'stg_retail_products' AS model, (SELECT COUNT(*) FROM stg_products) AS n
+  UNION ALL SELECT 1, 'stg_retail_users', (SELECT COUNT(*) FROM stg_users)
+  UNION ALL SELECT 2, 'stg_retail_dates', (SELECT COUNT(*) FROM dates)
+  UNION ALL SELECT 3, 'stg_retail_orders', (SELECT COUNT(*) FROM stg_orders)
+  UNION ALL SELECT 4, 'dim_products', (SELECT COUNT(*) FROM stg_products)
+  UNION ALL SELECT 5, 'dim_users', (SELECT COUNT(*) FROM stg_users)
+  UNION ALL SELECT 6, 'dim_dates', (SELECT COUNT(*) FROM dates)
+  UNION ALL SELECT 7, 'fct_orders', (SELECT COUNT(*) FROM stg_orders)
+  UNION ALL SELECT 8, 'mart_revenue_by_category',
+            (SELECT COUNT(DISTINCT p.category) FROM stg_orders o JOIN stg_products p USING (product_id))
+  UNION ALL SELECT 9, 'starter_union', 2
+  UNION ALL SELECT 10, 'starter_filter', 1)
+ORDER BY k
+"""
+
+# Staging row counts of both families after one retail extract and one full
+# sales extract (the sales tables are also registered as views).
+STAGING_LOAD_SQL = _TYPED_SQL + """
+SELECT family, table_name, CAST(n AS BIGINT) AS row_count FROM (
+  SELECT 0 AS k, 'retail' AS family, 'products' AS table_name, (SELECT COUNT(*) FROM stg_products) AS n
+  UNION ALL SELECT 1, 'retail', 'users', (SELECT COUNT(*) FROM stg_users)
+  UNION ALL SELECT 2, 'retail', 'dates', (SELECT COUNT(*) FROM dates)
+  UNION ALL SELECT 3, 'retail', 'orders', (SELECT COUNT(*) FROM stg_orders)
+  UNION ALL SELECT 4, 'sales', 'channels', (SELECT COUNT(*) FROM sh_channels)
+  UNION ALL SELECT 5, 'sales', 'products', (SELECT COUNT(*) FROM sh_products)
+  UNION ALL SELECT 6, 'sales', 'customers', (SELECT COUNT(*) FROM sh_customers)
+  UNION ALL SELECT 7, 'sales', 'times', (SELECT COUNT(*) FROM sh_times)
+  UNION ALL SELECT 8, 'sales', 'sales', (SELECT COUNT(*) FROM sh_sales))
+ORDER BY k
+"""

@@ -62,3 +62,20 @@ def test_retail_reports_match_reference_sql(spark, data_dir, folder, name, sql):
     tables = f"{data_dir}/{folder}"
     got = sorted((tuple(r) for r in getattr(retail_queries, name)(spark, tables).collect()), key=_key)
     assert got == sorted(duckdb_rows(tables, sql), key=_key)
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("retail_transform_job", retail_queries.RETAIL_TRANSFORM_JOB_SQL),
+    ("elt_retail", retail_queries.DQ_SUITE_SQL),
+])
+def test_retail_jobs_match_reference_sql(spark, data_dir, name, sql):
+    tables = f"{data_dir}/odd"
+    got = sorted((tuple(r) for r in getattr(retail_queries, name)(spark, tables).collect()), key=_key)
+    assert got == sorted(duckdb_rows(tables, sql), key=_key)
+
+
+def test_staging_load_matches_reference_sql(spark, data_dir):
+    from lakemark.plans import sales_queries
+    tables = f"{data_dir}/sf0.01"
+    got = [tuple(r) for r in sales_queries.staging_load(spark, tables).collect()]
+    assert got == duckdb_rows(tables, retail_queries.STAGING_LOAD_SQL)
