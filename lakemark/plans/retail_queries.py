@@ -589,3 +589,14 @@ SELECT family, table_name, CAST(n AS BIGINT) AS row_count FROM (
   UNION ALL SELECT 8, 'sales', 'sales', (SELECT COUNT(*) FROM sh_sales))
 ORDER BY k
 """
+
+# Every record of every complete run with its position, as JSON text.
+REST_PAGINATED_SCAN_SQL = _COMPLETE_RECORDS_SQL.rstrip() + """,
+numbered AS (
+  SELECT p.run_id, p.endpoint, r.snapshot_date, p.skip,
+         unnest(CAST(json_extract(p.body, p.coll) AS JSON[])) AS rec,
+         unnest(range(CAST(json_array_length(p.body, p.coll) AS BIGINT))) AS i
+  FROM pages p JOIN complete USING (run_id) JOIN runs r USING (run_id))
+SELECT run_id, endpoint, snapshot_date, CAST(skip + i AS BIGINT) AS record_pos, CAST(rec AS VARCHAR) AS record
+FROM numbered
+"""

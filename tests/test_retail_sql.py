@@ -79,3 +79,10 @@ def test_staging_load_matches_reference_sql(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
     got = [tuple(r) for r in sales_queries.staging_load(spark, tables).collect()]
     assert got == duckdb_rows(tables, retail_queries.STAGING_LOAD_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_paged_records_match_reference_sql(spark, data_dir, folder):
+    tables = f"{data_dir}/{folder}"
+    got = sorted(tuple(r) for r in retail_queries.rest_paginated_scan(spark, tables).collect())
+    assert got == sorted(duckdb_rows(tables, retail_queries.REST_PAGINATED_SCAN_SQL))
