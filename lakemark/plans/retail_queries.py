@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -600,3 +601,6 @@ numbered AS (
 SELECT run_id, endpoint, snapshot_date, CAST(skip + i AS BIGINT) AS record_pos, CAST(rec AS VARCHAR) AS record
 FROM numbered
 """
+
+# Records rejected by validation, with the reason text of the first failing field.
+RECORD_QUARANTINE_SQL = (Path(__file__).with_name("record_quarantine.sql")).read_text(encoding="utf-8")

@@ -86,3 +86,10 @@ def test_paged_records_match_reference_sql(spark, data_dir, folder):
     tables = f"{data_dir}/{folder}"
     got = sorted(tuple(r) for r in retail_queries.rest_paginated_scan(spark, tables).collect())
     assert got == sorted(duckdb_rows(tables, retail_queries.REST_PAGINATED_SCAN_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_quarantine_matches_reference_sql(spark, data_dir, folder):
+    tables = f"{data_dir}/{folder}"
+    got = sorted(tuple(r) for r in retail_queries.rest_record_quarantine(spark, tables).collect())
+    assert got == sorted(duckdb_rows(tables, retail_queries.RECORD_QUARANTINE_SQL))
