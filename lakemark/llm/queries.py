@@ -11,9 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemark.llm import line_dedup, mixing, pieces, quality, simhash
+from lakemark.llm import (
+    line_dedup, mixing, pieces, quality, secret_scan, simhash, spot_signatures, training_order, vector_search, warc)
+from lakemark.session import new_workspace
 
 SOURCE_WEIGHTS = [1, 2, 3]
+SEQUENCE_TOKENS = 1023
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +67,53 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as read back from the web archive that this query writes."""
+    folder = new_workspace(spark, "web-archive")
+    warc.write_archive(_table(spark, tables_dir, "pages"), folder, date="2025-01-01T00:00:00Z", min_revisit_bytes=1000)
+    return warc.read_archive(spark, folder).drop("payload", "url")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best other vectors of every fiftieth vector, by integer inner product."""
+    return vector_search.top_matches(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    found = _table(spark, tables_dir, "documents").select("doc_id", secret_scan.secrets("text").alias("found"))
+
+    def of_kind(kind: str):
+        return F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    known = F.filter("found", lambda span: span["kind"] != "entropy")
+    return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"),
+                        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with those of an edited copy and of the next document.
+
+    The copy has its second half replaced by the start of the next document.
+    """
+    spots = spot_signatures
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
+    return spots.with_next(_table(spark, tables_dir, "documents")).withColumn("edited", edited) \
+        .withColumn("edited_own", spots.signatures("edited")).select(
+            "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+            spots.as_text("own").alias("fingerprint"), spots.as_text("edited_own").alias("edited_fingerprint"),
+            spots.likeness("own", "edited_own").alias("near_edited"), spots.likeness("own", "next_own").alias("near_next"))
+
+
+def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token sequences with their places in the training order's shard files."""
+    docs = _table(spark, tables_dir, "documents")
+    coded = docs.select("doc_id", pieces.encoded("text", piece_model())["ids"].alias("ids"))
+    rows = training_order.sequences(coded, "ids", length=SEQUENCE_TOKENS, end_id=2)
+    return training_order.write_training_order(rows, new_workspace(spark, "training-shards"), key=42, end_id=2)
