@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,67 +25,104 @@ from lakemark.llm.storage import text_or_empty
 
 MARK = "▁"
 PART = re.compile(f"{MARK}+[^{MARK}]*")
-TABLE_ENTRIES = 400_000
+TABLE_ENTRIES = 200_000
+TEXTS_AT_ONCE = 250
+
+
+def parts_of(text: str) -> list[str]:
+    """The parts of a text, each without its first marker."""
+    if not text:
+        return []
+    if "  " in text or MARK in text or text[0] == " ":
+        return [part[1:] for part in PART.findall(MARK + text.replace(" ", MARK))]
+    return text.split(" ")
+
+
+class Numbers(dict):
+    """Gives each new part the next number and keeps it in ``new``."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, part: str) -> int:
+        self[part] = number = len(self)
+        self.new.append(part)
+        return number
 
 
 class Segmenter:
-    """The table of one task: part -> number, and the ids and text of each number."""
+    """The table of one task: part -> number, and the ids (and decoded text) of each number."""
 
-    def __init__(self, model: bytes):
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        for piece in map(self.model.id_to_piece, range(self.model.vocab_size())):
-            if MARK in piece.lstrip(MARK):
-                raise ValueError(f"a piece crosses a word marker: {piece!r}")
+    def __init__(self, model: bytes, decoding: bool):
+        self.model, self.decoding = sentencepiece.SentencePieceProcessor(model_proto=model), decoding
+        every = range(self.model.vocab_size())
+        if any(MARK in piece.lstrip(MARK) for piece in map(self.model.id_to_piece, every)):
+            raise ValueError("a piece crosses a word marker")
         if self.model.normalize("a \tﬁ ") != f"{MARK}a{MARK}\tﬁ{MARK}":
             raise ValueError("the model changes characters before it segments them")
+        # What a piece decodes to; bytes and control pieces depend on their neighbours and have none.
+        plain = [not (self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i)) for i in every]
+        self.surfaces = [self.model.id_to_piece(i).replace(MARK, " ") if plain[i] else None for i in every]
         self.clear()
 
     def clear(self) -> None:
-        self.numbers: dict[str, int] = {}
+        self.numbers = Numbers()
         self.texts: list[str] = []
         self.ids = np.empty(0, np.int32)
         self.starts = np.zeros(1, np.int64)
 
-    def learn(self, parts: set[str]) -> None:
-        """Segment and decode parts that the table doesn't hold yet."""
-        new = [part for part in parts if part not in self.numbers]
-        if not new:
-            return
-        found = self.model.encode([part[1:] for part in new], num_threads=1)
+    def decoded(self, ids: list[int]) -> str:
+        """Text of a part's ids, with the space that its first marker stands for."""
+        surfaces = [self.surfaces[i] for i in ids]
+        return " " + self.model.decode(ids) if None in surfaces else "".join(surfaces)
+
+    def learn(self) -> None:
+        """Segment (and decode) the parts that got their numbers since the last call."""
+        new, self.numbers.new = self.numbers.new, []
+        found = self.model.encode(new, num_threads=1)
         for at, part in enumerate(new):
-            if part == MARK:  # alone at the end of a text; the library has no ids for an empty text
+            if not part:  # a marker alone at the end of a text; the library has no ids for an empty text
                 found[at] = [self.model.piece_to_id(MARK)]
-        self.texts += [" " + text for text in self.model.decode(found, num_threads=1)]
-        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-        self.ids = np.concatenate([self.ids, *(np.array(ids, np.int32) for ids in found)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in found])])
+        if self.decoding:
+            self.texts += map(self.decoded, found)
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, lengths.sum())])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
         """Ids of all texts in a row, the number of ids of each text, and the decoded texts."""
-        parts = [PART.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
         if len(self.numbers) > TABLE_ENTRIES:
             self.clear()
-        self.learn(set().union(*parts))
-        decoded, codes = [], []
-        for own in parts:
-            numbers = [self.numbers[part] for part in own]
-            decoded.append("".join([self.texts[n] for n in numbers])[1:])
-            codes.append(np.array(numbers, np.int64))
-        every = np.concatenate(codes) if codes else np.empty(0, np.int64)
+        parts = [parts_of(text) for text in texts]
+        number = self.numbers.__getitem__
+        every = np.fromiter(map(number, chain.from_iterable(parts)), np.int64)
+        self.learn()
+        decoded = ["".join([self.texts[number(part)] for part in own])[1:] for own in parts] if self.decoding else []
         lengths = np.diff(self.starts)[every]
-        ends = np.cumsum(lengths)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[every] - (ends - lengths), lengths)
-        bounds = np.cumsum([0, *map(len, codes)])
-        totals = np.concatenate([[0], ends])[bounds]
-        return self.ids[at], np.diff(totals), decoded
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        at = np.arange(ends[-1]) + np.repeat(self.starts[every] - ends[:-1], lengths)
+        return self.ids[at], np.diff(ends[np.cumsum([0, *map(len, parts)])]), decoded
 
 
 @lru_cache(maxsize=2)
-def _segmenter(model: bytes) -> Segmenter:
-    return Segmenter(model)
+def _segmenter(model: bytes, decoding: bool) -> Segmenter:
+    return Segmenter(model, decoding)
 
 
-def encoded(text: str | Column, model: bytes, texts_at_once: int = 500) -> Column:
+def _encoded(column: pa.Array, model: bytes, decoding: bool) -> tuple[pa.Array, pa.Array]:
+    """Lists of ids, and decoded texts, of a batch of texts."""
+    table, ids, lengths, decoded = _segmenter(model, decoding), [np.empty(0, np.int32)], [], []
+    for at in range(0, len(column), TEXTS_AT_ONCE):
+        found = table.encode(column.slice(at, TEXTS_AT_ONCE).to_pylist())
+        ids.append(found[0])
+        lengths.append(found[1])
+        decoded += found[2]
+    ends = np.cumsum(np.concatenate([[0], *lengths])).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))), pa.array(decoded, pa.string())
+
+
+def encoded(text: str | Column, model: bytes) -> Column:
     """Struct of ``ids`` (array of int) and ``decoded`` (string) for a text column.
 
     The same ids as the library's ``encode`` without begin and end ids, and
@@ -93,14 +131,15 @@ def encoded(text: str | Column, model: bytes, texts_at_once: int = 500) -> Colum
     """
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def segment(column: pa.Array) -> pa.Array:
-        table, ids, lengths, decoded = _segmenter(model), [], [], []
-        for at in range(0, len(column), texts_at_once):
-            found = table.encode(column.slice(at, texts_at_once).to_pylist())
-            ids.append(found[0])
-            lengths.append(found[1])
-            decoded += found[2]
-        ends = np.cumsum(np.concatenate([[0], *lengths])).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids or [np.empty(0, np.int32)]), pa.int32()))
-        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
+        return pa.StructArray.from_arrays(_encoded(column, model, True), ["ids", "decoded"])
+
+    return segment(text_or_empty(text))
+
+
+def token_ids(text: str | Column, model: bytes) -> Column:
+    """The ids alone, as an array of int."""
+    @F.arrow_udf("array<int>")
+    def segment(column: pa.Array) -> pa.Array:
+        return _encoded(column, model, False)[0]
 
     return segment(text_or_empty(text))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,40 +48,42 @@ def slot(number: str | Column, size: int, key: int) -> Column:
     return place(number)
 
 
-def sequences(docs: DataFrame, ids: str, length: int, end_id: int) -> DataFrame:
-    """doc_id, part, n_tokens and tokens: each document's ids cut into parts of ``length``.
+def sequences(docs: DataFrame, ids: Column, length: int, end_id: int) -> DataFrame:
+    """doc_id, part, n_tokens and data: each document's ids cut into parts of ``length``.
 
-    The last part is filled with ``end_id``.  A document without ids has one
-    part of fill only, so that every document is in the output.
+    ``data`` holds a part's ids, all below 65,536, as little-endian two-byte
+    numbers.  The last part is filled with ``end_id``.  A document without
+    ids has one part of fill only, so that every document is in the output.
     """
-    count = F.greatest(F.lit(1), F.ceil(F.size(ids) / length)).cast("int")
-    parts = docs.select("doc_id", ids, F.explode(F.sequence(F.lit(0), count - 1)).alias("part"))
-    own = F.slice(ids, F.col("part") * length + 1, length)
-    return parts.select("doc_id", "part", F.size(own).alias("n_tokens"),
-                        F.concat(own, F.array_repeat(F.lit(end_id), F.lit(length) - F.size(own))).alias("tokens"))
-
-
-def _packed(tokens: Column) -> Column:
-    """An array of ids below 65,536 as little-endian two-byte numbers."""
-    @F.pandas_udf("binary")
-    def pack(rows: pd.Series) -> pd.Series:
-        return pd.Series([np.asarray(row).astype("<u2").tobytes() for row in rows])
-
-    return pack(tokens)
+    @F.arrow_udf("array<struct<n_tokens: int, data: binary>>")
+    def cut(lists: pa.Array) -> pa.Array:
+        bounds, values = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
+        counts = np.diff(bounds)
+        parts = np.maximum(1, -(-counts // length))
+        ends = np.concatenate([[0], np.cumsum(parts)])
+        filled = np.full(ends[-1] * length, end_id, "<u2")
+        filled[np.arange(len(values[bounds[0]:bounds[-1]]))
+               + np.repeat(ends[:-1] * length - (bounds[:-1] - bounds[0]), counts)] = values[bounds[0]:bounds[-1]]
+        place = np.arange(ends[-1]) - np.repeat(ends[:-1], parts)
+        own = np.minimum(length, np.repeat(counts, parts) - place * length).astype(np.int32)
+        data = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * length), ends[-1], [None, pa.py_buffer(filled)])
+        rows = pa.StructArray.from_arrays([pa.array(own), data.cast(pa.binary())], ["n_tokens", "data"])
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), rows)
+
+    return docs.select("doc_id", F.posexplode(cut(ids)).alias("part", "row")).select("doc_id", "part", "row.*")
 
 
 def write_training_order(rows: DataFrame, folder: str, key: int, end_id: int,
                          sequences_per_shard: int = 8192, rows_per_group: int = 10_000) -> DataFrame:
-    """Write sequences (doc_id, part, n_tokens, tokens) as shards; returns where each one is.
+    """Write sequences (doc_id, part, n_tokens, data) as shards; returns where each one is.
 
-    All ``tokens`` have one length.  Every sequence is followed by
-    ``end_id``, which makes the stride 2 * (length + 1) bytes.  Result:
+    All ``data`` have one length.  Every sequence is followed by
+    ``end_id``, which makes the stride two bytes more.  Result:
     doc_id, part, n_tokens, slot, shard, offset (bytes).  The order depends
     on the rows and the key alone; equal rows may trade places.
     """
     spread = F.xxhash64("doc_id", "part")
-    stored = land(rows.select("doc_id", "part", "n_tokens", _packed(F.col("tokens")).alias("data"))
-                  .withColumn("spread", spread), "sequences")
+    stored = land(rows.withColumn("spread", spread), "sequences")
     size = stored.count()
     groups = max(1, size // rows_per_group)
     grouped = stored.withColumn("group", F.pmod("spread", F.lit(groups)))
