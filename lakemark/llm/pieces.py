@@ -12,6 +12,7 @@ a text are put together by the positions of its parts.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -110,18 +111,6 @@ def _segmenter(model: bytes, decoding: bool) -> Segmenter:
     return Segmenter(model, decoding)
 
 
-def _encoded(column: pa.Array, model: bytes, decoding: bool) -> tuple[pa.Array, pa.Array]:
-    """Lists of ids, and decoded texts, of a batch of texts."""
-    table, ids, lengths, decoded = _segmenter(model, decoding), [np.empty(0, np.int32)], [], []
-    for at in range(0, len(column), TEXTS_AT_ONCE):
-        found = table.encode(column.slice(at, TEXTS_AT_ONCE).to_pylist())
-        ids.append(found[0])
-        lengths.append(found[1])
-        decoded += found[2]
-    ends = np.cumsum(np.concatenate([[0], *lengths])).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))), pa.array(decoded, pa.string())
-
-
 def encoded(text: str | Column, model: bytes) -> Column:
     """Struct of ``ids`` (array of int) and ``decoded`` (string) for a text column.
 
@@ -131,15 +120,19 @@ def encoded(text: str | Column, model: bytes) -> Column:
     """
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def segment(column: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(_encoded(column, model, True), ["ids", "decoded"])
+        table, ids, lengths, decoded = _segmenter(model, True), [np.empty(0, np.int32)], [], []
+        for at in range(0, len(column), TEXTS_AT_ONCE):
+            found = table.encode(column.slice(at, TEXTS_AT_ONCE).to_pylist())
+            ids.append(found[0])
+            lengths.append(found[1])
+            decoded += found[2]
+        ends = np.cumsum(np.concatenate([[0], *lengths])).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
 
     return segment(text_or_empty(text))
 
 
-def token_ids(text: str | Column, model: bytes) -> Column:
-    """The ids alone, as an array of int."""
-    @F.arrow_udf("array<int>")
-    def segment(column: pa.Array) -> pa.Array:
-        return _encoded(column, model, False)[0]
-
-    return segment(text_or_empty(text))
+def encoder(model: bytes) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """A function for use in tasks: the ids of some texts in a row, and their number for each text."""
+    return lambda texts: _segmenter(model, False).encode(texts)[:2]

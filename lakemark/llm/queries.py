@@ -112,7 +112,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's token sequences with their places in the training order's shard files."""
+    """The token sequences of all documents, with their places in the training order's shard files."""
     docs = _table(spark, tables_dir, "documents")
-    rows = training_order.sequences(docs, pieces.token_ids("text", piece_model()), length=SEQUENCE_TOKENS, end_id=2)
+    rows = training_order.sequences(docs, pieces.encoder(piece_model()), length=SEQUENCE_TOKENS, end_id=2)
     return training_order.write_training_order(rows, new_workspace(spark, "training-shards"), key=42, end_id=2)

@@ -15,7 +15,7 @@ def land(df: DataFrame, name: str) -> DataFrame:
     second run of everything before them.
     """
     folder = new_workspace(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

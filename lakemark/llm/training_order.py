@@ -1,6 +1,7 @@
 """Writes token sequences in training order to fixed-stride binary shards.
 
-Every sequence gets a dense number; a keyed Feistel network permutes the
+Documents are packed one after another into sequences of equal length.  Every
+sequence gets a dense number; a keyed Feistel network permutes the
 numbers.  The network works on the next power of four, and numbers that leave
 the range go through it again until they are back (cycle walking), so the
 slots are again exactly 0 to n - 1.  Slots are cut into ranges, one shard
@@ -11,13 +12,14 @@ finds slot s in shard s // sequences_per_shard at byte
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemark.llm.storage import land, read_binary, write_binary
+from lakemark.llm.storage import land, read_binary, text_or_empty, write_binary
 
 ROUNDS = 4
 
@@ -39,68 +41,81 @@ def permuted(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def slot(number: str | Column, size: int, key: int) -> Column:
-    """Slot of a dense sequence number."""
-    @F.pandas_udf("long")
-    def place(numbers: pd.Series) -> pd.Series:
-        return pd.Series(permuted(numbers.to_numpy(np.int64), size, key))
-
-    return place(number)
-
+def sequences(docs: DataFrame, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], length: int,
+              end_id: int, texts_at_once: int = 250) -> DataFrame:
+    """Pack documents into sequences: doc_ids, n_tokens and data.
 
-def sequences(docs: DataFrame, ids: Column, length: int, end_id: int) -> DataFrame:
-    """doc_id, part, n_tokens and data: each document's ids cut into parts of ``length``.
-
-    ``data`` holds a part's ids, all below 65,536, as little-endian two-byte
-    numbers.  The last part is filled with ``end_id``.  A document without
-    ids has one part of fill only, so that every document is in the output.
+    ``encode`` gives the ids of some texts in a row and their number for each
+    text; ids are below 65,536.  ``end_id`` follows every document (NULL
+    texts: nothing else).  Each task cuts its documents' tokens every
+    ``length`` tokens and fills its last sequence with ``end_id``.  ``data``
+    holds the ids as little-endian two-byte numbers; ``doc_ids`` all documents
+    with a token in the sequence, in order.
     """
-    @F.arrow_udf("array<struct<n_tokens: int, data: binary>>")
-    def cut(lists: pa.Array) -> pa.Array:
-        bounds, values = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
-        counts = np.diff(bounds)
-        parts = np.maximum(1, -(-counts // length))
-        ends = np.concatenate([[0], np.cumsum(parts)])
-        filled = np.full(ends[-1] * length, end_id, "<u2")
-        filled[np.arange(len(values[bounds[0]:bounds[-1]]))
-               + np.repeat(ends[:-1] * length - (bounds[:-1] - bounds[0]), counts)] = values[bounds[0]:bounds[-1]]
-        place = np.arange(ends[-1]) - np.repeat(ends[:-1], parts)
-        own = np.minimum(length, np.repeat(counts, parts) - place * length).astype(np.int32)
-        data = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * length), ends[-1], [None, pa.py_buffer(filled)])
-        rows = pa.StructArray.from_arrays([pa.array(own), data.cast(pa.binary())], ["n_tokens", "data"])
-        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), rows)
-
-    return docs.select("doc_id", F.posexplode(cut(ids)).alias("part", "row")).select("doc_id", "part", "row.*")
+    def cut(tokens: np.ndarray, ends: np.ndarray, owners: list) -> pd.DataFrame:
+        starts = np.arange(0, len(tokens), length)
+        first = np.searchsorted(ends, starts, side="right")
+        last = np.searchsorted(ends, np.minimum(starts + length, ends[-1]), side="left")
+        return pd.DataFrame({"doc_ids": [owners[a:b + 1] for a, b in zip(first, last)],
+                             "n_tokens": np.minimum(length, len(tokens) - starts),
+                             "data": [tokens[at:at + length].tobytes() for at in starts]})
+
+    def pack(batches):
+        tokens, ends, owners = np.empty(0, "<u2"), np.empty(0, np.int64), []
+        for batch in batches:
+            for at in range(0, len(batch), texts_at_once):
+                rows = batch.iloc[at:at + texts_at_once]
+                ids, counts = encode(rows["text"].to_list())
+                own_ends = np.cumsum(counts + 1)
+                own = np.full(own_ends[-1], end_id, "<u2")
+                own[np.arange(len(ids)) + np.repeat(np.arange(len(counts)), counts)] = ids
+                ends = np.concatenate([ends, own_ends + len(tokens)])
+                tokens, owners = np.concatenate([tokens, own]), owners + rows["id"].to_list()
+                whole = len(tokens) // length * length
+                if whole:
+                    yield cut(tokens[:whole], ends, owners)
+                    done = np.searchsorted(ends, whole, side="right")
+                    tokens, ends, owners = tokens[whole:], ends[done:] - whole, owners[done:]
+        if len(tokens):
+            last = cut(tokens, ends, owners)
+            last["data"] = [np.append(tokens, np.full(length - len(tokens), end_id, "<u2")).tobytes()]
+            yield last
+
+    texts = docs.select(F.col("doc_id").cast("string").alias("id"), text_or_empty("text").alias("text"))
+    return texts.mapInPandas(pack, "doc_ids array<string>, n_tokens int, data binary") \
+        .withColumn("doc_ids", F.col("doc_ids").cast("array<long>"))
 
 
 def write_training_order(rows: DataFrame, folder: str, key: int, end_id: int,
-                         sequences_per_shard: int = 8192, rows_per_group: int = 10_000) -> DataFrame:
-    """Write sequences (doc_id, part, n_tokens, data) as shards; returns where each one is.
+                         sequences_per_shard: int = 8192) -> DataFrame:
+    """Write sequences (doc_ids, n_tokens, data) as shards; returns where each one is.
 
-    All ``data`` have one length.  Every sequence is followed by
-    ``end_id``, which makes the stride two bytes more.  Result:
-    doc_id, part, n_tokens, slot, shard, offset (bytes).  The order depends
-    on the rows and the key alone; equal rows may trade places.
+    All ``data`` have one length.  Every sequence is followed by ``end_id``,
+    which makes the stride two bytes more.  Result: slot, shard, offset
+    (bytes), n_tokens, doc_ids.  The same input files, read in the same
+    splits, and the same key give the same order.
     """
-    spread = F.xxhash64("doc_id", "part")
-    stored = land(rows.withColumn("spread", spread), "sequences")
-    size = stored.count()
-    groups = max(1, size // rows_per_group)
-    grouped = stored.withColumn("group", F.pmod("spread", F.lit(groups)))
-    before = Window.orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = grouped.groupBy("group").agg(F.count("*").alias("rows")) \
-        .select("group", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"))
-    inside = F.row_number().over(Window.partitionBy("group").orderBy("spread", "doc_id", "part", "data"))
-    numbered = grouped.withColumn("inside", inside).join(offsets, "group")
-    placed = land(numbered.withColumn("slot", slot(F.col("first") + F.col("inside") - 1, size, key)).select(
-        "doc_id", "part", "n_tokens", "slot", F.floor(F.col("slot") / sequences_per_shard).alias("shard"), "data"),
-        "training-order")
-    shards = -(-size // sequences_per_shard)
-    write_binary(placed.repartitionByRange(max(1, shards), "shard").sortWithinPartitions("shard", "slot"),
+    stored = land(rows.withColumn("id", F.monotonically_increasing_id()), "sequences")
+    # An id holds the task that wrote the row and the row's place there: with the rows of all tasks before, a dense number.
+    counts = stored.groupBy(F.shiftright("id", 33).alias("task")).count().orderBy("task").toPandas()
+    before = np.zeros(int(counts["task"].max() if len(counts) else 0) + 1, np.int64)
+    before[counts["task"].to_numpy(np.int64)] = counts["count"].cumsum() - counts["count"]
+    size = int(counts["count"].sum())
+
+    @F.pandas_udf("long")
+    def slot(ids: pd.Series) -> pd.Series:
+        ids = ids.to_numpy(np.int64)
+        return pd.Series(permuted(before[ids >> 33] + (ids & (1 << 33) - 1), size, key))
+
+    placed = stored.withColumn("slot", slot("id")) \
+        .withColumn("shard", F.floor(F.col("slot") / sequences_per_shard))
+    write_binary(placed.select("shard", "slot", "data").repartition(max(1, -(-size // sequences_per_shard)), "shard")
+                 .sortWithinPartitions("shard", "slot"),
                  "data", folder, end_id.to_bytes(2, "little"), partition_by="shard")
-    stride = F.octet_length("data") + 2
-    return placed.select("doc_id", "part", "n_tokens", "slot", "shard",
-                         (F.pmod("slot", F.lit(sequences_per_shard)) * stride).alias("offset"))
+    one = stored.select(F.octet_length("data")).first()
+    stride = (one[0] if one else 0) + 2
+    return placed.select("slot", "shard", (F.pmod("slot", F.lit(sequences_per_shard)) * stride).alias("offset"),
+                         "n_tokens", "doc_ids")
 
 
 def read_from(spark: SparkSession, folder: str, length: int, first_slot: int = 0,
