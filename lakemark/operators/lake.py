@@ -2,15 +2,15 @@
 
 Layout under the lake root::
 
-    <family>/<table>/snapshot_date=YYYY-MM-DD/batch_id=N/part-*.parquet
+    <family>/<table>/attempt=<id>/snapshot_date=YYYY-MM-DD/batch_id=N/part-*.parquet
     _commits/<time>-<id>.json      one record per committed batch
 
-A batch is written to its own partition folder, replacing whatever an earlier,
-uncommitted attempt of the same batch left there.  Only after the write
-succeeds is a commit row appended; it carries the row count and, for
-incremental facts, the high-water mark.  Readers look at the commit log first
-and read exactly the committed partition folders, so a half-written batch is
-never visible and a retry of the same batch replaces it whole.
+Every attempt to write a batch gets a folder of its own.  Only after the write
+succeeds is a commit row appended; it names the attempt and carries the row
+count and, for incremental facts, the high-water mark.  Readers look at the
+commit log first and read exactly the folders it names, so a half-written
+batch is never visible, a failed retry leaves the committed batch as it was,
+and a successful one replaces it whole.
 
 The commit log holds one small row per batch; reading it on the driver is
 bounded by the number of batches, not by data volume.
@@ -19,6 +19,7 @@ bounded by the number of batches, not by data volume.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -49,7 +50,7 @@ def _commit_row(record: dict) -> tuple:
         return None if v is None else dt.date.fromisoformat(v)
     return (record["source"], record["table_name"], day(record["snapshot_date"]),
             int(record["batch_id"]), int(record["row_count"]), day(record["high_water_mark"]),
-            dt.datetime.fromisoformat(record["committed_at"]))
+            dt.datetime.fromisoformat(record["committed_at"]), record["attempt"])
 
 
 class NoSnapshotError(RuntimeError):
@@ -79,14 +80,18 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log_cache: list[tuple] | None = None
+        self._attempts: dict[tuple, str] = {}
 
     # paths
     def table_path(self, source: str, table: str) -> str:
         check_table(source, table)
         return f"{self.root}/{source}/{table}"
 
-    def batch_path(self, source: str, table: str, snapshot_date: dt.date, batch_id: int) -> str:
-        return (f"{self.table_path(source, table)}/snapshot_date={snapshot_date.isoformat()}"
+    def attempt_path(self, source: str, table: str, attempt: str) -> str:
+        return f"{self.table_path(source, table)}/attempt={attempt}"
+
+    def batch_path(self, source: str, table: str, snapshot_date: dt.date, batch_id: int, attempt: str) -> str:
+        return (f"{self.attempt_path(source, table, attempt)}/snapshot_date={snapshot_date.isoformat()}"
                 f"/batch_id={int(batch_id)}")
 
     @property
@@ -94,9 +99,15 @@ class Lake:
         return f"{self.root}/_commits"
 
     # writing
+    def new_attempt(self, source: str, table: str, batches: list[tuple[dt.date, int]]) -> str:
+        """A new attempt id; the next commit of each of these batches names it."""
+        attempt = uuid.uuid4().hex
+        self._attempts.update({(source, table, day, int(batch_id)): attempt for day, batch_id in batches})
+        return attempt
+
     def write_batch(self, df: DataFrame, source: str, table: str, snapshot_date: dt.date,
                     batch_id: int, mark_column: str | None = None) -> BatchWrite:
-        """Write ``df`` as one batch folder, replacing an earlier attempt.
+        """Write ``df`` as a new attempt of one batch; earlier attempts stay as they are.
 
         The row count (and the largest ``mark_column`` value) are observed on
         the write itself, so the data is produced once.  Nothing is committed.
@@ -105,8 +116,9 @@ class Lake:
         if mark_column:
             metrics.append(F.max(mark_column).alias("mark"))
         obs = Observation()
-        (df.observe(obs, *metrics).write.mode("overwrite")
-         .parquet(self.batch_path(source, table, snapshot_date, batch_id)))
+        attempt = self.new_attempt(source, table, [(snapshot_date, batch_id)])
+        df.observe(obs, *metrics).write.parquet(
+            self.batch_path(source, table, snapshot_date, batch_id, attempt))
         got = obs.get
         return BatchWrite(int(got.get("rows", 0) or 0), got.get("mark"))
 
@@ -128,10 +140,11 @@ class Lake:
         for k, (source, table, day, batch_id, row_count, mark) in enumerate(commits):
             check_table(source, table)
             rows.append((source, table, day, int(batch_id), int(row_count), mark,
-                         now + dt.timedelta(microseconds=k)))
+                         now + dt.timedelta(microseconds=k),
+                         self._attempts[(source, table, day, int(batch_id))]))
         log = self._log()
         append_record(self.spark, self.commits_path,
-                      [dict(zip(COMMIT_SCHEMA.fieldNames(), r)) for r in rows],
+                      [dict(zip([*COMMIT_SCHEMA.fieldNames(), "attempt"], r)) for r in rows],
                       now.strftime("%Y%m%d%H%M%S%f"))
         log.extend(rows)
 
@@ -169,7 +182,7 @@ class Lake:
 
     def commits(self) -> DataFrame:
         """The latest commit row of every committed batch."""
-        return self.spark.createDataFrame(self._latest_commits(), COMMIT_SCHEMA)
+        return self.spark.createDataFrame([r[:7] for r in self._latest_commits()], COMMIT_SCHEMA)
 
     def committed_batches(self, source: str, table: str) -> list[tuple[dt.date, int]]:
         check_table(source, table)
@@ -183,8 +196,7 @@ class Lake:
     def next_batch_id(self, source: str, table: str) -> int:
         """The id for the next batch: one past the largest committed id.
 
-        An uncommitted attempt does not advance it, so its retry reuses (and
-        replaces) the same batch folder.
+        An uncommitted attempt does not advance it, so its retry gets the same id.
         """
         batches = self.committed_batches(source, table)
         return max((b for _, b in batches), default=0) + 1
@@ -196,8 +208,9 @@ class Lake:
         if not batches:
             return None
         base = self.table_path(source, table)
-        paths = [self.batch_path(source, table, d, b) for d, b in batches]
-        df = (self.spark.read.option("basePath", base).parquet(*paths))
+        attempts = {(r[2], int(r[3])): r[7] for r in self._latest_commits(source, table)}
+        paths = [self.batch_path(source, table, d, b, attempts[d, int(b)]) for d, b in batches]
+        df = self.spark.read.option("basePath", base).parquet(*paths).drop("attempt")
         return (df.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
                 .withColumn("batch_id", F.col("batch_id").cast("bigint")))
 

@@ -19,6 +19,7 @@ Row counts are observed on the writes themselves.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,6 +28,9 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from lakemark.operators.fs import append_record, read_records
 
+# Partition column of core facts: the load that wrote a row.
+LOAD_ID = "load_id"
+
 LEDGER_SCHEMA = StructType([
     StructField("table_name", StringType(), False),
     StructField("load_no", LongType(), False),
@@ -61,6 +65,8 @@ class Warehouse:
         self.prefix = prefix
         self._ledger_cache: list[tuple] | None = None
         self._schemas_created = False
+        self._load_ids: dict[str, str] = {}
+        self._recorded_ids: set[str] = set()
 
     def db(self, schema: str) -> str:
         if schema not in self.SCHEMAS:
@@ -83,7 +89,12 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.name(schema, table))
 
     def table(self, schema: str, table: str) -> DataFrame:
-        return self.spark.table(self.name(schema, table))
+        """A table as loaded; of a core fact only the rows of loads that the ledger records."""
+        df = self.spark.table(self.name(schema, table))
+        if LOAD_ID not in df.columns:
+            return df
+        self._ledger()
+        return df.where(F.col(LOAD_ID).isin(*self._recorded_ids)).drop(LOAD_ID)
 
     def replace_table(self, schema: str, table: str, df: DataFrame) -> int:
         """Replace a table whole with ``df``; returns the rows written."""
@@ -103,8 +114,9 @@ class Warehouse:
     def _ledger(self) -> list[tuple]:
         """Ledger rows, read once per Warehouse object and kept current (one loader)."""
         if self._ledger_cache is None:
-            self._ledger_cache = [tuple(r[f] for f in LEDGER_SCHEMA.fieldNames())
-                                  for r in read_records(self.spark, self.ledger_path)]
+            records = read_records(self.spark, self.ledger_path)
+            self._ledger_cache = [tuple(r[f] for f in LEDGER_SCHEMA.fieldNames()) for r in records]
+            self._recorded_ids = {r[LOAD_ID] for r in records if r[LOAD_ID]}
         return self._ledger_cache
 
     def ledger(self) -> DataFrame:
@@ -133,9 +145,10 @@ class Warehouse:
             return
         ledger = self._ledger()
         append_record(self.spark, self.ledger_path,
-                      [dict(zip(LEDGER_SCHEMA.fieldNames(), r)) for r in rows],
+                      [dict(zip(LEDGER_SCHEMA.fieldNames(), r)) | {LOAD_ID: self._load_ids.get(r[0])} for r in rows],
                       f"{int(rows[0][1]):012d}")
         ledger.extend(rows)
+        self._recorded_ids |= {self._load_ids[r[0]] for r in rows if r[0] in self._load_ids}
 
     def next_load_no(self) -> int:
         return max((r[1] for r in self._ledger()), default=0) + 1
@@ -160,14 +173,20 @@ class Warehouse:
         """Initial load into a missing or empty core fact, else a strict-mark append.
 
         Returns the load result and the fact's largest mark value afterwards.
+        The rows go to a partition of their own and are part of the fact once
+        ``record_loads`` has recorded the load; what a stopped load has left
+        never counts.
         """
+        load_id = uuid.uuid4().hex
         name = self.name("core", table)
         if not self.has_loaded_rows(table) and (
                 not self.exists("core", table) or self.table("core", table).isEmpty()):
             obs = Observation()
             (staged.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(mark_column).alias("mark"))
-             .write.mode("overwrite").format("parquet").saveAsTable(name))
+             .withColumn(LOAD_ID, F.lit(load_id)).write.mode("overwrite").format("parquet")
+             .partitionBy(LOAD_ID).saveAsTable(name))
             got = obs.get
+            self._load_ids[table] = load_id
             return LoadResult(table, "initial", int(got.get("rows", 0) or 0), 0), got.get("mark")
         target_cols = self.table("core", table).columns
         if sorted(target_cols) != sorted(staged.columns):
@@ -184,7 +203,8 @@ class Warehouse:
         kept = (staged.observe(all_obs, F.count(F.lit(1)).alias("staged"))
                 .where(keep)
                 .observe(kept_obs, F.count(F.lit(1)).alias("rows"), F.max(mark_column).alias("mark")))
-        kept.select(*target_cols).write.mode("append").format("parquet").insertInto(name)
+        kept.select(*target_cols, F.lit(load_id).alias(LOAD_ID)).write.mode("append").insertInto(name)
+        self._load_ids[table] = load_id
         staged_n = int(all_obs.get.get("staged", 0) or 0)
         rows = int(kept_obs.get.get("rows", 0) or 0)
         new_mark = kept_obs.get.get("mark")

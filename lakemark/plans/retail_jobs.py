@@ -238,7 +238,6 @@ MODEL_ORDER = ["stg_retail_products", "stg_retail_users", "stg_retail_dates", "s
 
 
 def retail_transform_job(spark: SparkSession, wh: Warehouse,
-                         calendar_rows: int | None = None,
                          count_views: bool = True) -> list[tuple[str, int | None]]:
     """Build the retail models from the staging tables; one (model, rows) per model.
 
@@ -262,7 +261,7 @@ def retail_transform_job(spark: SparkSession, wh: Warehouse,
     counts["dim_users"] = wh.replace_table("models", "dim_users", rm.dim_users(m("stg_retail_users")))
     counts["dim_dates"] = wh.replace_table("models", "dim_dates", rm.dim_dates(m("stg_retail_dates")))
     counts["fct_orders"] = wh.replace_table(
-        "models", "fct_orders", rm.fct_orders(m("stg_retail_orders"), m("dim_dates"), calendar_rows))
+        "models", "fct_orders", rm.fct_orders(m("stg_retail_orders"), m("dim_dates")))
     counts["mart_revenue_by_category"] = wh.replace_table(
         "models", "mart_revenue_by_category",
         rm.mart_revenue_by_category(m("fct_orders"), m("dim_products")))

@@ -18,10 +18,6 @@ FACT_COLUMNS = ["cart_id", "user_id", "product_id", "date_id", "quantity", "pric
                 "discounted_total"]
 DIM_PRODUCT_COLUMNS = ["product_id", "product_name", "category", "brand", "price", "rating", "stock"]
 
-# A calendar is one row per day of a bounded range; below this many rows it is
-# always shipped to every task instead of shuffling the fact.
-CALENDAR_BROADCAST_MAX_ROWS = 200_000
-
 
 def stg_retail_products(products: DataFrame) -> DataFrame:
     return products.select(*PRODUCT_COLUMNS)
@@ -52,16 +48,13 @@ def dim_dates(stg_dates: DataFrame) -> DataFrame:
     return stg_dates.select(*DATE_COLUMNS)
 
 
-def fct_orders(stg_orders: DataFrame, dates: DataFrame, calendar_rows: int | None = None) -> DataFrame:
+def fct_orders(stg_orders: DataFrame, dates: DataFrame) -> DataFrame:
     """Order lines with ``order_date`` replaced by the calendar key.
 
     A left join keeps lines whose date is NULL or outside the calendar (NULL
-    key).  The calendar is broadcast when its row count is known and small
-    (a date range); otherwise Spark chooses the join from its statistics.
+    key).
     """
     cal = dates.select(F.col("date").alias("order_date"), "date_id")
-    if calendar_rows is not None and calendar_rows <= CALENDAR_BROADCAST_MAX_ROWS:
-        cal = F.broadcast(cal)
     joined = stg_orders.join(cal, "order_date", "left")
     return joined.select(*FACT_COLUMNS)
 

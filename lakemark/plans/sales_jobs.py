@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemark.operators.lake import Lake, NoSnapshotError
-from lakemark.operators.partitioning import spread
 from lakemark.operators.warehouse import LoadResult, Warehouse
 from lakemark.plans import reports
 from lakemark.plans.retail_jobs import JobStatus
@@ -90,15 +89,23 @@ def extract_dimensions(source: SalesSource, lake: Lake, run_day: dt.date,
 def sales_extract_job(source: SalesSource, lake: Lake, run_day: dt.date | None = None,
                       as_of: dt.datetime | None = None,
                       tables: tuple[str, ...] = DIMENSIONS + ("sales",)) -> list[tuple]:
-    """Dimensions, then the fact batch, then its mark; one (table, rows, mark) row each."""
+    """Dimensions, then the fact batch, then its mark; one (table, rows, mark) row each.
+
+    Every table is tried; if any failed the job fails after the last one.
+    """
     run_day = run_day or utc_today()
     for t in tables:
         source.check_table(t)
-    rows = [(t, n, None) for t, _, n in
-            extract_dimensions(source, lake, run_day, tuple(t for t in tables if t in DIMENSIONS))]
-    if "sales" in tables:
-        fact = extract_fact(source, lake, run_day, as_of)
-        rows.append(("sales", fact.rows_landed, lake.mark(SALES, "sales")))
+    status, rows = JobStatus(), []
+    for table in [t for t in tables if t in DIMENSIONS] + ["sales"] * ("sales" in tables):
+        try:
+            if table == "sales":
+                rows.append((table, extract_fact(source, lake, run_day, as_of).rows_landed, lake.mark(SALES, "sales")))
+            else:
+                rows += [(t, n, None) for t, _, n in extract_dimensions(source, lake, run_day, (table,))]
+        except Exception as err:  # one table's failure must not stop the others
+            status.failed(f"extract {table}", repr(err))
+    status.raise_if_failed("sales_extract_job")
     return rows
 
 
@@ -353,11 +360,11 @@ def replay_schedule(source: SalesSource, lake: Lake, wh: Warehouse,
               .select(*FACT_COLUMNS,
                       F.element_at(days, F.col("_run")).alias("snapshot_date"),
                       (F.col("_run") + F.lit(base - 1)).cast("bigint").alias("batch_id")))
-    table_path = lake.table_path(SALES, "sales")
-    (spread(landed, "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date", "batch_id").parquet(table_path))
-    written = (lake.spark.read.parquet(table_path).where(F.col("batch_id") >= base)
-               .groupBy("batch_id").count().collect())
+    attempt_path = lake.attempt_path(SALES, "sales", lake.new_attempt(
+        SALES, "sales", [(instant.date(), base + k) for k, instant in enumerate(instants)]))
+    # Large batches are split over several tasks, small ones share one.
+    (landed.hint("rebalance", "batch_id").write.partitionBy("snapshot_date", "batch_id").parquet(attempt_path))
+    written = lake.spark.read.schema("batch_id bigint").parquet(attempt_path).groupBy("batch_id").count().collect()
     counts = {int(r["batch_id"]) - base + 1: int(r["count"]) for r in written}
     runs = []
     loaded_batches = []

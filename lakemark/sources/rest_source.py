@@ -97,24 +97,25 @@ class ShopApiReader(DataSourceReader):
             return _FETCHERS[name] if name in _FETCHERS else _load_fetcher(name)
         return http_fetch(self.options["base_url"])
 
-    def _total(self, endpoint: str) -> int | None:
+    def _total(self, endpoint: str) -> int:
+        """Number of records of an endpoint; fails when its first page doesn't tell it."""
         rows = _fetch_with_retries(self._fetcher(), endpoint, 0, self.limit, self.timeout,
                                    self.retries, self.backoff, 0)
         status, body = rows[-1][6], rows[-1][7]
-        if status != 200:
-            return None
         try:
-            total = json.loads(body).get("total")
+            total = json.loads(body).get("total") if status == 200 else None
         except (ValueError, AttributeError):
-            return None
-        return total if isinstance(total, int) else None
+            total = None
+        if not isinstance(total, int):
+            raise RuntimeError(f"the first page of {endpoint} gives no total (status {status})")
+        return total
 
     def partitions(self):
         parts = []
         for i, endpoint in enumerate(self.endpoints):
             run_id = self.run_id_base + i
             total = self._total(endpoint)
-            pages = 1 if not total else math.ceil(total / self.limit)
+            pages = max(1, math.ceil(total / self.limit))
             for first in range(0, pages, self.per_partition):
                 parts.append(PageRange(run_id, endpoint, first, min(pages, first + self.per_partition) - 1))
         return parts

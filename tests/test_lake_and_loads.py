@@ -53,7 +53,7 @@ def test_mart_and_fact_on_hand_sized_carts(spark):
     from lakemark.functions.calendar import calendar_days
     dates = calendar_days(spark, dt.date(2024, 1, 1), dt.date(2024, 12, 31))
     assert dates.count() == 366
-    fct = rm.fct_orders(lines, dates, 366)
+    fct = rm.fct_orders(lines, dates)
     keys = sorted((r.cart_id, r.date_id) for r in fct.collect())
     assert keys == [(1, 20240101), (1, 20240101), (60, 20240229), (60, 20240229), (366, 20241231), (367, None)]
     mart = {r.category: r for r in rm.mart_revenue_by_category(fct, products).collect()}
