@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 import pytest
 import sentencepiece
@@ -9,6 +11,13 @@ TEXTS = ["a plain text", "", None, " ", "  two  spaces ", "tab\tand\nline ", "
          "a plain text", "trailing "]
 
 
+@pytest.fixture(scope="module")
+def model():
+    """Content of the SentencePiece model in TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
 @pytest.fixture()
 def docs(spark):
     return spark.createDataFrame([(i, t, "own") for i, t in enumerate(TEXTS)], "doc_id long, text string, ids string")
