@@ -85,7 +85,8 @@ def stage_newest_snapshots(spark: SparkSession, pages: DataFrame, wh: Warehouse,
     for r in runs:
         if r.complete and (r.endpoint not in newest or r.snapshot_date > newest[r.endpoint]):
             newest[r.endpoint] = r.snapshot_date
-    classified = jobs.classified_records(spark, pages, complete=jobs.complete_runs_frame(spark, runs))
+    used = [r for r in runs if r.complete and r.snapshot_date == newest[r.endpoint]]
+    classified = jobs.classified_records(spark, pages, complete=jobs.complete_runs_frame(spark, used))
     counts = {}
     for endpoint, table in jobs.ENDPOINT_TABLES.items():
         if endpoint in newest:
