@@ -42,6 +42,8 @@ COMMIT_SCHEMA = StructType([
 LAKE_TABLES = {
     "retail": ("products", "users", "dates", "orders"),
     "sales": ("channels", "products", "customers", "times", "sales"),
+    # Rejected records of the retail extract, under the table they would have joined.
+    "retail_quarantine": ("products", "users", "orders"),
 }
 
 
@@ -122,6 +124,23 @@ class Lake:
         got = obs.get
         return BatchWrite(int(got.get("rows", 0) or 0), got.get("mark"))
 
+    def write_days(self, df: DataFrame, source: str, table: str, days: list[dt.date]) -> dict[dt.date, int]:
+        """Write one snapshot for each of ``days`` in one pass; returns their row counts.
+
+        ``df`` holds the rows of all days with their ``snapshot_date``.
+        Nothing is committed: each day becomes visible with its own commit.
+        """
+        path = self.attempt_path(source, table, self.new_attempt(source, table, [(day, 1) for day in days]))
+        # Large days are split over several tasks, small ones share one.
+        (df.withColumn("batch_id", F.lit(1)).hint("rebalance", "snapshot_date")
+         .write.partitionBy("snapshot_date", "batch_id").parquet(path))
+        written = self.spark.read.schema("snapshot_date date").parquet(path).groupBy("snapshot_date").count().collect()
+        counts = dict.fromkeys(days, 0) | {r["snapshot_date"]: int(r["count"]) for r in written}
+        for day in days:
+            if not counts[day]:  # an empty snapshot still needs a file that holds its columns
+                self.write_batch(df.drop("snapshot_date").where(F.lit(False)), source, table, day, 1)
+        return counts
+
     def commit(self, source: str, table: str, snapshot_date: dt.date, batch_id: int,
                row_count: int, high_water_mark: dt.date | None = None) -> None:
         """Append the commit row that makes a written batch visible."""

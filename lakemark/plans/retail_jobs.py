@@ -11,20 +11,22 @@
   the revenue mart and the starter models, in dependency order.
 * :func:`elt_retail` - all of the above, then the declared assertions.
 
-Parsing and validation run once over all pages; the classified records are
-checkpointed to the shared folder so each day's landing reads them back
-without re-parsing.
+Paging is checked, and each page parsed and validated, once for all fetch days.
+Every table is written in one pass split by day; the days then become visible
+one after another.  Rejected records are landed too, with their reasons.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemark.functions.calendar import calendar_days
+from lakemark.functions.calendar import calendar_per_day
 from lakemark.operators import flatten, quality
 from lakemark.operators.lake import Lake, NoSnapshotError
 from lakemark.operators.warehouse import LoadResult, Warehouse
@@ -33,6 +35,7 @@ from lakemark.session import ensure_checkpoint_dir
 from lakemark.sources import shop_api
 
 RETAIL = "retail"
+QUARANTINE = "retail_quarantine"
 CALENDAR_FIRST = dt.date(2024, 1, 1)
 CALENDAR_LAST = dt.date(2024, 12, 31)
 
@@ -45,6 +48,9 @@ RETAIL_TABLE_SCHEMAS = {"products": flatten.PRODUCT_SCHEMA, "users": flatten.USE
                         "orders": flatten.ORDER_SCHEMA}
 
 
+T = TypeVar("T")
+
+
 class StepFailed(RuntimeError):
     """Raised after a job finished its independent steps when some step failed."""
 
@@ -65,6 +71,20 @@ class JobStatus:
     def failed(self, step: str, detail: str) -> None:
         self.steps.append((step, "failed", detail))
 
+    def missing(self, step: str, detail: str) -> None:
+        """Record that a step had nothing to work on, which fails no job."""
+        self.steps.append((step, "missing", detail))
+
+    def attempt(self, step: str, action: Callable[[], T]) -> T | None:
+        """Result of ``action``; an error is recorded and gives None, so that other steps go on."""
+        try:
+            result = action()
+        except Exception as err:
+            self.failed(step, repr(err))
+            return None
+        self.ok(step)
+        return result
+
     @property
     def failures(self) -> list[tuple[str, str, str]]:
         return [s for s in self.steps if s[1] == "failed"]
@@ -75,25 +95,6 @@ class JobStatus:
                              self.steps)
 
 
-def complete_runs_frame(spark: SparkSession, audit_rows: list) -> DataFrame:
-    """(run_id, snapshot_date) of the complete runs among collected audit rows."""
-    return spark.createDataFrame([(r.run_id, r.snapshot_date) for r in audit_rows if r.complete],
-                                 "run_id bigint, snapshot_date date")
-
-
-def classified_records(spark: SparkSession, pages: DataFrame, checkpoint: bool = True,
-                       complete: DataFrame | None = None) -> DataFrame:
-    """Records of complete runs with their validation reason, checkpointed once.
-
-    ``complete`` (known complete runs) spares recomputing run completeness.
-    """
-    classified = flatten.classify_records(shop_api.paged_records(pages, complete=complete))
-    if checkpoint:
-        ensure_checkpoint_dir(spark)
-        classified = classified.checkpoint(eager=True)
-    return classified
-
-
 def flatten_for(endpoint: str, classified: DataFrame) -> DataFrame:
     if endpoint == "/products":
         return flatten.products_from_classified(classified)
@@ -106,53 +107,73 @@ def flatten_for(endpoint: str, classified: DataFrame) -> DataFrame:
 
 @dataclass
 class RetailExtract:
-    """Landed snapshots (table_name, snapshot_date, row_count, quarantined) and status."""
+    """Written snapshots (table_name, snapshot_date, row_count, quarantined), the fetch days in order, and status."""
 
+    days: list[dt.date]
     landed: list[tuple[str, dt.date, int, int]]
     status: JobStatus
 
+    def publish(self, lake: Lake, day: dt.date) -> None:
+        """Commit the snapshots and rejected records of one day together."""
+        own = [row for row in self.landed if row[1] == day]
+        lake.commit_many([(RETAIL, table, day, 1, rows, None) for table, _, rows, _ in own]
+                         + [(QUARANTINE, table, day, 1, rejected, None) for table, _, _, rejected in own if rejected])
 
-def retail_extract_job(spark: SparkSession, pages: DataFrame, lake: Lake,
-                       endpoints: tuple[str, ...] = ("/products", "/users", "/carts"),
-                       first: dt.date = CALENDAR_FIRST, last: dt.date = CALENDAR_LAST,
-                       days: list[dt.date] | None = None,
-                       classified: DataFrame | None = None) -> RetailExtract:
-    """Land each fetch day's snapshots, oldest day first.
-
-    ``days`` limits the run to some fetch days (all by default).  Endpoint
-    names are checked before anything runs.
+
+def write_snapshots(spark: SparkSession, pages: DataFrame, lake: Lake,
+                    endpoints: tuple[str, ...] = tuple(ENDPOINT_TABLES),
+                    first: dt.date = CALENDAR_FIRST, last: dt.date = CALENDAR_LAST,
+                    status: JobStatus | None = None) -> RetailExtract:
+    """Write the snapshots of all fetch days, one pass for each table, without committing them.
+
+    Endpoint names are checked before anything runs.  An endpoint without a
+    complete run on a day has no snapshot of that day; a table that can't be
+    written has none at all.  Both are in the status, and the others are
+    written.
     """
     for e in endpoints:
         shop_api.collection_name(e)
+    status = status or JobStatus()
+    # One paging report per run: bounded by the number of runs, not by data.
     audit = shop_api.page_audit(pages).select("run_id", "endpoint", "snapshot_date", "complete").collect()
     fetch_days = sorted({r.snapshot_date for r in audit})
-    # One paging report per run: bounded by the number of runs, not by data.
-    if days is not None:
-        fetch_days = [d for d in fetch_days if d in set(days)]
-    complete = {(r.snapshot_date, r.endpoint) for r in audit if r.complete}
-    if classified is None:
-        classified = classified_records(spark, pages, complete=complete_runs_frame(spark, audit))
-    rejects = {(r.snapshot_date, r.endpoint): r.n for r in
-               classified.where(F.col("reason").isNotNull())
-               .groupBy("snapshot_date", "endpoint").agg(F.count(F.lit(1)).alias("n")).collect()}
-    status = JobStatus()
     landed = []
-    for day in fetch_days:
-        todays = classified.where(F.col("snapshot_date") == F.lit(day))
-        for endpoint in endpoints:
-            table = ENDPOINT_TABLES[endpoint]
-            if (day, endpoint) not in complete:
-                status.failed(f"extract {table} {day}", f"no complete {endpoint} run")
-                continue
-            rows = flatten_for(endpoint, todays.where(F.col("endpoint") == endpoint)).drop("snapshot_date")
-            written = lake.land(rows, RETAIL, table, day)
-            landed.append((table, day, written.row_count, int(rejects.get((day, endpoint), 0))))
-            status.ok(f"extract {table} {day}")
-        dates = calendar_days(spark, first, last)
-        written = lake.land(dates, RETAIL, "dates", day)
-        landed.append(("dates", day, written.row_count, 0))
-        status.ok(f"extract dates {day}")
-    return RetailExtract(landed, status)
+    ensure_checkpoint_dir(spark)
+
+    def write(endpoint: str, runs: list[tuple[int, dt.date]], days: list[dt.date]) -> list[tuple]:
+        table, own = ENDPOINT_TABLES[endpoint], pages.where(F.col("endpoint") == endpoint)
+        classified = flatten.classify_records(shop_api.paged_records(own, runs)).checkpoint()
+        rows = lake.write_days(flatten_for(endpoint, classified), RETAIL, table, days)
+        rejected = flatten.quarantined(classified)
+        counts = {r["snapshot_date"]: r["count"] for r in rejected.groupBy("snapshot_date").count().collect()}
+        if counts:
+            lake.write_days(rejected, QUARANTINE, table, sorted(counts))
+        return [(table, day, rows[day], counts.get(day, 0)) for day in days]
+
+    for endpoint in endpoints:
+        runs = [(r.run_id, r.snapshot_date) for r in audit if r.complete and r.endpoint == endpoint]
+        days = sorted({day for _, day in runs})
+        for day in fetch_days:
+            if day not in days:
+                status.missing(f"extract {ENDPOINT_TABLES[endpoint]} {day}", f"no complete {endpoint} run")
+        if days:
+            landed += status.attempt(f"extract {ENDPOINT_TABLES[endpoint]}", lambda: write(endpoint, runs, days)) or []
+    if fetch_days:
+        calendar = calendar_per_day(spark.createDataFrame([(d,) for d in fetch_days], "snapshot_date date"), first, last)
+        dates = status.attempt("extract dates", lambda: lake.write_days(calendar, RETAIL, "dates", fetch_days))
+        landed += [("dates", day, rows, 0) for day, rows in (dates or {}).items()]
+    return RetailExtract(fetch_days, landed, status)
+
+
+def retail_extract_job(spark: SparkSession, pages: DataFrame, lake: Lake,
+                       endpoints: tuple[str, ...] = tuple(ENDPOINT_TABLES),
+                       first: dt.date = CALENDAR_FIRST, last: dt.date = CALENDAR_LAST) -> RetailExtract:
+    """Land each fetch day's snapshots, oldest day first; raises after landing the rest if a table failed."""
+    extract = write_snapshots(spark, pages, lake, endpoints, first, last)
+    for day in extract.days:
+        extract.publish(lake, day)
+    extract.status.raise_if_failed("retail_extract_job")
+    return extract
 
 
 def extract_report(spark: SparkSession, extract: RetailExtract) -> DataFrame:
@@ -169,47 +190,50 @@ def stage_retail(lake: Lake, wh: Warehouse, status: JobStatus) -> dict[str, int]
     empty; any other error fails that table's staging and is recorded.
     """
     wh.create_schemas()
-    counts = {}
-    for table in RETAIL_TABLES:
+
+    def stage(table: str) -> int:
         try:
-            try:
-                df = lake.scan_latest(RETAIL, table).drop("snapshot_date", "batch_id")
-                detail = ""
-            except NoSnapshotError:
-                df = wh.spark.createDataFrame([], RETAIL_TABLE_SCHEMAS[table])
-                detail = "no committed snapshot; staged empty"
-            counts[table] = wh.replace_table("staging", table, df)
-        except Exception as err:  # any failure of one table must not stop the others
-            status.failed(f"stage {table}", repr(err))
-            continue
-        status.ok(f"stage {table}", detail)
-    return counts
+            df = lake.scan_latest(RETAIL, table).drop("snapshot_date", "batch_id")
+        except NoSnapshotError:
+            status.missing(f"stage {table}", "no committed snapshot; staged empty")
+            df = wh.spark.createDataFrame([], RETAIL_TABLE_SCHEMAS[table])
+        return wh.replace_table("staging", table, df)
+
+    counts = {table: status.attempt(f"stage {table}", lambda: stage(table)) for table in RETAIL_TABLES}
+    return {table: rows for table, rows in counts.items() if rows is not None}
 
 
 def retail_load_job(lake: Lake, wh: Warehouse, status: JobStatus | None = None) -> list[tuple]:
     """Stage, replace core dimensions, load the core order fact; one row per table.
 
     Rows are (load_no, table_name, action, rows, skipped).  Tables whose
-    staging failed are skipped and recorded in ``status``.
+    staging failed are skipped.  Failures are recorded in ``status``; without
+    one, the job raises them after the other tables are loaded.
     """
-    status = status or JobStatus()
+    steps = status or JobStatus()
     load_no = wh.next_load_no()
-    staged = stage_retail(lake, wh, status)
+    staged = stage_retail(lake, wh, steps)
     results: list[LoadResult] = []
     marks = {}
     for table in ("products", "users", "dates"):
         if table not in staged:
-            status.failed(f"load dim_{table}", "staging failed")
+            steps.failed(f"load dim_{table}", "staging failed")
             continue
-        n = wh.replace_table("core", f"dim_{table}", wh.table("staging", table))
-        results.append(LoadResult(f"dim_{table}", "replace", n))
+        n = steps.attempt(f"load dim_{table}",
+                          lambda: wh.replace_table("core", f"dim_{table}", wh.table("staging", table)))
+        if n is not None:
+            results.append(LoadResult(f"dim_{table}", "replace", n))
     if "orders" in staged:
-        result, mark = wh.load_fact("fct_orders", wh.table("staging", "orders"), "order_date")
-        results.append(result)
-        marks["fct_orders"] = mark
+        loaded = steps.attempt("load fct_orders",
+                               lambda: wh.load_fact("fct_orders", wh.table("staging", "orders"), "order_date"))
+        if loaded:
+            results.append(loaded[0])
+            marks["fct_orders"] = loaded[1]
     else:
-        status.failed("load fct_orders", "staging failed")
+        steps.failed("load fct_orders", "staging failed")
     wh.record_loads(load_no, results, marks)
+    if status is None:
+        steps.raise_if_failed("retail_load_job")
     return [(load_no, r.table_name, r.action, r.rows, r.skipped) for r in results]
 
 
@@ -218,18 +242,24 @@ LOAD_SCHEMA = "load_no bigint, table_name string, action string, rows bigint, sk
 
 def retail_extract_and_load(spark: SparkSession, pages: DataFrame, lake: Lake, wh: Warehouse,
                             status: JobStatus | None = None) -> tuple[RetailExtract, list[tuple]]:
-    """Each fetch day oldest first: that day's extract, then a load."""
-    status = status or JobStatus()
-    audit = shop_api.page_audit(pages).select("run_id", "snapshot_date", "complete").collect()
-    audit_days = sorted({r.snapshot_date for r in audit})
-    classified = classified_records(spark, pages, complete=complete_runs_frame(spark, audit))
-    landed, loads = [], []
-    for day in audit_days:
-        ext = retail_extract_job(spark, pages, lake, days=[day], classified=classified)
-        landed.extend(ext.landed)
-        status.steps.extend(ext.status.steps)
-        loads.extend(retail_load_job(lake, wh, status))
-    return RetailExtract(landed, status), loads
+    """Each fetch day oldest first: that day's snapshots become visible, then a load.
+
+    After a failed load the later days are landed but not loaded, since each
+    load goes on from the one before.  Failures are recorded in ``status``;
+    without one, they are raised at the end.
+    """
+    steps = status or JobStatus()
+    extract = write_snapshots(spark, pages, lake, status=steps)
+    before, loads = len(steps.failures), []
+    for day in extract.days:
+        extract.publish(lake, day)
+        if len(steps.failures) > before:
+            steps.failed(f"load {day}", "an earlier load failed")
+        else:
+            loads += retail_load_job(lake, wh, steps)
+    if status is None:
+        steps.raise_if_failed("retail_extract_and_load")
+    return extract, loads
 
 
 MODEL_ORDER = ["stg_retail_products", "stg_retail_users", "stg_retail_dates", "stg_retail_orders",
@@ -283,14 +313,11 @@ def elt_retail(spark: SparkSession, pages: DataFrame, lake: Lake, wh: Warehouse)
     Independent steps run even when one fails; the job then raises
     :class:`StepFailed` with every step's status.
     """
-    status = JobStatus()
+    status, suite = JobStatus(), None
     retail_extract_and_load(spark, pages, lake, wh, status)
-    stage_retail(lake, wh, status)
-    retail_transform_job(spark, wh)
-    status.ok("transform")
-    suite = quality.assertion_suite(quality.RETAIL_CHECKS, retail_model_tables(wh))
-    status.ok("test")
-    hard = [s for s in status.failures if not s[0].startswith("extract ")]
-    if hard:
-        raise StepFailed(f"elt_retail: {len(hard)} step(s) failed: {hard}", status.steps)
+    if len(stage_retail(lake, wh, status)) < len(RETAIL_TABLES):
+        status.failed("transform", "staging failed")
+    elif status.attempt("transform", lambda: retail_transform_job(spark, wh, count_views=False)):
+        suite = status.attempt("test", lambda: quality.assertion_suite(quality.RETAIL_CHECKS, retail_model_tables(wh)))
+    status.raise_if_failed("elt_retail")
     return suite

@@ -1,8 +1,8 @@
 """Retail star models: staging views, dimensions, the order-line fact and the mart.
 
 Every model is a function from DataFrames to a DataFrame; lineage is the
-dependency graph.  :func:`build_retail_models` stores core models and the mart
-as tables and staging models as views (see :mod:`lakemark.operators.warehouse`).
+dependency graph.  The transform job in :mod:`lakemark.plans.retail_jobs` stores
+the core models and the mart as tables and the staging models as views.
 """
 
 from __future__ import annotations

@@ -14,12 +14,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemark.functions.calendar import calendar_days, calendar_per_day
+from lakemark.functions.calendar import calendar_per_day
 from lakemark.operators import flatten, quality
 from lakemark.operators.lake import Lake
 from lakemark.operators.warehouse import Warehouse
 from lakemark.plans import retail_jobs as jobs
-from lakemark.session import new_workspace
+from lakemark.plans import retail_models as models
+from lakemark.session import ensure_checkpoint_dir, new_workspace
 from lakemark.sources import shop_api
 
 
@@ -43,24 +44,25 @@ def rest_page_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shop_api.page_audit(read_pages(spark, tables_dir))
 
 
-def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.classify_records(rest_paginated_scan(spark, tables_dir))
+def _classified(spark: SparkSession, tables_dir: str, endpoint: str) -> DataFrame:
+    own = read_pages(spark, tables_dir).where(F.col("endpoint") == endpoint)
+    return flatten.classify_records(shop_api.paged_records(own))
 
 
 def flatten_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.products_from_classified(_classified(spark, tables_dir))
+    return flatten.products_from_classified(_classified(spark, tables_dir, "/products"))
 
 
 def flatten_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.users_from_classified(_classified(spark, tables_dir))
+    return flatten.users_from_classified(_classified(spark, tables_dir, "/users"))
 
 
 def explode_cart_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.cart_lines_from_classified(_classified(spark, tables_dir))
+    return flatten.cart_lines_from_classified(_classified(spark, tables_dir, "/carts"))
 
 
 def rest_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.quarantined(_classified(spark, tables_dir))
+    return flatten.record_quarantine(rest_paginated_scan(spark, tables_dir))
 
 
 def date_dimension(spark: SparkSession, tables_dir: str,
@@ -69,110 +71,97 @@ def date_dimension(spark: SparkSession, tables_dir: str,
     return calendar_per_day(days, first, last)
 
 
-# models built straight from the newest complete snapshots
-
-def stage_newest_snapshots(spark: SparkSession, pages: DataFrame, wh: Warehouse,
-                           first: dt.date = jobs.CALENDAR_FIRST,
-                           last: dt.date = jobs.CALENDAR_LAST) -> dict[str, int]:
-    """Fill the retail staging tables from the newest complete run of each endpoint.
-
-    Equivalent to landing every fetch day and staging the newest snapshots,
-    without keeping the lake.
-    """
-    wh.create_schemas()
-    runs = shop_api.page_audit(pages).select("run_id", "endpoint", "snapshot_date", "complete").collect()
-    newest = {}
-    for r in runs:
-        if r.complete and (r.endpoint not in newest or r.snapshot_date > newest[r.endpoint]):
-            newest[r.endpoint] = r.snapshot_date
-    used = [r for r in runs if r.complete and r.snapshot_date == newest[r.endpoint]]
-    classified = jobs.classified_records(spark, pages, complete=jobs.complete_runs_frame(spark, used))
-    counts = {}
-    for endpoint, table in jobs.ENDPOINT_TABLES.items():
-        if endpoint in newest:
-            day = newest[endpoint]
-            rows = jobs.flatten_for(endpoint, classified.where(
-                (F.col("snapshot_date") == F.lit(day)) & (F.col("endpoint") == endpoint))).drop("snapshot_date")
-        else:
-            rows = spark.createDataFrame([], jobs.RETAIL_TABLE_SCHEMAS[table])
-        counts[table] = wh.replace_table("staging", table, rows)
-    counts["dates"] = wh.replace_table("staging", "dates", calendar_days(spark, first, last))
-    return counts
-
-
-def _models(spark: SparkSession, tables_dir: str, name: str) -> Warehouse:
-    _, wh = workspace(spark, name)
-    stage_newest_snapshots(spark, read_pages(spark, tables_dir), wh)
-    jobs.retail_transform_job(spark, wh, count_views=False)
-    return wh
-
+# models built straight from the newest complete runs, each from what it depends on
 
-def _model(spark: SparkSession, tables_dir: str, model: str) -> DataFrame:
-    return _models(spark, tables_dir, model).table("models", model)
+def _newest(spark: SparkSession, tables_dir: str, endpoint: str) -> DataFrame:
+    """The endpoint's rows of its newest day with a complete run; no row without one."""
+    own = read_pages(spark, tables_dir).where(F.col("endpoint") == endpoint)
+    runs = shop_api.complete_runs(own)
+    newest = max((day for _, day in runs), default=None)
+    records = shop_api.paged_records(own, [run for run in runs if run[1] == newest])
+    return jobs.flatten_for(endpoint, flatten.classify_records(records))
 
 
 def stg_retail_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir, "stg_retail_products")
+    return models.stg_retail_products(_newest(spark, tables_dir, "/products"))
 
 
 def stg_retail_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir, "stg_retail_users")
+    return models.stg_retail_users(_newest(spark, tables_dir, "/users"))
 
 
 def stg_retail_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir, "stg_retail_dates")
+    newest = shop_api.fetch_days(read_pages(spark, tables_dir)).agg(F.max("snapshot_date").alias("snapshot_date"))
+    return models.stg_retail_dates(calendar_per_day(
+        newest.where(F.col("snapshot_date").isNotNull()), jobs.CALENDAR_FIRST, jobs.CALENDAR_LAST))
 
 
 def stg_retail_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir, "stg_retail_orders")
+    return models.stg_retail_orders(_newest(spark, tables_dir, "/carts"))
 
 
 def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir, "dim_products")
+    return models.dim_products(stg_retail_products(spark, tables_dir))
 
 
 def dim_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir, "dim_users")
+    return models.dim_users(stg_retail_users(spark, tables_dir))
 
 
 def dim_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir, "dim_dates")
+    return models.dim_dates(stg_retail_dates(spark, tables_dir))
 
 
 def fct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir, "fct_orders")
+    return models.fct_orders(stg_retail_orders(spark, tables_dir), dim_dates(spark, tables_dir))
 
 
 def mart_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir, "mart_revenue_by_category")
+    return models.mart_revenue_by_category(fct_orders(spark, tables_dir), dim_products(spark, tables_dir))
+
+
+def _transformed(spark: SparkSession, tables_dir: str, name: str) -> Warehouse:
+    """A warehouse after the whole retail transform of the newest snapshots."""
+    lake, wh = workspace(spark, name)
+    status = jobs.JobStatus()
+    jobs.retail_extract_job(spark, read_pages(spark, tables_dir), lake)
+    jobs.stage_retail(lake, wh, status)
+    status.raise_if_failed(name)
+    jobs.retail_transform_job(spark, wh, count_views=False)
+    return wh
 
 
 def starter_union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir, "starter_union")
+    return _transformed(spark, tables_dir, "starter_union").table("models", "starter_union")
 
 
 def starter_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir, "starter_filter")
+    return _transformed(spark, tables_dir, "starter_filter").table("models", "starter_filter")
+
+
+def _checked_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The models that the assertions read, each built once: every assertion scans its model."""
+    ensure_checkpoint_dir(spark)
+    starter = models.starter_union(spark)
+    built = {model.__name__: model(spark, tables_dir).checkpoint() for model in (dim_products, dim_users, fct_orders)}
+    return built | {"dim_dates": dim_dates(spark, tables_dir), "starter_union": starter,
+                    "starter_filter": models.starter_filter(starter)}
 
 
 def dq_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = _models(spark, tables_dir, "dq_not_null")
-    return quality.not_null_report(quality.RETAIL_CHECKS, jobs.retail_model_tables(wh))
+    return quality.not_null_report(quality.RETAIL_CHECKS, _checked_models(spark, tables_dir))
 
 
 def dq_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = _models(spark, tables_dir, "dq_unique")
-    return quality.unique_report(quality.RETAIL_CHECKS, jobs.retail_model_tables(wh))
+    return quality.unique_report(quality.RETAIL_CHECKS, _checked_models(spark, tables_dir))
 
 
 def dq_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = _models(spark, tables_dir, "dq_relationships")
-    return quality.relationships_report(quality.RETAIL_CHECKS, jobs.retail_model_tables(wh))
+    return quality.relationships_report(quality.RETAIL_CHECKS, _checked_models(spark, tables_dir))
 
 
 def dq_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = _models(spark, tables_dir, "dq_suite")
-    return quality.assertion_suite(quality.RETAIL_CHECKS, jobs.retail_model_tables(wh))
+    return quality.assertion_suite(quality.RETAIL_CHECKS, _checked_models(spark, tables_dir))
 
 
 # jobs through the lake and the warehouse

@@ -296,13 +296,12 @@ def _visible_run(instants: list[dt.datetime]):
     return pick(1, len(instants) + 1).cast("int")
 
 
-def replay_schedule(source: SalesSource, lake: Lake, wh: Warehouse,
-                    instants: list[dt.datetime]) -> list[ScheduledRun]:
-    """Extract and load a whole schedule of instants in one pass over the source.
+def landing_runs(source: SalesSource, lake: Lake,
+                 instants: list[dt.datetime]) -> tuple[DataFrame, list[dt.date | None]]:
+    """The source rows with the run of a schedule that lands them, and the mark after each run.
 
-    Gives the same batches, marks and core fact as :func:`run_schedule`,
-    which rescans the source once per instant.  The run at which each row
-    lands follows from the marks alone:
+    ``_run`` is the 1-based number of the run, NULL for late rows, which no
+    run lands.  It follows from the marks alone:
 
     * a row first visible at run v (its ``row_inserted_at`` is before t_v and
       not before t_(v-1)) can land only at run v, or at the first landing run
@@ -313,13 +312,9 @@ def replay_schedule(source: SalesSource, lake: Lake, wh: Warehouse,
       after the cumulative maximum at v - 1; otherwise it is late and
       never lands.
 
-    Only per-run maxima (one row per instant) reach the driver.  Batches are
-    written with one partitioned write and committed in run order, each with
-    its mark; then each batch is loaded into the core fact in order.
+    Only per-run maxima (one row per instant) reach the driver.
     """
     n = len(instants)
-    if n == 0:
-        return []
     if any(a >= b for a, b in zip(instants, instants[1:])):
         raise ValueError("schedule instants must be strictly increasing")
     start_mark = lake.mark(SALES, "sales")
@@ -348,15 +343,37 @@ def replay_schedule(source: SalesSource, lake: Lake, wh: Warehouse,
         elif cum_max is not None and cum_max > mark:
             mark = cum_max
         after.append(mark)
-    base = lake.next_batch_id(SALES, "sales")
     vis = F.col("_vis")
     mark_before = F.element_at(F.array(*[F.lit(m).cast("date") for m in before]), vis)
     land = F.when(vis > n, F.lit(None))
     if first_full is not None:
         land = land.when(vis <= first_full, F.lit(first_full))
     land = land.when(F.col("time_id").isNotNull() & (F.col("time_id") > mark_before), vis)
+    return rows.withColumn("_run", land).drop("_vis"), after
+
+
+def late_rows(source: SalesSource, lake: Lake, instants: list[dt.datetime]) -> DataFrame:
+    """The rows visible before the last instant that no run of the schedule lands."""
+    rows, _ = landing_runs(source, lake, instants)
+    return rows.where(F.col("_run").isNull()).select(*FACT_COLUMNS)
+
+
+def replay_schedule(source: SalesSource, lake: Lake, wh: Warehouse,
+                    instants: list[dt.datetime]) -> list[ScheduledRun]:
+    """Extract and load a whole schedule of instants in one pass over the source.
+
+    Gives the same batches, marks and core fact as :func:`run_schedule`,
+    which rescans the source once per instant.  Batches are written with one
+    partitioned write and committed in run order, each with its mark; then
+    each batch is loaded into the core fact in order.
+    """
+    if not instants:
+        return []
+    start_mark = lake.mark(SALES, "sales")
+    rows, after = landing_runs(source, lake, instants)
+    base = lake.next_batch_id(SALES, "sales")
     days = F.array(*[F.lit(t.date()) for t in instants])
-    landed = (rows.withColumn("_run", land).where(F.col("_run").isNotNull())
+    landed = (rows.where(F.col("_run").isNotNull())
               .select(*FACT_COLUMNS,
                       F.element_at(days, F.col("_run")).alias("snapshot_date"),
                       (F.col("_run") + F.lit(base - 1)).cast("bigint").alias("batch_id")))

@@ -151,9 +151,14 @@ def sales_fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_rows_skipped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, wh, runs = _replayed(spark, tables_dir, "late_rows")
-    visible = _source(spark, tables_dir).sales(as_of=runs[-1].as_of)
-    return sales_jobs.bag_difference(visible, wh.table("core", "fct_sales").select(*FACT_COLUMNS))
+    source, instants = _source(spark, tables_dir), sales_jobs.monthly_instants()
+    lake, wh = workspace(spark, "late_rows")
+    try:
+        return sales_jobs.late_rows(source, lake, instants)
+    except sales_jobs.ReplayNeedsRuns:
+        sales_jobs.run_schedule(source, lake, wh, instants)
+        return sales_jobs.bag_difference(source.sales(as_of=instants[-1]),
+                                         wh.table("core", "fct_sales").select(*FACT_COLUMNS))
 
 
 def _initial_load(spark: SparkSession, tables_dir: str, name: str, cut: dt.datetime):

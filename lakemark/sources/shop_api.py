@@ -15,15 +15,19 @@ Rules:
   size L, and the page at skip k holds min(L, T - k) records;
 * a run's snapshot day is the UTC day of its earliest response.
 
-Plan: the de-duplication window is partitioned by (run, skip), so one large
-run spreads over all tasks, and Spark keeps only the top row per key before
-the shuffle.  Bodies are parsed after de-duplication; run completeness is an
-aggregate over small per-page numbers, with map-side partial aggregation.
+Plan: completeness is decided first, from small per-page numbers; no body is
+shuffled for it.  The complete runs (one small row each) then select the
+pages whose records are wanted.  The de-duplication window is partitioned by
+(run, skip), so one large run spreads over all tasks, and Spark keeps only the
+top row per key before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Collection key under which each endpoint returns its records.
@@ -133,8 +137,7 @@ def page_audit(pages: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     is parsed again.
     """
     summary = run_summary(pages)
-    usable = usable_pages(pages) if stats is None else latest_per_skip(stats)
-    status = run_completeness(usable)
+    status = run_completeness(latest_per_skip(page_stats(pages) if stats is None else stats))
     return (summary.join(status, "run_id", "left")
             .select("run_id", "endpoint", "snapshot_date",
                     F.col("pages_received").cast("bigint"), F.col("error_pages").cast("bigint"),
@@ -144,28 +147,36 @@ def page_audit(pages: DataFrame, stats: DataFrame | None = None) -> DataFrame:
                     F.coalesce("complete", F.lit(False)).alias("complete")))
 
 
-def complete_runs(pages: DataFrame) -> DataFrame:
-    """Run id, endpoint and snapshot day of every complete run."""
-    return (page_audit(pages).where("complete")
-            .select("run_id", "endpoint", "snapshot_date"))
+def run_table(spark: SparkSession, runs: list[tuple[int, dt.date]]) -> DataFrame:
+    """(run_id, snapshot_date) of some runs as a local table.
+
+    Spark knows the size of a local table, so a join with it moves no records
+    as long as it is small.
+    """
+    ids, days = zip(*runs) if runs else ((), ())
+    return spark.createDataFrame(pa.table({"run_id": pa.array(ids, pa.int64()),
+                                           "snapshot_date": pa.array(days, pa.date32())}))
+
+
+def complete_runs(pages: DataFrame) -> list[tuple[int, dt.date]]:
+    """Run id and snapshot day of every complete run."""
+    found = page_audit(pages).where("complete").select("run_id", "snapshot_date").collect()
+    return [tuple(run) for run in found]
 
 
-def paged_records(pages: DataFrame, complete: DataFrame | None = None) -> DataFrame:
+def paged_records(pages: DataFrame, complete: list[tuple[int, dt.date]] | None = None) -> DataFrame:
     """Every record of every complete run, in page order.
 
     Columns: run_id, endpoint, snapshot_date, record_pos (skip plus the place
-    in the page) and record (the record's JSON text).  ``complete`` (run_id,
-    snapshot_date of the complete runs) may be passed when already known.
+    in the page) and record (the record's JSON text).  ``complete`` (run_id
+    and snapshot_date of the runs to read) may be passed when already known;
+    otherwise the runs are checked first.  For the records of one endpoint,
+    pass only its pages.
     """
-    usable = usable_pages(pages)
-    if complete is None:
-        runs = (run_summary(pages).join(run_completeness(usable), "run_id")
-                .where("complete").select("run_id", "snapshot_date"))
-    else:
-        runs = complete.select("run_id", "snapshot_date")
+    runs = run_table(pages.sparkSession, complete_runs(pages) if complete is None else complete)
     # posexplode_outer plus an explicit filter: the inner generator would make
     # Spark infer a filter on the parsed array and parse each body twice.
-    exploded = (usable.join(runs, "run_id")
+    exploded = (usable_pages(pages.join(runs.select("run_id"), "run_id", "left_semi")).join(runs, "run_id")
                 .select("run_id", "endpoint", "snapshot_date", "skip",
                         F.posexplode_outer("records").alias("pos", "record"))
                 .where(F.col("pos").isNotNull()))

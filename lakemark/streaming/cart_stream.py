@@ -4,12 +4,12 @@ Responses stream in (fetched_at order); a paging run's cart lines may only
 appear once the run is complete under the paging rules of
 :mod:`lakemark.sources.shop_api`.  Each micro-batch:
 
-1. appends its responses to the state table ``<state>/pages/epoch=<n>``
+1. appends its responses to the state table ``<state>/pages/run_id=<r>/epoch=<n>``
    (partial runs wait there between batches and across restarts) and their
-   small per-page facts (record count, total) to ``<state>/stats/epoch=<n>``,
-   parsing each body once;
-2. re-checks only the runs the batch touched, from those small facts (the
-   stored bodies are not read);
+   small per-page facts (record count, total) to ``<state>/stats``, laid out
+   alike, parsing each body once;
+2. re-checks only the runs the batch touched, from the small facts in those
+   runs' folders (neither the stored bodies nor other runs are read);
 3. parses the bodies again only for touched runs that are complete, and
    writes their cart lines and quarantined carts to ``<state>/lines/epoch=<n>``
    and ``<state>/quarantine/epoch=<n>``; every touched run's status goes to
@@ -35,6 +35,7 @@ from lakemark.sources import shop_api
 
 PAGE_SCHEMA = ("page_id bigint, run_id bigint, endpoint string, fetched_at timestamp_ntz, skip bigint, "
                "page_limit bigint, http_status int, body string")
+STATS_SCHEMA = PAGE_SCHEMA.replace("body string", "total bigint, n_records int")
 PAGE_COLUMNS = ["page_id", "run_id", "endpoint", "fetched_at", "skip", "page_limit", "http_status", "body"]
 
 
@@ -47,32 +48,33 @@ def read_responses(spark: SparkSession, landing: str, files_per_batch: int = 8)
 
 
 def _process(spark: SparkSession, state: str, batch: DataFrame, epoch_id: int) -> None:
-    pages_dir, stats_dir = f"{state}/pages", f"{state}/stats"
-    carts = batch.where(F.col("endpoint") == "/carts").select(*PAGE_COLUMNS)
-    carts.write.mode("overwrite").parquet(f"{pages_dir}/epoch={epoch_id}")
-    arrived = spark.read.schema(PAGE_SCHEMA).parquet(f"{pages_dir}/epoch={epoch_id}")
-    shop_api.page_stats(arrived).write.mode("overwrite").parquet(f"{stats_dir}/epoch={epoch_id}")
-    touched = [r.run_id for r in spark.read.parquet(f"{stats_dir}/epoch={epoch_id}")
-               .select("run_id").distinct().collect()]
+    def keep(rows: DataFrame, kind: str) -> None:
+        (rows.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id", "epoch").parquet(f"{state}/{kind}"))
+
+    def so_far(kind: str, schema: str) -> DataFrame:
+        return (spark.read.schema(schema + ", epoch bigint").option("basePath", f"{state}/{kind}")
+                .parquet(*[f"{state}/{kind}/run_id={run}" for run in touched])
+                .where(F.col("epoch") <= epoch_id).drop("epoch"))
+
+    carts = batch.where((F.col("endpoint") == "/carts") & F.col("run_id").isNotNull()).select(*PAGE_COLUMNS)
+    touched = [r.run_id for r in carts.select("run_id").distinct().collect()]
     if not touched:
         return
-
-    def so_far(folder: str, schema: str | None = None) -> DataFrame:
-        reader = spark.read.schema(schema) if schema else spark.read
-        return (reader.parquet(folder).where(F.col("epoch") <= epoch_id)
-                .where(F.col("run_id").isin(touched)).drop("epoch"))
-    pages = so_far(pages_dir, PAGE_SCHEMA + ", epoch bigint")
-    stats = so_far(stats_dir)
+    keep(carts, "pages")
+    pages = so_far("pages", PAGE_SCHEMA)
+    arrived = spark.read.schema(PAGE_SCHEMA).option("basePath", f"{state}/pages").parquet(
+        *[f"{state}/pages/run_id={run}/epoch={epoch_id}" for run in touched])
+    keep(shop_api.page_stats(arrived), "stats")
+    stats = so_far("stats", STATS_SCHEMA)
     # Completeness from the small per-page facts; the pages are read without bodies.
     audit = shop_api.page_audit(pages.drop("body"), stats=stats)
     audit.select("run_id", "complete").write.mode("overwrite").parquet(f"{state}/status/epoch={epoch_id}")
     done = [(r.run_id, r.snapshot_date) for r in audit.where("complete").select("run_id", "snapshot_date").collect()]
     if not done:
         return
-    done_ids = [r for r, _ in done]
-    complete = spark.createDataFrame(done, "run_id bigint, snapshot_date date")
     # Bodies are parsed again only for the runs complete at this batch.
-    records = shop_api.paged_records(pages.where(F.col("run_id").isin(done_ids)), complete=complete)
+    records = shop_api.paged_records(pages.where(F.col("run_id").isin([run for run, _ in done])), complete=done)
     classified = flatten.classify_records(records)
     (flatten.cart_lines_from_classified(classified, keep=("run_id",))
      .write.mode("overwrite").parquet(f"{state}/lines/epoch={epoch_id}"))
