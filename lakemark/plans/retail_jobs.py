@@ -80,7 +80,7 @@ class JobStatus:
         try:
             result = action()
         except Exception as err:
-            self.failed(step, repr(err))
+            self.failed(step, f"{type(err).__name__}: {err}")
             return None
         self.ok(step)
         return result

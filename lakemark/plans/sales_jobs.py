@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemark.operators.lake import Lake, NoSnapshotError
+from lakemark.operators.lake import Lake
 from lakemark.operators.warehouse import LoadResult, Warehouse
 from lakemark.plans import reports
 from lakemark.plans.retail_jobs import JobStatus
@@ -97,14 +97,17 @@ def sales_extract_job(source: SalesSource, lake: Lake, run_day: dt.date | None =
     for t in tables:
         source.check_table(t)
     status, rows = JobStatus(), []
+
+    def extract(table: str) -> tuple:
+        if table == "sales":
+            return table, extract_fact(source, lake, run_day, as_of).rows_landed, lake.mark(SALES, "sales")
+        [(_, _, landed)] = extract_dimensions(source, lake, run_day, (table,))
+        return table, landed, None
+
     for table in [t for t in tables if t in DIMENSIONS] + ["sales"] * ("sales" in tables):
-        try:
-            if table == "sales":
-                rows.append((table, extract_fact(source, lake, run_day, as_of).rows_landed, lake.mark(SALES, "sales")))
-            else:
-                rows += [(t, n, None) for t, _, n in extract_dimensions(source, lake, run_day, (table,))]
-        except Exception as err:  # one table's failure must not stop the others
-            status.failed(f"extract {table}", repr(err))
+        row = status.attempt(f"extract {table}", lambda: extract(table))
+        if row:
+            rows.append(row)
     status.raise_if_failed("sales_extract_job")
     return rows
 
@@ -122,15 +125,12 @@ class SalesLoader:
         return [(d, b) for d, b in self.lake.committed_batches(SALES, "sales") if b not in done]
 
     def stage_dimensions(self, status: JobStatus) -> dict[str, int]:
-        counts = {}
-        for table in DIMENSIONS:
-            try:
-                df = self.lake.scan_latest(SALES, table).drop("snapshot_date", "batch_id")
-                counts[table] = self.wh.replace_table("staging", table, df)
-                status.ok(f"stage {table}")
-            except Exception as err:  # one table's failure must not stop the others
-                status.failed(f"stage {table}", repr(err))
-        return counts
+        def stage(table: str) -> int:
+            df = self.lake.scan_latest(SALES, table).drop("snapshot_date", "batch_id")
+            return self.wh.replace_table("staging", table, df)
+
+        counts = {table: status.attempt(f"stage {table}", lambda: stage(table)) for table in DIMENSIONS}
+        return {table: rows for table, rows in counts.items() if rows is not None}
 
     def staged_fact(self) -> tuple[DataFrame, list[int]]:
         """Every committed, not yet loaded fact batch, read straight from the lake."""
@@ -153,27 +153,40 @@ class SalesLoader:
 
         With ``stage_as_table`` False the staged batches are read in place
         from the lake (a view over the lake) instead of being copied first.
+        Failures are recorded in ``status``; without one, they are raised
+        after the other tables are loaded.
         """
-        status = status or JobStatus()
+        steps = status or JobStatus()
         self.wh.create_schemas()
         load_no = self.wh.next_load_no()
         results: list[LoadResult] = []
         if dimensions:
-            staged = self.stage_dimensions(status)
+            staged_dimensions = self.stage_dimensions(steps)
             for table, core in CORE_DIMS.items():
-                if table not in staged:
-                    status.failed(f"load {core}", "staging failed")
+                if table not in staged_dimensions:
+                    steps.failed(f"load {core}", "staging failed")
                     continue
-                n = self.wh.replace_table("core", core, self.wh.table("staging", table))
-                results.append(LoadResult(core, "replace", n))
-        if stage_as_table:
-            _, batch_ids = self.stage_fact()
-            staged = self.wh.table("staging", "sales")
-        else:
-            staged, batch_ids = self.staged_fact()
-        result, mark = self.wh.load_fact("fct_sales", staged, "time_id")
-        results.append(result)
-        self.wh.record_loads(load_no, results, {"fct_sales": mark}, {"fct_sales": batch_ids})
+                n = steps.attempt(f"load {core}",
+                                  lambda: self.wh.replace_table("core", core, self.wh.table("staging", table)))
+                if n is not None:
+                    results.append(LoadResult(core, "replace", n))
+
+        def load_fact() -> tuple[LoadResult, object, list[int]]:
+            if stage_as_table:
+                _, batch_ids = self.stage_fact()
+                staged = self.wh.table("staging", "sales")
+            else:
+                staged, batch_ids = self.staged_fact()
+            return *self.wh.load_fact("fct_sales", staged, "time_id"), batch_ids
+
+        loaded = steps.attempt("load fct_sales", load_fact)
+        marks, batches = {}, {}
+        if loaded:
+            result, marks["fct_sales"], batches["fct_sales"] = loaded
+            results.append(result)
+        self.wh.record_loads(load_no, results, marks, batches)
+        if status is None:
+            steps.raise_if_failed("load")
         return results
 
 
@@ -203,16 +216,8 @@ def elt_sales(source: SalesSource, lake: Lake, wh: Warehouse, run_day: dt.date |
               as_of: dt.datetime | None = None) -> DataFrame:
     """Extract, load and report; a step failure fails the run after the rest finish."""
     status = JobStatus()
-    try:
-        sales_extract_job(source, lake, run_day, as_of)
-        status.ok("extract")
-    except Exception as err:  # recorded, then raised after the independent steps
-        status.failed("extract", repr(err))
-    try:
-        SalesLoader(lake, wh).load(status)
-        status.ok("load")
-    except NoSnapshotError as err:
-        status.failed("load", repr(err))
+    status.attempt("extract", lambda: sales_extract_job(source, lake, run_day, as_of))
+    SalesLoader(lake, wh).load(status)
     status.raise_if_failed("elt_sales")
     return sales_report_job(wh)
 

@@ -73,7 +73,9 @@ def parse_bodies(pages: DataFrame) -> DataFrame:
     body is parsed once.
     """
     keep = [c for c in pages.columns if c != "body"]
-    parsed = pages.select(*keep, F.from_json("body", _BODY_SCHEMA).alias("p"))
+    # As the only element of a list, since the parser stops at the end of a value whatever follows it.
+    parsed = pages.select(*keep, F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{_BODY_SCHEMA}>").alias("list")) \
+        .withColumn("p", F.when(F.size("list") == 1, F.get("list", F.lit(0))))
     keys = F.create_map(*[x for e, c in ENDPOINT_COLLECTIONS.items() for x in (F.lit(e), F.lit(c))])
     coll = keys[F.col("endpoint")]
     records = F.when(coll == "products", F.col("p.products")) \

@@ -1,5 +1,9 @@
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
+from lakemark.operators import flatten
 from lakemark.plans import retail_jobs, retail_queries
 from lakemark.plans.retail_queries import read_pages, workspace
 
@@ -34,6 +38,55 @@ def test_lake_profile_counts_match_extract(spark, data_dir):
     assert all(isinstance(d, dt.date) for _, d in profile)
 
 
+def test_rejected_records_land_with_their_reasons(spark, data_dir):
+    pages = read_pages(spark, f"{data_dir}/odd")
+    lake, _ = workspace(spark, "t_quarantine")
+    extract = retail_jobs.retail_extract_job(spark, pages, lake)
+    want = retail_queries.rest_record_quarantine(spark, f"{data_dir}/odd").collect()
+    got = [row for table in {t for t, _, _, rejected in extract.landed if rejected}
+           for row in lake.scan_all("retail_quarantine", table).select(*want[0].__fields__).collect()]
+    assert want and sorted(got) == sorted(want)
+
+
+def test_second_run_on_the_same_lake_changes_nothing(spark, data_dir):
+    pages = read_pages(spark, f"{data_dir}/sf0.001")
+    lake, wh = workspace(spark, "t_elt_retail")
+
+    def run():
+        checks = sorted(map(tuple, retail_jobs.elt_retail(spark, pages, lake, wh).collect()))
+        return checks, [sorted(map(repr, wh.table("core", t).collect()))
+                        for t in ("dim_products", "dim_users", "dim_dates", "fct_orders")]
+
+    first = run()
+    loads = [tuple(r) for r in wh.ledger().where("table_name = 'fct_orders'").select("action", "rows", "skipped").collect()]
+    assert [action for action, _, _ in loads] == ["initial", "append"] and loads[1][1] > 0 and loads[1][2] > 0
+    assert run() == first
+
+
+def test_one_failed_table_fails_the_job_after_the_others(spark, data_dir, monkeypatch):
+    pages = read_pages(spark, f"{data_dir}/sf0.001")
+    users = flatten.users_from_classified
+    monkeypatch.setattr(flatten, "users_from_classified",
+                        lambda rows: users(rows).withColumn("city", F.raise_error(F.lit("offline")).cast("string")))
+    lake, wh = workspace(spark, "t_failed_table")
+    with pytest.raises(retail_jobs.StepFailed, match="extract users.*offline"):
+        retail_jobs.retail_extract_job(spark, pages, lake)
+    assert [bool(lake.committed_batches("retail", t)) for t in ("products", "users", "dates", "orders")] == [
+        True, False, True, True]
+
+    scan = lake.scan_latest
+
+    def broken_scan(source, table):
+        if table == "products":
+            raise OSError("offline")
+        return scan(source, table)
+
+    monkeypatch.setattr(lake, "scan_latest", broken_scan)
+    with pytest.raises(retail_jobs.StepFailed, match="dim_products"):
+        retail_jobs.retail_load_job(lake, wh)
+    assert not wh.exists("core", "dim_products") and wh.table("core", "fct_orders").count() > 0
+
+
 def test_elt_retail_is_repeatable(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     first = sorted(tuple(r) for r in retail_queries.elt_retail(spark, tables).collect())

@@ -62,3 +62,23 @@ def test_other_tables_land_when_one_is_offline(spark, data_dir):
         sales_jobs.sales_extract_job(Offline(), lake, DAY)
     landed = {t for t in ("channels", "products", "customers", "times", "sales") if lake.committed_batches("sales", t)}
     assert landed == {"channels", "customers", "times", "sales"}
+
+    # Without products no load is whole, but every other core table is there and recorded.
+    wh = Warehouse(spark, new_workspace(spark, "t_offline_load"), "t_offline_load")
+    with pytest.raises(Exception, match="dim_products"):
+        sales_jobs.sales_load_job(lake, wh)
+    assert {r.table_name for r in wh.ledger().collect()} == {"dim_channels", "dim_customers", "dim_times", "fct_sales"}
+
+
+def test_failed_fact_leaves_loaded_dimensions_on_record(spark, data_dir, monkeypatch):
+    source = sales_jobs.SalesSource.from_parquet(spark, f"{data_dir}/sf0.001")
+    lake = Lake(spark, new_workspace(spark, "t_failed_fact"))
+    sales_jobs.sales_extract_job(source, lake, DAY)
+    wh = Warehouse(spark, new_workspace(spark, "t_failed_fact_load"), "t_failed_fact")
+    with monkeypatch.context() as patch:
+        patch.setattr(lake, "scan_batches", lambda source, table, batches, scan=lake.scan_batches:
+                      scan(source, table, batches if table != "sales" else [(DAY, 99)]))
+        with pytest.raises(Exception, match="load fct_sales"):
+            sales_jobs.sales_load_job(lake, wh)
+    assert wh.ledger().count() == 4
+    assert ("fct_sales", "initial") in [row[:2] for row in sales_jobs.sales_load_job(lake, wh)]

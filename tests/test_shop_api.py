@@ -4,8 +4,10 @@ Every page body below is made up for the test.
 """
 import datetime as dt
 import json
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakemark.operators import flatten
 from lakemark.sources import shop_api
@@ -56,6 +58,22 @@ def test_errors_retries_and_repeats_do_not_change_records(spark):
     assert (a.pages_received, a.error_pages, a.repeated_pages, a.complete) == (4, 1, 1, True)
 
 
+def test_text_after_the_json_makes_run_incomplete(spark):
+    df = _pages(spark, [(1, "/users", 2, [(0, 2, 200)])])
+    for ending in ("", " ", " }", ", {}", "{}", " gateway timeout"):
+        cut_off = df.withColumn("body", F.concat("body", F.lit(ending)))
+        assert shop_api.page_audit(cut_off).first().complete == (ending.strip() == "")
+
+
+def test_records_stay_where_they_are_read(spark, data_dir):
+    pages = spark.read.parquet(f"{data_dir}/sf0.001/api_pages.parquet").where("endpoint = '/users'")
+    plan = shop_api.paged_records(pages)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(endpoint,/users)" in plan
+    # The only shuffle is that of the repeated pages' check, which spreads a run over its pages.
+    assert re.findall(r"hashpartitioning\((.*?), \d+\)", plan) and plan.count("hashpartitioning") == 1
+    assert re.search(r"hashpartitioning\(run_id#\w+, skip#\w+", plan)
+
+
 def test_missing_skip_is_incomplete(spark):
     df = _pages(spark, [(1, "/products", 250, [(0, 100, 200), (200, 50, 200)])])
     assert shop_api.paged_records(df).count() == 0
