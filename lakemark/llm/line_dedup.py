@@ -111,7 +111,9 @@ def common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int = 1) -
     """
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
     seen = Observation()
+    # The row of zeros is no line; without any task, as for a table without rows, nothing would be observed.
     lines = texts.select("text").mapInPandas(_counted(min_chars), "h1 long, h2 long, documents long") \
+        .union(docs.sparkSession.range(1).select(*[F.lit(0).cast("long")] * 3)) \
         .observe(seen, F.sum("documents").alias("lines"))
     known = land(lines.groupBy("h1", "h2").agg(F.sum("documents").alias("documents"))
                  .where(F.col("documents") >= min_documents), "common-lines")
