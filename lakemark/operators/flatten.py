@@ -103,11 +103,11 @@ def _get(path: str, type_: str):
     return F.expr(f"variant_get(v, '{path}', '{type_}')")
 
 
-def products_from_classified(classified: DataFrame) -> DataFrame:
-    """Typed product rows of the valid /products records."""
+def products_from_classified(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed product rows of the valid /products records; columns named in ``keep`` come first."""
     brand_is_string = F.expr("schema_of_variant(variant_get(v, '$.brand', 'variant')) = 'STRING'")
     return (classified.where((F.col("endpoint") == "/products") & F.col("reason").isNull())
-            .select("snapshot_date",
+            .select(*keep, "snapshot_date",
                     _get("$.id", "bigint").alias("product_id"),
                     _get("$.title", "string").alias("product_name"),
                     _get("$.category", "string").alias("category"),
@@ -117,10 +117,10 @@ def products_from_classified(classified: DataFrame) -> DataFrame:
                     _get("$.stock", "bigint").alias("stock")))
 
 
-def users_from_classified(classified: DataFrame) -> DataFrame:
-    """Typed user rows of the valid /users records, address fields lifted."""
+def users_from_classified(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed user rows of the valid /users records, address fields lifted; columns named in ``keep`` come first."""
     return (classified.where((F.col("endpoint") == "/users") & F.col("reason").isNull())
-            .select("snapshot_date",
+            .select(*keep, "snapshot_date",
                     _get("$.id", "bigint").alias("user_id"),
                     _get("$.firstName", "string").alias("first_name"),
                     _get("$.lastName", "string").alias("last_name"),

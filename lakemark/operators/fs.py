@@ -26,6 +26,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself; a missing one is no error."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def append_record(spark: SparkSession, folder: str, record: dict | list[dict], order_key: str) -> None:
     """Publish JSON records as one file in ``folder`` (write, then rename).
 

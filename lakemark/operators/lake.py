@@ -10,7 +10,9 @@ succeeds is a commit row appended; it names the attempt and carries the row
 count and, for incremental facts, the high-water mark.  Readers look at the
 commit log first and read exactly the folders it names, so a half-written
 batch is never visible, a failed retry leaves the committed batch as it was,
-and a successful one replaces it whole.
+and a successful one replaces it whole.  A commit may also name batches that it
+replaces: merged batches leave and the one that holds their rows comes in
+together.
 
 The commit log holds one small row per batch; reading it on the driver is
 bounded by the number of batches, not by data volume.
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from lakemark.operators.fs import append_record, read_records
+from lakemark.operators.fs import append_record, read_records, remove_folder
 
 COMMIT_SCHEMA = StructType([
     StructField("source", StringType(), False),
@@ -52,7 +54,8 @@ def _commit_row(record: dict) -> tuple:
         return None if v is None else dt.date.fromisoformat(v)
     return (record["source"], record["table_name"], day(record["snapshot_date"]),
             int(record["batch_id"]), int(record["row_count"]), day(record["high_water_mark"]),
-            dt.datetime.fromisoformat(record["committed_at"]), record["attempt"])
+            dt.datetime.fromisoformat(record["committed_at"]), record["attempt"],
+            [(day(d), int(b)) for d, b in record.get("replaces", [])])
 
 
 class NoSnapshotError(RuntimeError):
@@ -83,6 +86,7 @@ class Lake:
         self.root = root.rstrip("/")
         self._log_cache: list[tuple] | None = None
         self._attempts: dict[tuple, str] = {}
+        self._own_folders: dict[str, str] = {}
 
     # paths
     def table_path(self, source: str, table: str) -> str:
@@ -105,6 +109,7 @@ class Lake:
         """A new attempt id; the next commit of each of these batches names it."""
         attempt = uuid.uuid4().hex
         self._attempts.update({(source, table, day, int(batch_id)): attempt for day, batch_id in batches})
+        self._own_folders[attempt] = self.attempt_path(source, table, attempt)
         return attempt
 
     def write_batch(self, df: DataFrame, source: str, table: str, snapshot_date: dt.date,
@@ -149,21 +154,22 @@ class Lake:
     def commit_many(self, commits: list[tuple]) -> None:
         """Commit several written batches at once, in the given order.
 
-        Each item is (source, table, snapshot_date, batch_id, row_count, mark);
-        all become visible together.
+        Each item is (source, table, snapshot_date, batch_id, row_count, mark),
+        and may end in a list of batches (day, id) of that table that it
+        replaces; all changes become visible together.
         """
         if not commits:
             return
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = []
-        for k, (source, table, day, batch_id, row_count, mark) in enumerate(commits):
+        for k, (source, table, day, batch_id, row_count, mark, *replaces) in enumerate(commits):
             check_table(source, table)
             rows.append((source, table, day, int(batch_id), int(row_count), mark,
                          now + dt.timedelta(microseconds=k),
-                         self._attempts[(source, table, day, int(batch_id))]))
+                         self._attempts[(source, table, day, int(batch_id))], *(replaces or [[]])))
         log = self._log()
         append_record(self.spark, self.commits_path,
-                      [dict(zip([*COMMIT_SCHEMA.fieldNames(), "attempt"], r)) for r in rows],
+                      [dict(zip([*COMMIT_SCHEMA.fieldNames(), "attempt", "replaces"], r)) for r in rows],
                       now.strftime("%Y%m%d%H%M%S%f"))
         log.extend(rows)
 
@@ -179,6 +185,56 @@ class Lake:
             self.commit(source, table, snapshot_date, batch_id, written.row_count, mark)
         return written
 
+    # upkeep
+    def merge_by_year(self, source: str, table: str, batches: list[tuple[dt.date, int]]) -> None:
+        """Merge the given committed batches into one for each calendar year of their days.
+
+        The merged batch takes the day, the id and the largest mark of the
+        year's newest batch, so ids and marks go on as before.  All years are
+        written in one pass and change together, with one record; readers that
+        started earlier still find the old files.  Years with one batch are
+        left alone.
+        """
+        commits = {(r[2], int(r[3])): r for r in self._latest_commits(source, table)}
+        years: dict[int, list[tuple[dt.date, int]]] = {}
+        for day, batch_id in sorted(batches):
+            years.setdefault(day.year, []).append((day, batch_id))
+        years = {year: own for year, own in years.items() if len(own) > 1}
+        if not years:
+            return
+        newest = [own[-1] for own in years.values()]
+        path = self.attempt_path(source, table, self.new_attempt(source, table, newest))
+        target = F.create_map(*[F.lit(x) for day, batch_id in newest for x in (day.year, batch_id)])
+        day_of = F.create_map(*[F.lit(x) for day, _ in newest for x in (day.year, day)])
+        year = F.year("snapshot_date")
+        merged = self.scan_batches(source, table, [b for own in years.values() for b in own]) \
+            .withColumns({"snapshot_date": day_of[year], "batch_id": target[year]})
+        # Large years are split over several tasks, small ones share one.
+        merged.hint("rebalance", "batch_id").write.partitionBy("snapshot_date", "batch_id").parquet(path)
+        written = self.spark.read.schema("batch_id bigint").parquet(path).groupBy("batch_id").count().collect()
+        counts = {int(r["batch_id"]): int(r["count"]) for r in written}
+        changes = []
+        for own in years.values():
+            rows = sum(commits[b][4] for b in own)
+            if counts.get(own[-1][1], 0) != rows:
+                raise RuntimeError(f"merged batch {own[-1]} has {counts.get(own[-1][1], 0)} rows instead of {rows}")
+            mark = max((commits[b][5] for b in own if commits[b][5] is not None), default=None)
+            changes.append((source, table, *own[-1], rows, mark, own[:-1]))
+        self.commit_many(changes)
+
+    def remove_leftovers(self) -> list[str]:
+        """Remove the files of attempts that this object made and never committed.
+
+        Call it when none of its writes is under way.  Attempts of other runs
+        are left alone: no reader sees them.
+        """
+        committed = {r[7] for r in self._log()}
+        gone = [path for attempt, path in self._own_folders.items() if attempt not in committed]
+        for path in gone:
+            remove_folder(self.spark, path)
+        self._own_folders = {a: path for a, path in self._own_folders.items() if a in committed}
+        return gone
+
     # reading the commit log
     def _log(self) -> list[tuple]:
         """Commit rows, read from storage once per Lake object and kept current.
@@ -192,11 +248,11 @@ class Lake:
 
     def _latest_commits(self, source: str | None = None, table: str | None = None) -> list[tuple]:
         latest: dict[tuple, tuple] = {}
-        for row in self._log():
+        for row in sorted(self._log(), key=lambda r: r[6]):
             if (source is None or row[0] == source) and (table is None or row[1] == table):
-                key = row[:4]
-                if key not in latest or row[6] >= latest[key][6]:
-                    latest[key] = row
+                for day, batch_id in row[8]:
+                    latest.pop((*row[:2], day, batch_id), None)
+                latest[row[:4]] = row
         return sorted(latest.values(), key=lambda r: (r[0], r[1], r[2], r[3]))
 
     def commits(self) -> DataFrame:

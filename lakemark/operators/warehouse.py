@@ -90,11 +90,14 @@ class Warehouse:
 
     def table(self, schema: str, table: str) -> DataFrame:
         """A table as loaded; of a core fact only the rows of loads that the ledger records."""
+        return self._recorded(schema, table).drop(LOAD_ID)
+
+    def _recorded(self, schema: str, table: str) -> DataFrame:
         df = self.spark.table(self.name(schema, table))
         if LOAD_ID not in df.columns:
             return df
         self._ledger()
-        return df.where(F.col(LOAD_ID).isin(*self._recorded_ids)).drop(LOAD_ID)
+        return df.where(F.col(LOAD_ID).isin(*self._recorded_ids))
 
     def replace_table(self, schema: str, table: str, df: DataFrame) -> int:
         """Replace a table whole with ``df``; returns the rows written."""
@@ -210,3 +213,21 @@ class Warehouse:
         new_mark = kept_obs.get.get("mark")
         after = max([m for m in (mark_value, new_mark) if m is not None], default=None)
         return LoadResult(table, "append", rows, staged_n - rows), after
+
+    def repair_fact(self, table: str, missing: DataFrame) -> tuple[LoadResult, DataFrame]:
+        """Add rows to a core fact whatever their mark, record it, and keep the fact's mark.
+
+        Returns the result and the fact's rows with ``added`` (true for the
+        new ones).  Without missing rows nothing is recorded.  A repair that
+        stops before its record leaves nothing that counts.
+        """
+        load_id, obs = uuid.uuid4().hex, Observation()
+        columns = self.table("core", table).columns
+        missing.observe(obs, F.count(F.lit(1)).alias("rows")) \
+            .select(*columns, F.lit(load_id).alias(LOAD_ID)).write.mode("append").insertInto(self.name("core", table))
+        result = LoadResult(table, "repair", int(obs.get.get("rows", 0) or 0))
+        if result.rows:
+            mark = self.fact_mark(table)
+            self._load_ids[table] = load_id
+            self.record_loads(self.next_load_no(), [result], {table: mark})
+        return result, self._recorded("core", table).withColumn("added", F.col(LOAD_ID) == load_id).drop(LOAD_ID)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from lakemark.functions.calendar import calendar_per_day
 from lakemark.operators import flatten, quality
+from lakemark.operators.history import extend_history
 from lakemark.operators.lake import Lake, NoSnapshotError
 from lakemark.operators.warehouse import LoadResult, Warehouse
 from lakemark.plans import retail_models as rm
@@ -95,13 +96,13 @@ class JobStatus:
                              self.steps)
 
 
-def flatten_for(endpoint: str, classified: DataFrame) -> DataFrame:
+def flatten_for(endpoint: str, classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     if endpoint == "/products":
-        return flatten.products_from_classified(classified)
+        return flatten.products_from_classified(classified, keep)
     if endpoint == "/users":
-        return flatten.users_from_classified(classified)
+        return flatten.users_from_classified(classified, keep)
     if endpoint == "/carts":
-        return flatten.cart_lines_from_classified(classified)
+        return flatten.cart_lines_from_classified(classified, keep=keep)
     raise ValueError(f"unknown shop endpoint {endpoint!r}")
 
 
@@ -262,6 +263,33 @@ def retail_extract_and_load(spark: SparkSession, pages: DataFrame, lake: Lake, w
     return extract, loads
 
 
+HISTORIES = {"products": ("/products", "product_id"), "users": ("/users", "user_id")}
+
+
+def dimension_history_job(pages: DataFrame, wh: Warehouse) -> None:
+    """Bring core.products_history and core.users_history up to the newest fetch day.
+
+    Days with a complete run count as snapshots.  Where an id repeats within a
+    day, the record of the latest run and, in it, the last one counts.  Days
+    before the last change in a history are in it already and not read again.
+    """
+    wh.create_schemas()
+    for table, (endpoint, key) in HISTORIES.items():
+        name = f"{table}_history"
+        history = wh.table("core", name) if wh.exists("core", name) else None
+        known = None if history is None else history.agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).first()[0]
+        own = pages.where(F.col("endpoint") == endpoint)
+        runs = [run for run in shop_api.complete_runs(own) if known is None or run[1] >= known]
+        classified = flatten.classify_records(shop_api.paged_records(own, runs))
+        rows = flatten_for(endpoint, classified, ("run_id", "record_pos"))
+        columns = [c for c in rows.columns if c not in ("run_id", "record_pos")]
+        last = rows.groupBy("snapshot_date", key).agg(
+            F.max_by(F.struct(*columns), F.struct("run_id", "record_pos")).alias("row")).select("row.*")
+        # Written to a new table first, as the old history is read meanwhile.
+        wh.replace_table("staging", name, extend_history(history, last, sorted({day for _, day in runs}), key))
+        wh.replace_table("core", name, wh.table("staging", name))
+
+
 MODEL_ORDER = ["stg_retail_products", "stg_retail_users", "stg_retail_dates", "stg_retail_orders",
                "dim_products", "dim_users", "dim_dates", "fct_orders", "mart_revenue_by_category",
                "starter_union", "starter_filter"]

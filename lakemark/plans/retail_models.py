@@ -89,6 +89,28 @@ def mart_revenue_by_category(fct: DataFrame, products: DataFrame) -> DataFrame:
                       .alias("avg_discount_pct"))
 
 
+def mart_product_pairs(baskets: DataFrame) -> DataFrame:
+    """Products bought together: carts with both, carts with each, and the lift over chance.
+
+    ``baskets`` holds the distinct (cart_id, product_id) of the order lines;
+    it is read three times, so it should be stored.  Carts meet only
+    themselves in the join, and every pair that some cart holds is returned.
+    """
+    held = baskets.where("cart_id is not null and product_id is not null")
+    all_carts = baskets.agg(F.count_distinct("cart_id")).first()[0]
+    one = held.select("cart_id", F.col("product_id").alias("product_a"))
+    other = held.select("cart_id", F.col("product_id").alias("product_b"))
+    together = one.join(other, "cart_id").where("product_a < product_b") \
+        .groupBy("product_a", "product_b").agg(F.count("*").alias("carts_together"))
+    single = held.groupBy("product_id").agg(F.count("*").alias("carts"))
+    return (together
+            .join(single.select(F.col("product_id").alias("product_a"), F.col("carts").alias("carts_a")), "product_a")
+            .join(single.select(F.col("product_id").alias("product_b"), F.col("carts").alias("carts_b")), "product_b")
+            .select("product_a", "product_b", "carts_together", "carts_a", "carts_b",
+                    (F.col("carts_together").cast("double") * all_carts
+                     / (F.col("carts_a").cast("double") * F.col("carts_b"))).alias("lift")))
+
+
 STARTER_SCHEMA = StructType([StructField("id", IntegerType(), True)])
 
 

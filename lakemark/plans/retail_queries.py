@@ -34,6 +34,14 @@ def workspace(spark: SparkSession, name: str) -> tuple[Lake, Warehouse]:
     return Lake(spark, f"{root}/lake"), Warehouse(spark, f"{root}/warehouse", prefix)
 
 
+def stored(spark: SparkSession, name: str, model: DataFrame) -> DataFrame:
+    """A model written as a table of a new warehouse, and read from there."""
+    _, wh = workspace(spark, name)
+    wh.create_schemas()
+    wh.replace_table("models", name, model)
+    return wh.table("models", name)
+
+
 # paging and flattening
 
 def rest_paginated_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,6 +128,19 @@ def mart_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.mart_revenue_by_category(fct_orders(spark, tables_dir), dim_products(spark, tables_dir))
 
 
+def mart_product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    baskets = fct_orders(spark, tables_dir).select("cart_id", "product_id").distinct().checkpoint()
+    return stored(spark, "mart_product_pairs", models.mart_product_pairs(baskets))
+
+
+def retail_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build both dimensions' histories over all fetch days; returns that of the products."""
+    _, wh = workspace(spark, "dimension_history")
+    jobs.dimension_history_job(read_pages(spark, tables_dir), wh)
+    return wh.table("core", "products_history")
+
+
 def _transformed(spark: SparkSession, tables_dir: str, name: str) -> Warehouse:
     """A warehouse after the whole retail transform of the newest snapshots."""
     lake, wh = workspace(spark, name)
@@ -271,12 +292,12 @@ complete AS (
      AND COUNT(*) = CASE WHEN MIN(total) = 0 THEN 1 ELSE (MIN(total) + MIN(page_limit) - 1) // MIN(page_limit) END),
 recs AS (
   SELECT p.run_id, p.endpoint, r.snapshot_date,
-         unnest(CAST(json_extract(p.body, p.coll) AS JSON[])) AS rec
+         unnest(CAST(json_extract(p.body, p.coll) AS JSON[])) AS rec, p.skip + unnest(range(CAST(p.n AS BIGINT))) AS record_pos
   FROM pages p JOIN complete USING (run_id) JOIN runs r USING (run_id))
 """
 
-FLATTEN_PRODUCTS_SQL = _COMPLETE_RECORDS_SQL + """
-SELECT snapshot_date,
+_PRODUCT_ROWS_SQL = """
+       snapshot_date,
        CAST(json_extract(rec, '$.id') AS BIGINT) AS product_id,
        json_extract_string(rec, '$.title') AS product_name,
        json_extract_string(rec, '$.category') AS category,
@@ -294,6 +315,29 @@ WHERE endpoint = '/products' AND json_type(rec) = 'OBJECT'
   AND json_type(rec, '$.stock') IN ('BIGINT', 'UBIGINT')
 """
 
+FLATTEN_PRODUCTS_SQL = _COMPLETE_RECORDS_SQL + "SELECT" + _PRODUCT_ROWS_SQL
+
+# Successive snapshots with equal attributes share the difference of the
+# snapshot's number and the number of such rows before.
+RETAIL_DIMENSION_HISTORY_SQL = _COMPLETE_RECORDS_SQL + f""",
+products AS (SELECT run_id, record_pos, {_PRODUCT_ROWS_SQL}),
+newest AS (
+  SELECT * FROM products
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY snapshot_date, product_id ORDER BY run_id DESC, record_pos DESC) = 1),
+days AS (
+  SELECT snapshot_date, ROW_NUMBER() OVER (ORDER BY snapshot_date) AS place,
+         LEAD(snapshot_date) OVER (ORDER BY snapshot_date) AS next_day
+  FROM (SELECT DISTINCT snapshot_date FROM complete JOIN runs USING (run_id)
+        WHERE run_id IN (SELECT run_id FROM pages WHERE endpoint = '/products'))),
+placed AS (
+  SELECT *, place - ROW_NUMBER() OVER (
+    PARTITION BY product_id, product_name, category, price, brand, rating, stock ORDER BY place) AS stretch
+  FROM newest JOIN days USING (snapshot_date))
+SELECT product_id, product_name, category, price, brand, rating, stock,
+       MIN(snapshot_date) AS valid_from, ARG_MAX_NULL(next_day, place) AS valid_to
+FROM placed GROUP BY product_id, product_name, category, price, brand, rating, stock, stretch
+"""
+
 MART_REVENUE_BY_CATEGORY_SQL = _COMPLETE_RECORDS_SQL + """
 ,
 products AS (
@@ -427,6 +471,17 @@ FCT_ORDERS_SQL = _TYPED_SQL + """
 SELECT o.cart_id, o.user_id, o.product_id, d.date_id, o.quantity, o.price, o.total, o.discounted_total
 FROM stg_orders o LEFT JOIN dates d ON o.order_date = d.date
 """
+MART_PRODUCT_PAIRS_SQL = f"""
+WITH baskets AS (SELECT DISTINCT cart_id, product_id FROM ({FCT_ORDERS_SQL})),
+single AS (SELECT product_id, COUNT(*) AS carts FROM baskets GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS carts_together,
+       ANY_VALUE(sa.carts) AS carts_a, ANY_VALUE(sb.carts) AS carts_b,
+       CAST(COUNT(*) AS DOUBLE) * (SELECT COUNT(DISTINCT cart_id) FROM baskets)
+         / (CAST(ANY_VALUE(sa.carts) AS DOUBLE) * ANY_VALUE(sb.carts)) AS lift
+FROM baskets a JOIN baskets b ON a.cart_id = b.cart_id AND a.product_id < b.product_id
+JOIN single sa ON sa.product_id = a.product_id JOIN single sb ON sb.product_id = b.product_id
+GROUP BY 1, 2
+"""
 STARTER_UNION_SQL = "SELECT CAST(1 AS INTEGER) AS id UNION ALL SELECT CAST(NULL AS INTEGER)"
 STARTER_FILTER_SQL = "SELECT CAST(1 AS INTEGER) AS id"
 

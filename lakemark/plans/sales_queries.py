@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemark.operators import quality
-from lakemark.plans import reports, retail_jobs, sales_jobs, sales_star
-from lakemark.plans.retail_queries import read_pages, workspace
+from lakemark.plans import reports, retail_jobs, sales_jobs, sales_marts, sales_star, sales_upkeep
+from lakemark.plans.retail_queries import read_pages, stored, workspace
 from lakemark.sources.sales_db import DIMENSIONS, FACT_COLUMNS, SalesSource
 
 # Default cut between the initial load and the later append.
@@ -50,6 +50,14 @@ def channel_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.channel_rank(star.fact, star.channels)
 
 
+def mart_sales_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored(spark, "mart_sales_monthly", sales_marts.mart_sales_monthly(_star(spark, tables_dir)))
+
+
+def mart_customer_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored(spark, "mart_customer_value", sales_marts.mart_customer_value(_star(spark, tables_dir)))
+
+
 def stg_sales_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_star.stg_sales_channels(SalesSource.from_parquet(spark, tables_dir).dimension("channels"))
 
@@ -161,6 +169,19 @@ def late_rows_skipped(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          wh.table("core", "fct_sales").select(*FACT_COLUMNS))
 
 
+def sales_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the core fact that the monthly schedule leaves."""
+    _, wh, _ = _replayed(spark, tables_dir, "sales_backfill")
+    return sales_upkeep.sales_backfill_job(_source(spark, tables_dir), wh, sales_jobs.monthly_instants()[-1])
+
+
+def lake_compaction_job(spark: SparkSession, tables_dir: str, stop_at_run: int = 25) -> DataFrame:
+    """Merge the batches that the monthly schedule leaves, one of its runs stopped and repeated."""
+    lake, wh, _ = _replayed(spark, tables_dir, "lake_compaction", stop_at_run=stop_at_run)
+    return spark.createDataFrame(sales_upkeep.lake_compaction_job(lake, wh),
+                                 "landed_year bigint, batches_before bigint, batches_after bigint, row_count bigint")
+
+
 def _initial_load(spark: SparkSession, tables_dir: str, name: str, cut: dt.datetime):
     source = _source(spark, tables_dir)
     lake, wh = workspace(spark, name)
@@ -227,6 +248,11 @@ def sales_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_jobs.sales_report_job(wh)
 
 
+def sales_transform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, wh, _ = _extracted_and_loaded(spark, tables_dir, "sales_transform")
+    return spark.createDataFrame(sales_marts.sales_transform_job(wh), "model string, rows bigint")
+
+
 def elt_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake, wh = workspace(spark, "elt_sales")
     return sales_jobs.elt_sales(_source(spark, tables_dir), lake, wh, DEFAULT_RUN_DAY)
