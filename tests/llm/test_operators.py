@@ -136,6 +136,24 @@ def test_secrets(spark):
     assert found[5:] == [[], [("hex", 0, 60)], [], []]
 
 
+@pytest.mark.parametrize("characters", ["abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"])
+@pytest.mark.parametrize("length", [24, 32])
+def test_random_keys_in_one_letter_case(characters, length):
+    # The keys are made up for this test.
+    keys = ["".join(row) for row in np.random.default_rng(7).choice(list(characters), (1000, length))]
+    found = [[span for span in secret_scan.find_secrets(f"see {key}, yes") if span[1] == 3] for key in keys]
+    assert sum(len(spans) == 1 for spans in found) >= 970
+    assert all(4 <= start < end <= 4 + length for spans in found for start, _, end in spans)
+
+
+@pytest.mark.parametrize("text", [
+    BASE, "Donaudampfschifffahrtsgesellschaftskapitän", "https://example.org/2024/ten-ways-to-cook-rice",
+    "INTERNATIONALIZATION_AND_LOCALIZATION_2", "20240517123000123456789012", "a1" * 40, "x" * 200_000 + "_Y",
+    "550e8400-e29b-41d4-a716-446655440000", "antidisestablishmentarianism/floccinaucinihilipilification"])
+def test_clean_texts_have_no_random_spans(text):
+    assert [span for span in secret_scan.find_secrets(text) if span[1] == 3] == []
+
+
 def test_spot_signatures(spark, docs):
     rows = docs.select("doc_id", "text", spot_signatures.signatures("text").alias("own")).collect()
     assert len({(r.text or "", tuple(r.own)) for r in rows}) == len({r.text or "" for r in rows})
