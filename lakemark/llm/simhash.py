@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemark.llm.components import connected
-from lakemark.llm.storage import land, text_or_empty
+from lakemark.llm.storage import land, row_key, text_or_empty
 
 LOW_BITS = 0x5555555555555555
 
@@ -93,6 +93,13 @@ def close_pairs(prints: DataFrame, max_distance: int = 4) -> DataFrame:
         .select(F.col("l.print").alias("a"), F.col("r.print").alias("b")).distinct()
 
 
+def _components(nodes: DataFrame, max_distance: int) -> DataFrame:
+    """``nodes`` (distinct fingerprints, column ``print``) with the ``component`` each belongs to."""
+    members = connected(close_pairs(nodes, max_distance))
+    return nodes.join(members, nodes["print"] == members["node"], "left") \
+        .select(*[nodes[c] for c in nodes.columns], F.coalesce("component", "print").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Per row of ``docs``: doc_id, fingerprint (long) and component_id.
 
@@ -103,9 +110,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     """
     prints = land(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")), "simhash")
     nodes = prints.groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("first_id"))
-    members = connected(close_pairs(nodes, max_distance))
-    placed = nodes.join(members, nodes["print"] == members["node"], "left") \
-        .select("print", "first_id", F.coalesce("component", "print").alias("component"))
+    placed = _components(nodes, max_distance)
     lowest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     labels = land(placed.join(lowest, "component").select("print", "component_id"), "simhash-components")
     return prints.join(labels, prints["fingerprint"] == labels["print"]) \
@@ -115,14 +120,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 def keep_one_each(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One document of each near-duplicate component: the row with its smallest doc_id.
 
-    Of several rows with that id one stays.  Rows without an id stay only if
-    their whole component has none, one for each component.
+    Of several texts with that id the one with the smallest row key stays, so
+    unrelated texts that share an id each stand for their own component.  A
+    row without an id stays only if its whole component has none.
     """
-    found = near_duplicates(docs, shingle_words, max_distance)
-    kept = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    named = rows.join(kept, rows["id"] == kept["doc_id"], "left_semi").dropDuplicates(["id"])
-    nameless = rows.where("id is null").withColumn("print", fingerprint("row.text", shingle_words))
-    alone = found.where("component_id is null").select("fingerprint").distinct()
-    spare = nameless.join(alone, nameless["print"] == alone["fingerprint"], "left_semi").dropDuplicates(["print"])
-    return named.select("row.*").unionByName(spare.select("row.*"))
+    # Rows with an id come before those without.
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", row_key("doc_id", "text").alias("key"))
+    prints = land(docs.select(place.alias("place"), fingerprint("text", shingle_words).alias("print")), "simhash")
+    nodes = land(prints.groupBy("print").agg(F.min("place").alias("first")), "simhash-nodes")
+    kept = _components(nodes, max_distance).groupBy("component").agg(F.min("first").alias("first")).select("first.key")
+    rows = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("id"))
+    return rows.join(kept, rows["id"] == kept["key"], "left_semi").dropDuplicates(["id"]).select("row.*")

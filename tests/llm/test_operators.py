@@ -56,6 +56,13 @@ def test_near_duplicates(docs):
     assert sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect()) == sorted({-1 if i is None else i for i in ids})
 
 
+def test_unrelated_texts_with_one_id_all_stay(spark):
+    other = "a ship left the harbour at dawn with salt and letters for the islands in the north " * 8
+    rows = [(1, BASE), (1, other), (2, BASE), (3, other), (None, "no id here"), (None, BASE)]
+    kept = simhash.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, [rows[0], rows[1], rows[4]]))
+
+
 def test_close_fingerprints_are_all_found(spark):
     rng = np.random.default_rng(5)
     prints = {int(p) for p in rng.integers(0, 2 ** 63, 40)}
