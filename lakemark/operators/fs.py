@@ -1,9 +1,9 @@
 """File system access through Spark's Hadoop configuration (local, HDFS, object stores).
 
-Control logs (lake commits, warehouse load ledger) are folders of small JSON
-files, one file per record.  A record is written to a hidden temporary name
-and then renamed into place, so readers see either the whole record or
-nothing.  Data never goes through these helpers; only control rows do.
+Control logs (lake commits, warehouse loads, job steps) hold small JSON records.
+A file is written to a hidden temporary name and then renamed into place, so
+readers see either the whole file or nothing.  Data never goes through these
+helpers; only control rows do.
 """
 
 from __future__ import annotations
@@ -32,20 +32,21 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def append_record(spark: SparkSession, folder: str, record: dict | list[dict], order_key: str) -> None:
-    """Publish JSON records as one file in ``folder`` (write, then rename).
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
-    A list of records is published together, one JSON line each: readers
-    see all of them or none.
-    """
-    records = record if isinstance(record, list) else [record]
-    jvm = spark.sparkContext._jvm
-    name = f"{order_key}-{uuid.uuid4().hex}.json"
-    fs, final = _fs(spark, f"{folder}/{name}")
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}.tmp")
+
+def _publish_text(spark: SparkSession, path: str, text: str) -> None:
+    folder, name = path.rsplit("/", 1)
+    fs, final = _fs(spark, path)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     try:
-        text = "\n".join(json.dumps(r, default=str) for r in records)
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
@@ -53,23 +54,60 @@ def append_record(spark: SparkSession, folder: str, record: dict | list[dict], o
         raise OSError(f"could not publish control record {final}")
 
 
-def read_records(spark: SparkSession, folder: str) -> list[dict]:
-    """All published JSON records of ``folder``, ordered by file name."""
+def _published(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the published files in ``folder``, in order."""
     fs, hpath = _fs(spark, folder)
     if not fs.exists(hpath):
         return []
-    statuses = sorted((s for s in fs.listStatus(hpath)
-                       if s.getPath().getName().endswith(".json")
-                       and not s.getPath().getName().startswith(".")),
-                      key=lambda s: s.getPath().getName())
-    jvm = spark.sparkContext._jvm
-    records = []
-    for status in statuses:
-        stream = fs.open(status.getPath())
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            text = "\n".join(iter(reader.readLine, None))
-        finally:
-            stream.close()
-        records.extend(json.loads(line) for line in text.splitlines() if line.strip())
-    return records
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(name for name in names if name.endswith(".json") and not name.startswith("."))
+
+
+class ControlLog:
+    """Published JSON records with a snapshot after every ``snapshot_every`` files.
+
+    Layout::
+
+        <folder>/snapshot-<k>.json            all records before part k
+        <folder>/part-<k>/<order key>-*.json  the records since then
+
+    A reader opens the newest snapshot and the few files after it, however
+    long the log is.  One writer at a time is assumed; several objects may
+    write in turn.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, snapshot_every: int = 50):
+        self.spark, self.folder, self.snapshot_every = spark, folder, snapshot_every
+        self._part: int | None = None
+
+    def _snapshot(self, part: int) -> str:
+        return f"{self.folder}/snapshot-{part:08d}.json"
+
+    def _current_part(self) -> int:
+        """The part that takes new records: that of the newest snapshot."""
+        if self._part is None:
+            snapshots = _published(self.spark, self.folder)
+            self._part = int(snapshots[-1][len("snapshot-"):-len(".json")]) if snapshots else 0
+        while path_exists(self.spark, self._snapshot(self._part + 1)):
+            self._part += 1
+        return self._part
+
+    def read(self) -> list[dict]:
+        """All published records in the order of their parts and names."""
+        part = self._current_part()
+        own = f"{self.folder}/part-{part:08d}"
+        texts = [_read_text(self.spark, self._snapshot(part))] if part else []
+        texts += [_read_text(self.spark, f"{own}/{name}") for name in _published(self.spark, own)]
+        return [json.loads(line) for text in texts for line in text.split("\n") if line]
+
+    def append(self, records: list[dict], order_key: str) -> None:
+        """Publish records together: readers see all of them or none."""
+        part = self._current_part()
+        own = f"{self.folder}/part-{part:08d}"
+        _publish_text(self.spark, f"{own}/{order_key}-{uuid.uuid4().hex}.json", _lines(records))
+        if len(_published(self.spark, own)) >= self.snapshot_every:
+            _publish_text(self.spark, self._snapshot(part + 1), _lines(self.read()))
+
+
+def _lines(records: list[dict]) -> str:
+    return "\n".join(json.dumps(record, default=str) for record in records)

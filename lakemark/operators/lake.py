@@ -3,7 +3,7 @@
 Layout under the lake root::
 
     <family>/<table>/attempt=<id>/snapshot_date=YYYY-MM-DD/batch_id=N/part-*.parquet
-    _commits/<time>-<id>.json      one record per committed batch
+    _commits/                      control log, one record per committed batch
 
 Every attempt to write a batch gets a folder of its own.  Only after the write
 succeeds is a commit row appended; it names the attempt and carries the row
@@ -14,6 +14,10 @@ and a successful one replaces it whole.  A commit may also name batches that it
 replaces: merged batches leave and the one that holds their rows comes in
 together.
 
+A commit also records its batch's own columns and types.  Batches with
+different columns are read together by column name, NULL where a batch lacks
+one; a batch in which a known column has another type is refused.
+
 The commit log holds one small row per batch; reading it on the driver is
 bounded by the number of batches, not by data volume.
 """
@@ -23,13 +27,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from lakemark.operators.fs import append_record, read_records, remove_folder
+from lakemark.operators.fs import ControlLog, remove_folder
 
 COMMIT_SCHEMA = StructType([
     StructField("source", StringType(), False),
@@ -49,13 +54,47 @@ LAKE_TABLES = {
 }
 
 
-def _commit_row(record: dict) -> tuple:
-    def day(v):
-        return None if v is None else dt.date.fromisoformat(v)
-    return (record["source"], record["table_name"], day(record["snapshot_date"]),
-            int(record["batch_id"]), int(record["row_count"]), day(record["high_water_mark"]),
-            dt.datetime.fromisoformat(record["committed_at"]), record["attempt"],
-            [(day(d), int(b)) for d, b in record.get("replaces", [])])
+PARTITION_COLUMNS = ("snapshot_date", "batch_id")
+
+
+class Commit(NamedTuple):
+    """One committed batch; ``columns`` is the schema of its data columns."""
+
+    source: str
+    table_name: str
+    snapshot_date: dt.date
+    batch_id: int
+    row_count: int
+    high_water_mark: dt.date | None
+    committed_at: dt.datetime
+    attempt: str
+    replaces: list[tuple[dt.date, int]]
+    columns: StructType
+
+    @classmethod
+    def from_record(cls, record: dict) -> Commit:
+        day = dt.date.fromisoformat
+        mark = record["high_water_mark"]
+        return cls(record["source"], record["table_name"], day(record["snapshot_date"]), int(record["batch_id"]),
+                   int(record["row_count"]), None if mark is None else day(mark),
+                   dt.datetime.fromisoformat(record["committed_at"]), record["attempt"],
+                   [(day(d), int(b)) for d, b in record["replaces"]], StructType.fromJson(record["columns"]))
+
+    def to_record(self) -> dict:
+        return self._asdict() | {"columns": self.columns.jsonValue()}
+
+
+def merged_columns(schemas: list[StructType]) -> StructType:
+    """All columns of some batches, each once, in the order they first appear."""
+    found: dict[str, StructField] = {}
+    for schema in schemas:
+        for field in schema.fields:
+            found.setdefault(field.name.lower(), field)
+    return StructType(list(found.values()))
+
+
+class ColumnTypeError(ValueError):
+    """Raised when a batch holds a known column with another type."""
 
 
 class NoSnapshotError(RuntimeError):
@@ -84,8 +123,9 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log_cache: list[tuple] | None = None
-        self._attempts: dict[tuple, str] = {}
+        self._control = ControlLog(spark, f"{self.root}/_commits")
+        self._log_cache: list[Commit] | None = None
+        self._attempts: dict[tuple, tuple[str, StructType]] = {}
         self._own_folders: dict[str, str] = {}
 
     # paths
@@ -100,15 +140,18 @@ class Lake:
         return (f"{self.attempt_path(source, table, attempt)}/snapshot_date={snapshot_date.isoformat()}"
                 f"/batch_id={int(batch_id)}")
 
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/_commits"
-
     # writing
-    def new_attempt(self, source: str, table: str, batches: list[tuple[dt.date, int]]) -> str:
-        """A new attempt id; the next commit of each of these batches names it."""
+    def new_attempt(self, source: str, table: str, batches: list[tuple[dt.date, int]], schema: StructType) -> str:
+        """A new attempt id for rows of ``schema``; the next commit of each of these batches names it."""
+        columns = StructType([f for f in schema.fields if f.name not in PARTITION_COLUMNS])
+        known = {f.name.lower(): f.dataType.simpleString() for f in self.columns(source, table).fields}
+        for field in columns.fields:
+            is_type = field.dataType.simpleString()
+            if known.get(field.name.lower(), is_type) != is_type:
+                raise ColumnTypeError(f"{source}/{table}: column {field.name} is {is_type} in this batch, "
+                                      f"{known[field.name.lower()]} so far")
         attempt = uuid.uuid4().hex
-        self._attempts.update({(source, table, day, int(batch_id)): attempt for day, batch_id in batches})
+        self._attempts.update({(source, table, day, int(batch_id)): (attempt, columns) for day, batch_id in batches})
         self._own_folders[attempt] = self.attempt_path(source, table, attempt)
         return attempt
 
@@ -123,7 +166,7 @@ class Lake:
         if mark_column:
             metrics.append(F.max(mark_column).alias("mark"))
         obs = Observation()
-        attempt = self.new_attempt(source, table, [(snapshot_date, batch_id)])
+        attempt = self.new_attempt(source, table, [(snapshot_date, batch_id)], df.schema)
         df.observe(obs, *metrics).write.parquet(
             self.batch_path(source, table, snapshot_date, batch_id, attempt))
         got = obs.get
@@ -135,7 +178,7 @@ class Lake:
         ``df`` holds the rows of all days with their ``snapshot_date``.
         Nothing is committed: each day becomes visible with its own commit.
         """
-        path = self.attempt_path(source, table, self.new_attempt(source, table, [(day, 1) for day in days]))
+        path = self.attempt_path(source, table, self.new_attempt(source, table, [(day, 1) for day in days], df.schema))
         # Large days are split over several tasks, small ones share one.
         (df.withColumn("batch_id", F.lit(1)).hint("rebalance", "snapshot_date")
          .write.partitionBy("snapshot_date", "batch_id").parquet(path))
@@ -164,13 +207,11 @@ class Lake:
         rows = []
         for k, (source, table, day, batch_id, row_count, mark, *replaces) in enumerate(commits):
             check_table(source, table)
-            rows.append((source, table, day, int(batch_id), int(row_count), mark,
-                         now + dt.timedelta(microseconds=k),
-                         self._attempts[(source, table, day, int(batch_id))], *(replaces or [[]])))
+            attempt, columns = self._attempts[(source, table, day, int(batch_id))]
+            rows.append(Commit(source, table, day, int(batch_id), int(row_count), mark,
+                               now + dt.timedelta(microseconds=k), attempt, *(replaces or [[]]), columns))
         log = self._log()
-        append_record(self.spark, self.commits_path,
-                      [dict(zip([*COMMIT_SCHEMA.fieldNames(), "attempt", "replaces"], r)) for r in rows],
-                      now.strftime("%Y%m%d%H%M%S%f"))
+        self._control.append([row.to_record() for row in rows], now.strftime("%Y%m%d%H%M%S%f"))
         log.extend(rows)
 
     def land(self, df: DataFrame, source: str, table: str, snapshot_date: dt.date,
@@ -203,12 +244,12 @@ class Lake:
         if not years:
             return
         newest = [own[-1] for own in years.values()]
-        path = self.attempt_path(source, table, self.new_attempt(source, table, newest))
         target = F.create_map(*[F.lit(x) for day, batch_id in newest for x in (day.year, batch_id)])
         day_of = F.create_map(*[F.lit(x) for day, _ in newest for x in (day.year, day)])
         year = F.year("snapshot_date")
         merged = self.scan_batches(source, table, [b for own in years.values() for b in own]) \
             .withColumns({"snapshot_date": day_of[year], "batch_id": target[year]})
+        path = self.attempt_path(source, table, self.new_attempt(source, table, newest, merged.schema))
         # Large years are split over several tasks, small ones share one.
         merged.hint("rebalance", "batch_id").write.partitionBy("snapshot_date", "batch_id").parquet(path)
         written = self.spark.read.schema("batch_id bigint").parquet(path).groupBy("batch_id").count().collect()
@@ -236,18 +277,18 @@ class Lake:
         return gone
 
     # reading the commit log
-    def _log(self) -> list[tuple]:
+    def _log(self) -> list[Commit]:
         """Commit rows, read from storage once per Lake object and kept current.
 
         One writer per lake is assumed; a new Lake object (for example after
         a restart) reads the log again.
         """
         if self._log_cache is None:
-            self._log_cache = [_commit_row(r) for r in read_records(self.spark, self.commits_path)]
+            self._log_cache = [Commit.from_record(r) for r in self._control.read()]
         return self._log_cache
 
-    def _latest_commits(self, source: str | None = None, table: str | None = None) -> list[tuple]:
-        latest: dict[tuple, tuple] = {}
+    def _latest_commits(self, source: str | None = None, table: str | None = None) -> list[Commit]:
+        latest: dict[tuple, Commit] = {}
         for row in sorted(self._log(), key=lambda r: r[6]):
             if (source is None or row[0] == source) and (table is None or row[1] == table):
                 for day, batch_id in row[8]:
@@ -276,18 +317,27 @@ class Lake:
         batches = self.committed_batches(source, table)
         return max((b for _, b in batches), default=0) + 1
 
+    def columns(self, source: str, table: str) -> StructType:
+        """Every data column that some committed batch of a table holds."""
+        return merged_columns([c.columns for c in self._latest_commits(source, table)])
+
     # reading data
     def scan_batches(self, source: str, table: str,
                      batches: list[tuple[dt.date, int]]) -> DataFrame | None:
-        """Read the given committed batches, with snapshot_date and batch_id columns."""
+        """Read the given committed batches, with snapshot_date and batch_id columns.
+
+        One scan with the columns of all these batches, taken from the commit
+        log: no file is opened to learn them, and a column that a batch lacks
+        is NULL in its rows.
+        """
         if not batches:
             return None
-        base = self.table_path(source, table)
-        attempts = {(r[2], int(r[3])): r[7] for r in self._latest_commits(source, table)}
-        paths = [self.batch_path(source, table, d, b, attempts[d, int(b)]) for d, b in batches]
-        df = self.spark.read.option("basePath", base).parquet(*paths).drop("attempt")
-        return (df.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
-                .withColumn("batch_id", F.col("batch_id").cast("bigint")))
+        commits = {(c.snapshot_date, c.batch_id): c for c in self._latest_commits(source, table)}
+        chosen = [commits[day, int(batch_id)] for day, batch_id in batches]
+        schema = merged_columns([c.columns for c in chosen]).add("snapshot_date", "date").add("batch_id", "long")
+        paths = [self.batch_path(source, table, c.snapshot_date, c.batch_id, c.attempt) for c in chosen]
+        return (self.spark.read.schema(schema).option("basePath", self.table_path(source, table))
+                .parquet(*paths).select(*schema.names))
 
     def scan_all(self, source: str, table: str) -> DataFrame:
         """Every committed batch of a table as one bag, repeats kept."""
@@ -309,28 +359,16 @@ class Lake:
         return self.scan_batches(source, table, batches)
 
     def profile(self) -> DataFrame:
-        """Row count and column types of every committed snapshot of every table.
+        """Row count, columns and types of every committed snapshot of every table.
 
-        Counts come from the commit log; column types from each table's
-        schema, data columns in order, partition columns left out.
+        All of it comes from the commit log; each snapshot shows the columns
+        it landed with, partition columns left out.
         """
-        rows = []
-        for source, tables in LAKE_TABLES.items():
-            for table in tables:
-                batches = self.committed_batches(source, table)
-                if not batches:
-                    continue
-                df = self.scan_batches(source, table, batches[-1:])
-                types = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in df.schema.fields
-                                 if f.name not in ("snapshot_date", "batch_id"))
-                rows.append((source, table, types))
-        if not rows:
-            return self.spark.createDataFrame(
-                [], "source string, table_name string, snapshot_date date, row_count bigint, "
-                    "column_types string")
-        types_df = self.spark.createDataFrame(rows, "source string, table_name string, column_types string")
-        counts = (self.commits().groupBy("source", "table_name", "snapshot_date")
-                  .agg(F.sum("row_count").cast("bigint").alias("row_count")))
-        return (counts.join(types_df, ["source", "table_name"])
-                .select("source", "table_name", "snapshot_date", "row_count", "column_types")
-                .orderBy("source", "table_name", "snapshot_date"))
+        snapshots: dict[tuple, list[Commit]] = {}
+        for commit in self._latest_commits():
+            snapshots.setdefault(commit[:3], []).append(commit)
+        rows = [(*key, sum(c.row_count for c in own),
+                 ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in merged_columns([c.columns for c in own])))
+                for key, own in snapshots.items()]
+        return self.spark.createDataFrame(
+            rows, "source string, table_name string, snapshot_date date, row_count bigint, column_types string")

@@ -6,7 +6,9 @@ marked as views are catalog views over other tables.
 
 Loads:
 
-* ``replace_table`` - full refresh: rows gone from the source disappear;
+* ``replace_table`` - full refresh: rows gone from the source disappear.  Every
+  refresh writes a table of its own, and the name, a view, then moves on to
+  it in one step; a refresh that fails leaves the old rows readable;
 * ``load_fact`` - create the fact from every staged row when it is missing
   or empty, otherwise append staged rows whose mark column is strictly
   after the fact's current maximum.  The maximum is kept in a load ledger
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from lakemark.operators.fs import append_record, read_records
+from lakemark.operators.fs import ControlLog
 
 # Partition column of core facts: the load that wrote a row.
 LOAD_ID = "load_id"
@@ -63,6 +65,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._control = ControlLog(spark, f"{self.root}/_loads")
         self._ledger_cache: list[tuple] | None = None
         self._schemas_created = False
         self._load_ids: dict[str, str] = {}
@@ -100,24 +103,25 @@ class Warehouse:
         return df.where(F.col(LOAD_ID).isin(*self._recorded_ids))
 
     def replace_table(self, schema: str, table: str, df: DataFrame) -> int:
-        """Replace a table whole with ``df``; returns the rows written."""
+        """Replace a table whole with ``df``; returns the rows written.
+
+        ``df`` may read the table that it replaces.  Readers that started
+        earlier still find the old rows.
+        """
         obs = Observation()
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
-            .format("parquet").saveAsTable(self.name(schema, table))
+        version = f"{table}__{uuid.uuid4().hex}"
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format("parquet").saveAsTable(self.name(schema, version))
+        self.create_view(schema, table, f"SELECT * FROM {self.name(schema, version)}")
         return int(obs.get.get("rows", 0) or 0)
 
     def create_view(self, schema: str, view: str, select_sql: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(schema, view)} AS {select_sql}")
 
     # load ledger
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.root}/_loads"
-
     def _ledger(self) -> list[tuple]:
         """Ledger rows, read once per Warehouse object and kept current (one loader)."""
         if self._ledger_cache is None:
-            records = read_records(self.spark, self.ledger_path)
+            records = self._control.read()
             self._ledger_cache = [tuple(r[f] for f in LEDGER_SCHEMA.fieldNames()) for r in records]
             self._recorded_ids = {r[LOAD_ID] for r in records if r[LOAD_ID]}
         return self._ledger_cache
@@ -147,9 +151,8 @@ class Warehouse:
         if not rows:
             return
         ledger = self._ledger()
-        append_record(self.spark, self.ledger_path,
-                      [dict(zip(LEDGER_SCHEMA.fieldNames(), r)) | {LOAD_ID: self._load_ids.get(r[0])} for r in rows],
-                      f"{int(rows[0][1]):012d}")
+        self._control.append([dict(zip(LEDGER_SCHEMA.fieldNames(), r)) | {LOAD_ID: self._load_ids.get(r[0])} for r in rows],
+                             f"{int(rows[0][1]):012d}")
         ledger.extend(rows)
         self._recorded_ids |= {self._load_ids[r[0]] for r in rows if r[0] in self._load_ids}
 
@@ -214,6 +217,15 @@ class Warehouse:
         after = max([m for m in (mark_value, new_mark) if m is not None], default=None)
         return LoadResult(table, "append", rows, staged_n - rows), after
 
+    def add_columns(self, table: str, columns: StructType) -> list[str]:
+        """Add the columns that a core fact lacks, NULL in the rows it holds; returns their names."""
+        known = {c.lower() for c in self.table("core", table).columns}
+        new = [field for field in columns.fields if field.name.lower() not in known]
+        if new:
+            listed = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in new)
+            self.spark.sql(f"ALTER TABLE {self.name('core', table)} ADD COLUMNS ({listed})")
+        return [field.name for field in new]
+
     def repair_fact(self, table: str, missing: DataFrame) -> tuple[LoadResult, DataFrame]:
         """Add rows to a core fact whatever their mark, record it, and keep the fact's mark.
 

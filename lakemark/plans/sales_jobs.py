@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemark.operators.lake import Lake
+from lakemark.operators.run_log import RunLog, Step
 from lakemark.operators.warehouse import LoadResult, Warehouse
 from lakemark.plans import reports
 from lakemark.plans.retail_jobs import JobStatus
@@ -124,22 +125,30 @@ class SalesLoader:
         done = self.wh.loaded_batches("fct_sales")
         return [(d, b) for d, b in self.lake.committed_batches(SALES, "sales") if b not in done]
 
-    def stage_dimensions(self, status: JobStatus) -> dict[str, int]:
-        def stage(table: str) -> int:
-            df = self.lake.scan_latest(SALES, table).drop("snapshot_date", "batch_id")
-            return self.wh.replace_table("staging", table, df)
+    def stage_dimension(self, table: str) -> int:
+        """Replace one staging table with the newest snapshot; returns its rows."""
+        df = self.lake.scan_latest(SALES, table).drop("snapshot_date", "batch_id")
+        return self.wh.replace_table("staging", table, df)
 
-        counts = {table: status.attempt(f"stage {table}", lambda: stage(table)) for table in DIMENSIONS}
+    def stage_dimensions(self, status: JobStatus) -> dict[str, int]:
+        counts = {table: status.attempt(f"stage {table}", lambda: self.stage_dimension(table)) for table in DIMENSIONS}
         return {table: rows for table, rows in counts.items() if rows is not None}
 
+    def refresh_dimension(self, table: str) -> LoadResult:
+        """Replace a core dimension with its staged rows."""
+        core = CORE_DIMS[table]
+        return LoadResult(core, "replace", self.wh.replace_table("core", core, self.wh.table("staging", table)))
+
     def staged_fact(self) -> tuple[DataFrame, list[int]]:
         """Every committed, not yet loaded fact batch, read straight from the lake."""
         batches = self.unloaded_batches()
         df = self.lake.scan_batches(SALES, "sales", batches)
         if df is None:
             df = self.spark.createDataFrame([], FACT_SCHEMA)
+            if self.wh.exists("core", "fct_sales"):
+                df = df.select(*[c for c in FACT_COLUMNS if c in self.wh.table("core", "fct_sales").columns])
         else:
-            df = df.select(*FACT_COLUMNS)
+            df = df.drop("snapshot_date", "batch_id")
         return df, [b for _, b in batches]
 
     def stage_fact(self) -> tuple[int, list[int]]:
@@ -147,6 +156,28 @@ class SalesLoader:
         df, batch_ids = self.staged_fact()
         return self.wh.replace_table("staging", "sales", df), batch_ids
 
+    def load_fact(self, stage_as_table: bool = True) -> tuple[LoadResult, object, list[int]]:
+        """Create or append the core fact; the result, its mark and the batches it took, not yet recorded."""
+        if stage_as_table:
+            _, batch_ids = self.stage_fact()
+            staged = self.wh.table("staging", "sales")
+        else:
+            staged, batch_ids = self.staged_fact()
+        return *self.wh.load_fact("fct_sales", staged, "time_id"), batch_ids
+
+    def load_table(self, table: str) -> int:
+        """Stage and load one table as a load of its own; returns the rows of the core table."""
+        self.wh.create_schemas()
+        load_no = self.wh.next_load_no()
+        if table != "sales":
+            self.stage_dimension(table)
+            result = self.refresh_dimension(table)
+            self.wh.record_loads(load_no, [result])
+            return result.rows
+        result, mark, batch_ids = self.load_fact()
+        self.wh.record_loads(load_no, [result], {"fct_sales": mark}, {"fct_sales": batch_ids})
+        return self.wh.table("core", "fct_sales").count()
+
     def load(self, status: JobStatus | None = None, dimensions: bool = True,
              stage_as_table: bool = True) -> list[LoadResult]:
         """One load: stage, refresh dimensions, then create or append the fact.
@@ -166,20 +197,10 @@ class SalesLoader:
                 if table not in staged_dimensions:
                     steps.failed(f"load {core}", "staging failed")
                     continue
-                n = steps.attempt(f"load {core}",
-                                  lambda: self.wh.replace_table("core", core, self.wh.table("staging", table)))
-                if n is not None:
-                    results.append(LoadResult(core, "replace", n))
-
-        def load_fact() -> tuple[LoadResult, object, list[int]]:
-            if stage_as_table:
-                _, batch_ids = self.stage_fact()
-                staged = self.wh.table("staging", "sales")
-            else:
-                staged, batch_ids = self.staged_fact()
-            return *self.wh.load_fact("fct_sales", staged, "time_id"), batch_ids
-
-        loaded = steps.attempt("load fct_sales", load_fact)
+                refreshed = steps.attempt(f"load {core}", lambda: self.refresh_dimension(table))
+                if refreshed:
+                    results.append(refreshed)
+        loaded = steps.attempt("load fct_sales", lambda: self.load_fact(stage_as_table))
         marks, batches = {}, {}
         if loaded:
             result, marks["fct_sales"], batches["fct_sales"] = loaded
@@ -206,19 +227,50 @@ def core_star(wh: Warehouse) -> SalesStar:
                      times=t("core", "dim_times").withColumn("time_id", F.to_date("time_id")))
 
 
+# Tables that each report reads.
+REPORT_TABLES = {"revenue_by_channel": ("sales", "channels"), "top_products": ("sales", "products"),
+                 "revenue_by_year": ("sales", "times"), "channel_rank": ("sales", "channels")}
+
+
+def report(wh: Warehouse, name: str) -> DataFrame:
+    """One of the four reports on the core tables."""
+    fact, dimension = (wh.table("core", {**CORE_DIMS, "sales": "fct_sales"}[t]) for t in REPORT_TABLES[name])
+    if name == "revenue_by_year":
+        dimension = dimension.withColumn("time_id", F.to_date("time_id"))
+    return getattr(reports, name)(fact, dimension)
+
+
 def sales_report_job(wh: Warehouse) -> DataFrame:
     """The four reports on the core tables, in report order."""
     star = core_star(wh)
     return reports.sales_report(star.fact, star.channels, star.products, star.times)
 
 
-def elt_sales(source: SalesSource, lake: Lake, wh: Warehouse, run_day: dt.date | None = None,
+def elt_steps(source: SalesSource, lake: Lake, wh: Warehouse, run_day: dt.date | None = None,
+              as_of: dt.datetime | None = None) -> list[Step]:
+    """The end-to-end run as steps: extract and load of every table, then the reports."""
+    run_day, loader = run_day or utc_today(), SalesLoader(lake, wh)
+
+    def extract(table: str) -> int:
+        if table == "sales":
+            return extract_fact(source, lake, run_day, as_of).rows_landed
+        return extract_dimensions(source, lake, run_day, (table,))[0][2]
+
+    tables = DIMENSIONS + ("sales",)
+    return [*[Step("extract", t, lambda t=t: extract(t)) for t in tables],
+            *[Step("load", t, lambda t=t: loader.load_table(t), (("extract", t),)) for t in tables],
+            *[Step("report", name, lambda name=name: report(wh, name).count(), tuple(("load", t) for t in reads))
+              for name, reads in REPORT_TABLES.items()]]
+
+
+def elt_sales(source: SalesSource, lake: Lake, wh: Warehouse, log: RunLog, run_day: dt.date | None = None,
               as_of: dt.datetime | None = None) -> DataFrame:
-    """Extract, load and report; a step failure fails the run after the rest finish."""
-    status = JobStatus()
-    status.attempt("extract", lambda: sales_extract_job(source, lake, run_day, as_of))
-    SalesLoader(lake, wh).load(status)
-    status.raise_if_failed("elt_sales")
+    """Extract, load and report; a step failure fails the run after the rest finish.
+
+    ``log`` keeps every step's status.  Run again with the same log after a
+    failure, and only the steps that are not done yet run.
+    """
+    log.attempt(elt_steps(source, lake, wh, run_day, as_of))
     return sales_report_job(wh)
 
 
@@ -379,11 +431,10 @@ def replay_schedule(source: SalesSource, lake: Lake, wh: Warehouse,
     base = lake.next_batch_id(SALES, "sales")
     days = F.array(*[F.lit(t.date()) for t in instants])
     landed = (rows.where(F.col("_run").isNotNull())
-              .select(*FACT_COLUMNS,
-                      F.element_at(days, F.col("_run")).alias("snapshot_date"),
-                      (F.col("_run") + F.lit(base - 1)).cast("bigint").alias("batch_id")))
+              .withColumns({"snapshot_date": F.element_at(days, F.col("_run")),
+                            "batch_id": (F.col("_run") + F.lit(base - 1)).cast("bigint")}).drop("_run"))
     attempt_path = lake.attempt_path(SALES, "sales", lake.new_attempt(
-        SALES, "sales", [(instant.date(), base + k) for k, instant in enumerate(instants)]))
+        SALES, "sales", [(instant.date(), base + k) for k, instant in enumerate(instants)], landed.schema))
     # Large batches are split over several tasks, small ones share one.
     (landed.hint("rebalance", "batch_id").write.partitionBy("snapshot_date", "batch_id").parquet(attempt_path))
     written = lake.spark.read.schema("batch_id bigint").parquet(attempt_path).groupBy("batch_id").count().collect()
@@ -417,12 +468,12 @@ def _load_batches_in_order(lake: Lake, wh: Warehouse, batches: list[tuple]) -> N
     if not wh.has_loaded_rows("fct_sales") and (
             not wh.exists("core", "fct_sales") or wh.table("core", "fct_sales").isEmpty()):
         day, batch, n, mark = pending.pop(0)
-        staged = lake.scan_batches(SALES, "sales", [(day, batch)]).select(*FACT_COLUMNS)
+        staged = lake.scan_batches(SALES, "sales", [(day, batch)]).drop("snapshot_date", "batch_id")
         result, _ = wh.load_fact("fct_sales", staged, "time_id")
         wh.record_loads(first_load, [result], {"fct_sales": mark}, {"fct_sales": [batch]})
         first_load += 1
     if pending:
-        staged = lake.scan_batches(SALES, "sales", [(d, b) for d, b, _, _ in pending]).select(*FACT_COLUMNS)
+        staged = lake.scan_batches(SALES, "sales", [(d, b) for d, b, _, _ in pending]).drop("snapshot_date", "batch_id")
         result, _ = wh.load_fact("fct_sales", staged, "time_id")
         if result.skipped:
             raise RuntimeError(f"replayed batches lost {result.skipped} rows on append")
@@ -455,6 +506,22 @@ def replay_with_restart(source: SalesSource, lake: Lake, wh: Warehouse,
     return runs
 
 
+def replay_with_new_columns(before: SalesSource, after: SalesSource, lake: Lake, wh: Warehouse,
+                            instants: list[dt.datetime], change: dt.datetime) -> list[ScheduledRun]:
+    """Replay a schedule whose source gains columns at ``change``; runs at or after it see them.
+
+    The batches before the change stay in the lake as they landed.  Ahead of
+    the first load with a new column, the column is added to the core fact,
+    NULL in the rows loaded so far.
+    """
+    earlier = [instant for instant in instants if instant < change]
+    runs = replay_schedule(before, lake, wh, earlier)
+    if wh.exists("core", "fct_sales"):
+        wh.add_columns("fct_sales", after.sales().schema)
+    rest = replay_schedule(after, lake, wh, instants[len(earlier):])
+    return runs + [ScheduledRun(r.run_no + len(earlier), r.as_of, r.rows_landed, r.high_water_mark) for r in rest]
+
+
 # Reference SQL (DuckDB dialect) for the monthly schedule replay over the
 # source fact registered as the view sh_sales.  A run lands everything
 # visible while no mark exists (the first run with visible rows), and

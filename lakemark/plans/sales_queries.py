@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemark.operators import quality
+from lakemark.operators.run_log import RunLog
 from lakemark.plans import reports, retail_jobs, sales_jobs, sales_marts, sales_star, sales_upkeep
 from lakemark.plans.retail_queries import read_pages, stored, workspace
 from lakemark.sources.sales_db import DIMENSIONS, FACT_COLUMNS, SalesSource
@@ -255,7 +256,8 @@ def sales_transform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def elt_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake, wh = workspace(spark, "elt_sales")
-    return sales_jobs.elt_sales(_source(spark, tables_dir), lake, wh, DEFAULT_RUN_DAY)
+    log = RunLog(spark, f"{lake.root}/_runs/{DEFAULT_RUN_DAY}")
+    return sales_jobs.elt_sales(_source(spark, tables_dir), lake, wh, log, DEFAULT_RUN_DAY)
 
 
 def snapshot_write(spark: SparkSession, tables_dir: str,

@@ -2,7 +2,7 @@
 
 Staging views project the landed source tables to the columns the warehouse
 uses, with lower-case names.  The core star holds the dimensions as whole
-tables and the fact as loaded (see :mod:`lakemark.operators.loads`).
+tables and the fact as loaded (see :mod:`lakemark.operators.warehouse`).
 """
 
 from __future__ import annotations

@@ -16,20 +16,56 @@ from pyspark.sql import functions as F
 from lakemark.operators.lake import Lake
 from lakemark.operators.warehouse import Warehouse
 from lakemark.plans.sales_jobs import HIGH_WATER_MARK_SQL, LATE_ROWS_SKIPPED_SQL, SALES, SALES_INCREMENTAL_REPLAY_SQL, bag_difference
-from lakemark.sources.sales_db import FACT_COLUMNS, SalesSource
+from lakemark.sources.sales_db import SalesSource
+
+
+def _day_digests(rows: DataFrame, name: str) -> DataFrame:
+    """Row count and an order-free checksum of each sale day (NULL is a day of its own).
+
+    The checksum sums both halves of a 64-bit hash of every row, so repeats
+    count.  NULL flags are hashed too, as the hash itself skips NULLs.
+    """
+    digest = F.xxhash64(*rows.columns, *[F.col(c).isNull() for c in rows.columns])
+    return rows.groupBy(F.col("time_id").alias("day")).agg(F.struct(
+        F.count("*"), F.sum(digest.bitwiseAND(0xFFFFFFFF)), F.sum(F.shiftrightunsigned(digest, 32))).alias(name))
+
+
+def differing_days(left: DataFrame, right: DataFrame) -> list[dt.date | None]:
+    """Sale days on which two facts with the same columns hold different rows; None stands for rows without a day.
+
+    One digest for each day is compared; at most one date for each day of
+    the calendar reaches the driver.
+    """
+    both = _day_digests(left, "a").join(_day_digests(right, "b").withColumnRenamed("day", "other"),
+                                        F.col("day").eqNullSafe(F.col("other")), "full_outer")
+    return [row[0] for row in both.where(~F.col("a").eqNullSafe(F.col("b"))).select(F.coalesce("day", "other")).collect()]
+
+
+def on_days(rows: DataFrame, days: list[dt.date | None]) -> DataFrame:
+    """The rows of the given sale days."""
+    dated = [day for day in days if day is not None]
+    chosen = F.col("time_id").isin(dated) if dated else F.lit(False)
+    return rows.where(chosen | F.col("time_id").isNull() if None in days else chosen)
 
 
 def sales_backfill_job(source: SalesSource, wh: Warehouse, as_of: dt.datetime) -> DataFrame:
-    """Make the core sales fact equal to the source as visible at ``as_of``; one row per repaired day.
+    """Add to the core sales fact what it lacks of the source as visible at ``as_of``; one row per repaired day.
 
-    Rows are compared as a bag on all columns, repeats and NULLs included.
-    The added rows lie at or before the mark (or have no sale day), so no later
-    extract or load brings them again; the mark stays.
+    Only sale days at or before the fact's mark, and rows without a sale day,
+    are repaired: later days are left to the scheduled loads, which therefore
+    never bring a repaired row again.  Days whose digests agree are not
+    compared further; on the others rows are compared as a bag on all
+    columns, repeats and NULLs included.  The mark stays.
     """
-    fact = wh.table("core", "fct_sales").select(*FACT_COLUMNS)
-    _, repaired = wh.repair_fact("fct_sales", bag_difference(source.sales(as_of=as_of), fact))
+    mark = wh.fact_mark("fct_sales")
+    loaded = F.col("time_id").isNull() if mark is None else \
+        F.col("time_id").isNull() | (F.col("time_id") <= F.lit(dt.date.fromisoformat(mark)))
+    fact = wh.table("core", "fct_sales")
+    visible = source.sales(as_of=as_of).where(loaded).select(*fact.columns)
+    days = differing_days(visible, fact)
+    _, repaired = wh.repair_fact("fct_sales", bag_difference(on_days(visible, days), on_days(fact, days)))
     before, amount = ~F.col("added"), F.col("amount_sold")
-    return (repaired.groupBy("time_id")
+    return (on_days(repaired, days).groupBy("time_id")
             .agg(F.count_if(before).alias("rows_before"), F.count("*").alias("rows_after"),
                  F.sum(F.when(before, amount)).cast("decimal(20,2)").alias("amount_before"),
                  F.sum(amount).cast("decimal(20,2)").alias("amount_after"))

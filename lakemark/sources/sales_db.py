@@ -36,6 +36,8 @@ DIMENSIONS = ("channels", "products", "customers", "times")
 # Columns of an extracted fact batch, in landing order.
 FACT_COLUMNS = ["prod_id", "cust_id", "time_id", "channel_id", "promo_id",
                 "quantity_sold", "amount_sold", "row_inserted_at"]
+# Those that a source may lack; batches then land without them.
+OPTIONAL_FACT_COLUMNS = {"promo_id", "row_inserted_at"}
 
 
 def lower_case_columns(df: DataFrame) -> DataFrame:
@@ -117,13 +119,13 @@ class SalesSource:
               mark: dt.date | None = None) -> DataFrame:
         """Fact rows visible before ``as_of``; with a ``mark``, only later sale days.
 
-        Returns the eight fact columns with ``time_id`` as a date.
+        Returns the fact columns that the source has, ``time_id`` as a date.
+        A source without ``row_inserted_at`` can only be read as it is now.
         """
         raw = lower_case_columns(self._read_table("sales"))
         if as_of is not None:
             raw = raw.where(F.col("row_inserted_at") < F.lit(as_of))
         if mark is not None:
             raw = raw.where(sale_day_after(F.col("time_id"), mark))
-        return raw.select(
-            "prod_id", "cust_id", F.to_date("time_id").alias("time_id"), "channel_id",
-            "promo_id", "quantity_sold", "amount_sold", "row_inserted_at")
+        held = [c for c in FACT_COLUMNS if c in raw.columns or c not in OPTIONAL_FACT_COLUMNS]
+        return raw.select(*[F.to_date(c).alias(c) if c == "time_id" else c for c in held])

@@ -128,3 +128,26 @@ def test_compaction_and_backfill_hold_up_to_repeats(spark, data_dir):
     assert sales_jobs.extract_fact(source, lake, instants[-1].date(), as_of=instants[-1]).rows_landed == 0
     assert [r.rows for r in sales_jobs.SalesLoader(lake, wh).load(dimensions=False)] == [0]
     assert _rows(wh.table("core", "fct_sales")) == _rows(visible)
+
+
+def test_repair_ahead_of_the_schedule(spark, data_dir):
+    source = sales_jobs.SalesSource.from_parquet(spark, f"{data_dir}/sf0.001")
+    root, instants = new_workspace(spark, "t_early_repair"), sales_jobs.monthly_instants()
+    lake, wh = Lake(spark, f"{root}/lake"), Warehouse(spark, f"{root}/warehouse", "t_early_repair")
+    sales_jobs.replay_schedule(source, lake, wh, instants[:40])
+    # The repair looks at everything the source will ever show, the next run at the rest.
+    assert sales_upkeep.sales_backfill_job(source, wh, instants[-1]).count() > 0
+    sales_jobs.extract_fact(source, lake, instants[-1].date(), as_of=instants[-1])
+    sales_jobs.SalesLoader(lake, wh).load(dimensions=False)
+    assert _rows(wh.table("core", "fct_sales")) == _rows(source.sales(as_of=instants[-1]))
+
+
+def test_only_days_that_differ_are_compared(spark):
+    day = DAYS[0]
+    left = [(day, 1, None), (day, 1, None), (DAYS[1], None, 2), (None, 3, 3), (DAYS[2], 5, 5), (DAYS[3], 6, 6)]
+    right = [(day, 1, None), (DAYS[1], 2, None), (None, 3, 4), (DAYS[2], 5, 5), (DAYS[4], 6, 6)]
+    both = [spark.createDataFrame(rows, "time_id date, a long, b long") for rows in (left, right)]
+    days = sales_upkeep.differing_days(*both)
+    assert sorted(days, key=str) == sorted([day, DAYS[1], None, DAYS[3], DAYS[4]], key=str)
+    assert _rows(sales_upkeep.on_days(both[0], days)) == sorted(
+        [row for row in left if row[0] != DAYS[2]], key=lambda row: tuple(map(str, row)))
