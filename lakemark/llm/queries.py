@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemark.llm import (
-    line_dedup, mixing, pieces, quality, secret_scan, simhash, spot_signatures, training_order, vector_search, warc)
+    line_dedup, manifest, mixing, packing, phrases, pieces, quality, secret_scan, simhash, spot_signatures,
+    training_order, vector_search, warc)
 from lakemark.session import new_workspace
 
 SOURCE_WEIGHTS = [1, 2, 3]
@@ -23,12 +24,17 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def piece_model(folder: str | None = None) -> bytes:
-    """Content of the SentencePiece model in ``folder`` (default: TOKENIZER_DIR)."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """Content of a tokenizer's file in ``folder`` (default: TOKENIZER_DIR)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """Content of the SentencePiece model."""
+    return tokenizer_file("piece_bpe_32k.model", folder)
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; a third of all ids, by their CRC-32, is held out of training."""
     docs = _table(spark, tables_dir, "documents")
@@ -116,3 +122,32 @@ def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     rows = training_order.sequences(docs, pieces.encoder(piece_model()), length=SEQUENCE_TOKENS, end_id=2)
     return training_order.write_training_order(rows, new_workspace(spark, "training-shards"), key=42, end_id=2)
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"), min_count=30, top=2000)
+
+
+def document_proofs(docs: DataFrame, current: Column) -> DataFrame:
+    """Every document's place in the dataset's hash tree, and whether its proof holds for its ``current`` text.
+
+    The tree is built from the rows of ``docs``; the check takes only a
+    document's values, its proof and the root.
+    """
+    def leaf(text: str | Column) -> Column:
+        return manifest.digest(*map(manifest.field, ("doc_id", "source", "lang", "n_chars", text)))
+
+    rows = docs.select("doc_id", "lang", leaf("text").alias("own"), leaf(current).alias("current"))
+    proofs = manifest.manifest(rows, F.col("own"), group="lang", order="doc_id").withColumn("checked", F.col("row.current"))
+    return proofs.select("row.doc_id", "leaf", "subroot", "root", manifest.proof_digest("proof").alias("proof_sha256"),
+                         manifest.folded("checked", "proof").alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of at most 4096 tokens."""
+    encode = packing.word_encoder(tokenizer_file("word_bpe_49k.json"))
+    pieces_of = packing.packed(_table(spark, tables_dir, "documents"), encode, end_id=2)
+    return pieces_of.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                            F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "context", "step_id")
