@@ -14,6 +14,8 @@ Each task packs the documents that it reads; nothing is shuffled.
 
 from __future__ import annotations
 
+import json
+import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -35,42 +37,96 @@ TABLE_ENTRIES = 500_000
 TEXTS_AT_ONCE = 250
 
 
+# Letters and then marks: two words for the tokenizer, whatever stands around them.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([-!\"#$%&()*+,./:;=>?@[\\\\\\]^_`{|}~]*)")
+WORDS_AT_ONCE = 1000
+
+
+class IdLists:
+    """Growing list of id lists, kept in one array."""
+
+    def __init__(self):
+        self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.ids = np.concatenate([self.ids, ids])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered lists in a row, and where each list starts in it (and the end)."""
+        sizes = np.diff(self.starts)[numbers]
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.arange(starts[-1]) + np.repeat(self.starts[numbers] - starts[:-1], sizes)], starts
+
+
 class WordTable:
     """Ids of texts by a tokenizer that never joins characters across a space or a line end.
 
     Each distinct run of other characters is tokenized once; the ids of a
-    text are put together from those of its runs.
+    text are put together from those of its runs.  Runs that are a word and
+    marks share the ids of the word in lower case.
     """
 
     def __init__(self, model: bytes):
         self.tokenizer = Tokenizer.from_buffer(model)
-        if self.ids_of(["ab", "c", "ab c", "ab\nc"])[2:] != [sum(self.ids_of(["ab", "c"]), [])] * 2:
-            raise ValueError("the tokenizer joins characters across spaces or keeps them")
+        words = json.loads(model)["model"]["vocab"]
+        self.ends_word = np.zeros(max(words.values()) + 1, bool)
+        self.ends_word[[number for word, number in words.items() if word.endswith("</w>")]] = True
+        if self.ids_of(["Ab C.,\nab"]) != [sum(self.ids_of(["ab", "c", ".,", "ab"]), [])] or not self.ends_word.any():
+            raise ValueError("the tokenizer joins words, keeps spaces or tells capital letters apart")
         self.clear()
 
     def ids_of(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def clear(self) -> None:
-        self.numbers = Numbers()
-        self.ids = np.empty(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
+        self.run_numbers, self.word_numbers, self.other_numbers = Numbers(), Numbers(), Numbers()
+        self.runs, self.words, self.others = IdLists(), IdLists(), IdLists()
+
+    def learn(self) -> None:
+        """Tokenize the runs that are new since the last call."""
+        new, self.run_numbers.new = self.run_numbers.new, []
+        parts, counts = [], np.ones(len(new), np.int64)
+        for at, run in enumerate(new):
+            plain = PLAIN.fullmatch(run)
+            if plain:
+                word, marks = plain.groups()
+                parts.append(self.word_numbers[word.lower()])
+                if marks:
+                    parts.append(self.word_numbers[marks])
+                    counts[at] = 2
+            else:
+                parts.append(-1 - self.other_numbers[run])
+        words, self.word_numbers.new = self.word_numbers.new, []
+        lines = [" ".join(words[at:at + WORDS_AT_ONCE]) for at in range(0, len(words), WORDS_AT_ONCE)]
+        ids = np.array(list(chain.from_iterable(self.ids_of(lines))), np.uint32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(words):
+            raise ValueError("the tokenizer splits letters or marks into several words")
+        self.words.add(ids, np.diff(ends, prepend=0))
+        others, self.other_numbers.new = self.other_numbers.new, []
+        found = self.ids_of(others)
+        self.others.add(np.array(list(chain.from_iterable(found)), np.uint32), np.array(list(map(len, found)), np.int64))
+
+        parts = np.array(parts, np.int64)
+        both = IdLists()
+        for table, own in ((self.words, parts[parts >= 0]), (self.others, -1 - parts[parts < 0])):
+            ids, starts = table.take(own)
+            both.add(ids, np.diff(starts))
+        place = np.where(parts >= 0, np.cumsum(parts >= 0) - 1, (parts >= 0).sum() + np.cumsum(parts < 0) - 1)
+        ids, starts = both.take(place)
+        self.runs.add(ids, np.diff(starts[np.concatenate([[0], np.cumsum(counts)])]))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each text."""
-        if len(self.numbers) > TABLE_ENTRIES:
+        if len(self.run_numbers) > TABLE_ENTRIES:
             self.clear()
         runs = [text.replace("\n", " ").split(" ") for text in texts]
-        every = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(runs)), np.int64)
-        new, self.numbers.new = self.numbers.new, []
-        found = self.ids_of(new)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        lengths = np.diff(self.starts)[every]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        at = np.arange(ends[-1]) + np.repeat(self.starts[every] - ends[:-1], lengths)
-        return self.ids[at], np.diff(ends[np.cumsum([0, *map(len, runs)])])
+        every = np.array(list(map(self.run_numbers.__getitem__, chain.from_iterable(runs))), np.int64)
+        if self.run_numbers.new:
+            self.learn()
+        ids, starts = self.runs.take(every)
+        return ids, np.diff(starts[np.cumsum([0, *map(len, runs)])])
 
 
 @lru_cache(maxsize=2)
