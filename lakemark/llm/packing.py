@@ -14,7 +14,6 @@ Each task packs the documents that it reads; nothing is shuffled.
 
 from __future__ import annotations
 
-import json
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
@@ -29,17 +28,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lakemark.llm.pieces import Numbers
 from lakemark.llm.storage import text_or_empty
 
-TABLE_ENTRIES = 500_000
+TABLE_ENTRIES = 1_000_000
 TEXTS_AT_ONCE = 250
 
 
 # Letters and then marks: two words for the tokenizer, whatever stands around them.
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([-!\"#$%&()*+,./:;=>?@[\\\\\\]^_`{|}~]*)")
-WORDS_AT_ONCE = 1000
 
 
 class IdLists:
@@ -69,16 +68,22 @@ class WordTable:
 
     def __init__(self, model: bytes):
         self.tokenizer = Tokenizer.from_buffer(model)
-        words = json.loads(model)["model"]["vocab"]
-        self.ends_word = np.zeros(max(words.values()) + 1, bool)
-        self.ends_word[[number for word, number in words.items() if word.endswith("</w>")]] = True
-        if self.ids_of(["Ab C.,\nab"]) != [sum(self.ids_of(["ab", "c", ".,", "ab"]), [])] or not self.ends_word.any():
+        # The model takes a word's bytes as characters; these are the ones of the letters that PLAIN allows beyond ASCII.
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {ord(letter): as_bytes(letter)[0][0] for letter in map(chr, range(0xDF, 0x100))}
+        self.model = self.tokenizer.model
+        if self.ids_of(["Abé C.,\nab"]) != [sum(self.word_ids(["abé", "c", ".,", "ab"]), [])]:
             raise ValueError("the tokenizer joins words, keeps spaces or tells capital letters apart")
         self.clear()
 
     def ids_of(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def word_ids(self, words: list[str]) -> list[list[int]]:
+        """Ids of lower-case words and marks, straight from the model."""
+        tokenize = self.model.tokenize
+        return [[token.id for token in tokenize(word)] for word in " ".join(words).translate(self.letters).split(" ")] if words else []
+
     def clear(self) -> None:
         self.run_numbers, self.word_numbers, self.other_numbers = Numbers(), Numbers(), Numbers()
         self.runs, self.words, self.others = IdLists(), IdLists(), IdLists()
@@ -98,15 +103,9 @@ class WordTable:
             else:
                 parts.append(-1 - self.other_numbers[run])
         words, self.word_numbers.new = self.word_numbers.new, []
-        lines = [" ".join(words[at:at + WORDS_AT_ONCE]) for at in range(0, len(words), WORDS_AT_ONCE)]
-        ids = np.array(list(chain.from_iterable(self.ids_of(lines))), np.uint32)
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != len(words):
-            raise ValueError("the tokenizer splits letters or marks into several words")
-        self.words.add(ids, np.diff(ends, prepend=0))
         others, self.other_numbers.new = self.other_numbers.new, []
-        found = self.ids_of(others)
-        self.others.add(np.array(list(chain.from_iterable(found)), np.uint32), np.array(list(map(len, found)), np.int64))
+        for table, found in ((self.words, self.word_ids(words)), (self.others, self.ids_of(others))):
+            table.add(np.array(list(chain.from_iterable(found)), np.uint32), np.array(list(map(len, found)), np.int64))
 
         parts = np.array(parts, np.int64)
         both = IdLists()

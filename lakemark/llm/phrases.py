@@ -33,9 +33,10 @@ LONGEST = 4
 BLOCK_BYTES = 1 << 20
 WORDS_AT_ONCE = 2_000_000
 DISTINCT_WORDS_AT_ONCE = 400_000
-STRIPE_ENTRIES = 1 << 10
+MERGED_AT_ONCE = 2_000_000
+WORDS_PER_SHARD = 2_000_000
 BITS = 26
-HOT_SHARE = 256
+HOT_SHARE = 4096
 
 KIND = np.zeros(256, np.uint8)
 KIND[list(WORD_BREAKS)], KIND[list(PIECE_BREAKS)] = 1, 2
@@ -156,11 +157,18 @@ def _runs(changes: np.ndarray) -> np.ndarray:
 
 
 PREFIX = ["w1", "w2", "w3"]
-STRIPE_SCHEMA = "w1 long, w2 long, w3 long, part int, next array<long>, n array<long>"
+# Stripes of one shard: their prefixes, how many entries each has, and all entries (next word, count) in a row.
+STRIPES = "shard long, w1 array<long>, w2 array<long>, w3 array<long>, size array<int>, next array<long>, n array<int>"
+MERGED = "w1 long, w2 long, w3 long, total long, next array<long>, n array<long>"
 
 
-def _stripes(length: int, bits: np.ndarray, hot: dict[int, int]):
-    """Stripes of the prefixes with ``length`` words whose bit is set."""
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    """``values`` cut at ``starts`` (the first is 0)."""
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), pa.array(values))
+
+
+def _stripes(length: int, bits: np.ndarray, hot: dict[int, int], shards: int):
+    """Stripes of the prefixes with ``length`` words whose bit is set, by shard."""
     hot_ids = np.array(sorted(hot), np.uint64)
     hot_parts = np.array([hot[i] for i in sorted(hot)], np.uint64)
 
@@ -178,30 +186,31 @@ def _stripes(length: int, bits: np.ndarray, hot: dict[int, int]):
         # The word after the prefix, if the phrase without its first word is frequent too.
         goes_on = np.append(known[1:] & (pieces[length:] == pieces[:windows - 1]), False)[at]
         after = np.where(goes_on, ids[np.minimum(at + length, len(ids) - 1)], np.uint64(0))
-        prefix, part = grams[at], np.zeros(len(at), np.uint64)
+        prefix = grams[at]
+        key = mixed(prefix)
         if len(hot_ids):
             place = np.minimum(np.searchsorted(hot_ids, prefix), len(hot_ids) - 1)
-            part = np.where(hot_ids[place] == prefix, (after >> np.uint64(8)) % hot_parts[place], part)
+            part = np.where(hot_ids[place] == prefix, (after >> np.uint64(8)) % hot_parts[place], np.uint64(0))
+            key = np.where(part > 0, mixed(prefix + part * np.uint64(BASE)), key)
+        # Sorted by shard, prefix and next word, as far as the bits of one number tell them apart.
         low = np.uint64((1 << 24) - 1)
-        order = np.argsort(mixed(prefix + part * np.uint64(BASE)) & ~low | after >> np.uint64(40))
+        order = np.argsort(key & ~low | after >> np.uint64(40))
         words = [ids[at + k][order] if k < length else np.zeros(len(at), np.uint64) for k in range(len(PREFIX))]
-        part, after = part[order], after[order]
-        other_stripe = np.any([w[1:] != w[:-1] for w in [*words[:length], part]], axis=0)
+        shard, after = ((key >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32))[order], after[order]
+        other_stripe = np.any([w[1:] != w[:-1] for w in [*words[:length], shard]], axis=0)
         entries = _runs(other_stripe | (after[1:] != after[:-1]))
-        counts = np.diff(np.append(entries, len(order)))
-        # Long stripes are cut, so that no row is large.
+        counts = np.diff(np.append(entries, len(order))).astype(np.int32)
         stripe = np.concatenate([[0], np.cumsum(other_stripe)])[entries]
-        first = _runs(stripe[1:] != stripe[:-1])
-        inside = np.arange(len(entries)) - np.repeat(first, np.diff(np.append(first, len(entries))))
-        rows = np.flatnonzero(inside % STRIPE_ENTRIES == 0)
-        ends = pa.array(np.append(rows, len(entries)).astype(np.int32))
+        stripes = _runs(stripe[1:] != stripe[:-1])
+        sizes = np.diff(np.append(stripes, len(entries))).astype(np.int32)
+        shard = shard[entries[stripes]].astype(np.int64)
+        rows = _runs(shard[1:] != shard[:-1])
         return pa.RecordBatch.from_arrays(
-            [*[pa.array(w[entries[rows]].view(np.int64)) for w in words], pa.array(part[entries[rows]].astype(np.int32)),
-             pa.ListArray.from_arrays(ends, pa.array(after[entries].view(np.int64))),
-             pa.ListArray.from_arrays(ends, pa.array(counts))], names=[*PREFIX, "part", "next", "n"])
+            [pa.array(shard[rows]), *[_lists(w[entries[stripes]].view(np.int64), rows) for w in words], _lists(sizes, rows),
+             _lists(after[entries].view(np.int64), stripes[rows]), _lists(counts, stripes[rows])],
+            names=["shard", *PREFIX, "size", "next", "n"])
 
     def stripes(batches):
-        ids, pieces = np.empty(0, np.uint64), np.empty(0, np.int64)
         waiting, words = [], 0
         for block, _ in word_blocks(batches):
             waiting.append((block.ids, block.pieces))
@@ -221,43 +230,45 @@ def _stripes(length: int, bits: np.ndarray, hot: dict[int, int]):
     return stripes
 
 
+def _summed(entries: list[np.ndarray]) -> list[np.ndarray]:
+    """Sorted entries (w1, w2, w3, next, n) with the counts of equal ones added up."""
+    *keys, counts = entries
+    order = np.lexsort(keys[::-1])
+    keys = [k[order] for k in keys]
+    first = _runs(np.any([k[1:] != k[:-1] for k in keys], axis=0))
+    return [*[k[first] for k in keys], np.add.reduceat(counts[order], first)]
+
+
 def _merged(min_count: int):
-    """Merges sorted stripes; only phrases with at least ``min_count`` occurrences stay in them."""
+    """Merges the stripes of each shard; only phrases with at least ``min_count`` occurrences stay in them.
+
+    Shards arrive one after another.  What waits to be merged is bounded, and
+    so is a shard's number of distinct entries, by the choice of shards.
+    """
+    def closed(entries: list[np.ndarray]) -> pa.RecordBatch:
+        *words, after, counts = _summed(entries)
+        first = _runs(np.any([w[1:] != w[:-1] for w in words], axis=0))
+        kept = (after != 0) & (counts >= min_count)
+        ends = np.concatenate([[0], np.cumsum(kept)])[first]
+        return pa.RecordBatch.from_arrays(
+            [*[pa.array(w[first]) for w in words], pa.array(np.add.reduceat(counts, first)),
+             _lists(after[kept], ends), _lists(counts[kept], ends)], names=[*PREFIX, "total", "next", "n"])
+
     def merge(batches):
-        def closed(keys: np.ndarray, group: np.ndarray, after: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-            totals = np.bincount(group, counts, len(keys)).astype(np.int64) if counts.sum() < 1 << 53 else \
-                np.array([counts[group == g].sum() for g in range(len(keys))])
-            kept = (after != 0) & (counts >= min_count)
-            ends = pa.array(np.append(0, np.cumsum(np.bincount(group[kept], minlength=len(keys)))).astype(np.int32))
-            return pa.RecordBatch.from_arrays(
-                [*[pa.array(keys[:, k]) for k in range(len(PREFIX))], pa.array(totals),
-                 pa.ListArray.from_arrays(ends, pa.array(after[kept])),
-                 pa.ListArray.from_arrays(ends, pa.array(counts[kept]))], names=[*PREFIX, "total", "next", "n"])
-
-        last = None
+        shard, waiting, fresh = None, [], 0
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            keys = np.stack([batch.column(k).to_numpy() for k in range(len(PREFIX) + 1)], axis=1).astype(np.int64)
-            lengths = pc.list_value_length(batch.column("next")).to_numpy()
-            after, counts = (batch.column(c).flatten().to_numpy() for c in ("next", "n"))
-            if last:
-                keys, lengths = np.concatenate([last[0], keys]), np.append(len(last[1]), lengths)
-                after, counts = np.concatenate([last[1], after]), np.concatenate([last[2], counts])
-            first = _runs((keys[1:] != keys[:-1]).any(axis=1))
-            group = np.repeat(np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys)))), lengths)
-            order = np.lexsort((after, group))
-            group, after = group[order], after[order]
-            entries = _runs((group[1:] != group[:-1]) | (after[1:] != after[:-1]))
-            group, after, counts = group[entries], after[entries], np.add.reduceat(counts[order], entries)
-            keys = keys[first]
-            # The last stripe may go on in the next batch.
-            open_from = int(np.searchsorted(group, len(keys) - 1))
-            last = keys[-1:], after[open_from:], counts[open_from:]
-            if len(keys) > 1:
-                yield closed(keys[:-1], group[:open_from], after[:open_from], counts[:open_from])
-        if last:
-            yield closed(last[0], np.zeros(len(last[1]), np.int64), last[1], last[2])
+            for at, number in enumerate(batch.column("shard").to_pylist()):
+                if number != shard and waiting:
+                    yield closed([np.concatenate(column) for column in zip(*waiting)])
+                    waiting, fresh = [], 0
+                shard = number
+                *words, sizes, after, counts = (batch.column(c)[at].values.to_numpy() for c in [*PREFIX, "size", "next", "n"])
+                waiting.append([*[np.repeat(w, sizes) for w in words], after, counts.astype(np.int64)])
+                fresh += len(after)
+                if fresh > MERGED_AT_ONCE:
+                    waiting, fresh = [_summed([np.concatenate(column) for column in zip(*waiting)])], 0
+        if waiting:
+            yield closed([np.concatenate(column) for column in zip(*waiting)])
     return merge
 
 
@@ -288,7 +299,7 @@ def _bit_table(grams: DataFrame, length: int) -> np.ndarray:
 def _hot(grams: DataFrame, length: int, words: int) -> dict[int, int]:
     """Into how many parts the stripes of the most frequent prefixes are cut.
 
-    At most ``HOT_SHARE`` prefixes can start at more than that share of all words.
+    Fewer than ``HOT_SHARE`` prefixes can each begin at more than one in ``HOT_SHARE`` words.
     """
     rows = grams.where(F.col("n") * HOT_SHARE > words).select(*PREFIX, "n").collect()
     ids = [_gram_ids([np.array([row[k] % 2 ** 64], np.uint64) for k in range(length)])[0] for row in rows]
@@ -312,11 +323,13 @@ def phrase_counts(texts: DataFrame, min_count: int) -> tuple[DataFrame, DataFram
     none = F.lit(0).cast("long")
     grams = words.where(F.col("n") >= min_count).select(F.col("id").alias("w1"), none.alias("w2"), none.alias("w3"), "n")
     all_words = words.agg(F.sum("n")).first()[0] or 1
+    shards = -(-all_words // WORDS_PER_SHARD)
     tables = []
     for length in range(1, LONGEST):
-        stripes = texts.mapInArrow(_stripes(length, _bit_table(grams, length), _hot(grams, length, all_words)), STRIPE_SCHEMA)
-        parts = stripes.repartition(*PREFIX, "part").sortWithinPartitions(*PREFIX, "part") \
-            .mapInArrow(_merged(min_count), "w1 long, w2 long, w3 long, total long, next array<long>, n array<long>")
+        find = _stripes(length, _bit_table(grams, length), _hot(grams, length, all_words), shards)
+        parts = texts.mapInArrow(find, STRIPES).repartition("shard").sortWithinPartitions("shard") \
+            .mapInArrow(_merged(min_count), MERGED)
+        # The stripes of the most frequent prefixes come in parts.
         table = land(parts.groupBy(*PREFIX).agg(F.sum("total").alias("total"), F.flatten(F.collect_list("next")).alias("next"),
                                                 F.flatten(F.collect_list("n")).alias("n"))
                      .where(F.col("total") >= min_count), "stripes")

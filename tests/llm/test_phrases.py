@@ -48,7 +48,8 @@ def test_matches_a_plain_count(spark, monkeypatch, top, block):
         rows.append((rng.choice(["en", "en", "de", None]), "".join(w + m for w, m in zip(words, marks))))
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
     monkeypatch.setattr(phrases, "BLOCK_BYTES", block)
-    monkeypatch.setattr(phrases, "STRIPE_ENTRIES", 3)
+    monkeypatch.setattr(phrases, "WORDS_PER_SHARD", block)
+    monkeypatch.setattr(phrases, "HOT_SHARE", 50)
     got = phrases.collocations(docs, min_count=30, top=top)
     want = _expected(rows, 30, top)
     assert len(want) > 7 and sorted(map(tuple, got.collect())) == want
@@ -65,9 +66,12 @@ def test_blocks_cut_anywhere_give_the_same_stripes(monkeypatch):
         monkeypatch.setattr(phrases, "WORDS_AT_ONCE", words)
         counts = Counter()
         every = phrases.np.full(1 << phrases.BITS - 3, 255, phrases.np.uint8)
-        for rows in phrases._stripes(2, every, {})([batch]):
+        for rows in phrases._stripes(2, every, {}, 5)([batch]):
             for row in rows.to_pylist():
-                for after, n in zip(row["next"], row["n"]):
-                    counts[row["w1"], row["w2"], after] += n
+                entries = iter(zip(row["next"], row["n"]))
+                for first, second, size in zip(row["w1"], row["w2"], row["size"]):
+                    for _ in range(size):
+                        after, n = next(entries)
+                        counts[first, second, after] += n
         found.append(counts)
     assert found[0] == found[1] and len(found[0]) > 10
