@@ -30,11 +30,12 @@ from lakemark.llm.storage import land, text_or_empty
 
 WORD_BREAKS, PIECE_BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 LONGEST = 4
+ROWS_AT_ONCE = 1000
 BLOCK_BYTES = 1 << 20
-WORDS_AT_ONCE = 2_000_000
-DISTINCT_WORDS_AT_ONCE = 400_000
-MERGED_AT_ONCE = 2_000_000
-WORDS_PER_SHARD = 2_000_000
+WORDS_AT_ONCE = 1_000_000
+DISTINCT_WORDS_AT_ONCE = 200_000
+MERGED_AT_ONCE = 1_000_000
+WORDS_PER_SHARD = 1_000_000
 BITS = 26
 HOT_SHARE = 4096
 
@@ -77,7 +78,7 @@ class Block(NamedTuple):
     owners: np.ndarray
 
 
-def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, pa.Array]]:
+def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, list[str]]]:
     """All words of batches of (lang, text), a block at a time, with the batch's languages.
 
     The same word has the same id in all texts of a language, and another one
@@ -85,13 +86,11 @@ def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, pa.A
     next one.
     """
     powers, piece = Powers(), 0
-    for batch in batches:
-        langs = batch.column(0)
-        seeds = np.array([xxhash.xxh64_intdigest(lang) for lang in langs.to_pylist()], np.uint64)
+    for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, ROWS_AT_ONCE)):
+        langs = batch.column(0).to_pylist()
+        seeds = np.array([xxhash.xxh64_intdigest(lang) for lang in langs], np.uint64)
         large = pa.large_string()
         texts = pc.binary_join_element_wise(batch.column(1).cast(large), pa.scalar("\n", large), pa.scalar("", large))
-        if not len(texts):
-            continue
         _, offsets, content = texts.buffers()
         data = LOWER[np.frombuffer(content, np.uint8)]
         doc_ends = np.frombuffer(offsets, np.int64)[1:len(texts) + 1]
@@ -119,27 +118,33 @@ def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, pa.A
 
 def _distinct_words(batches):
     """lang, id, word and count of the words of a task; a word may come more than once."""
-    found: dict[int, list] = {}
-
-    def listed():
-        langs, words, counts = zip(*found.values())
-        ids = np.fromiter(found, np.uint64, len(found)).view(np.int64)
-        found.clear()
-        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(ids), pa.array(words, pa.string()),
-                                           pa.array(counts, pa.int64())], names=["lang", "id", "word", "n"])
+    seen, words_ids, words, langs_of, counts = set(), [], [], [], []
+
+    def listed() -> pa.RecordBatch:
+        """All words since the last call: ids in the order they were first seen, counts summed over blocks."""
+        ids = np.array(words_ids, np.uint64)
+        every, each = (np.concatenate(column) for column in zip(*counts))
+        order = np.argsort(ids)
+        totals = np.empty(len(ids), np.int64)
+        totals[order] = np.bincount(np.searchsorted(ids[order], every), each, len(ids))
+        rows = pa.RecordBatch.from_arrays([pa.array(langs_of, pa.string()), pa.array(ids.view(np.int64)),
+                                           pa.array(words, pa.string()), pa.array(totals)], names=["lang", "id", "word", "n"])
+        for column in (seen, langs_of, words, words_ids, counts):
+            column.clear()
+        return rows
 
     for block, langs in word_blocks(batches):
-        ids, first, counts = np.unique(block.ids, return_index=True, return_counts=True)
-        for word, at, count in zip(ids.tolist(), first.tolist(), counts.tolist()):
-            known = found.get(word)
-            if known:
-                known[2] += count
-            else:
-                text = block.data[block.starts[at]:block.ends[at]].tobytes().decode()
-                found[word] = [langs[int(block.owners[at])].as_py(), text, count]
-        if len(found) >= DISTINCT_WORDS_AT_ONCE:
+        ids, first, each = np.unique(block.ids, return_index=True, return_counts=True)
+        counts.append((ids, each))
+        for word, at in zip(ids.tolist(), first.tolist()):
+            if word not in seen:
+                seen.add(word)
+                words_ids.append(word)
+                words.append(block.data[block.starts[at]:block.ends[at]].tobytes().decode())
+                langs_of.append(langs[block.owners[at]])
+        if len(words) >= DISTINCT_WORDS_AT_ONCE:
             yield listed()
-    if found:
+    if words:
         yield listed()
 
 

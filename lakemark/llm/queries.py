@@ -119,9 +119,9 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The token sequences of all documents, with their places in the training order's shard files."""
-    docs = _table(spark, tables_dir, "documents")
-    rows = training_order.sequences(docs, pieces.encoder(piece_model()), length=SEQUENCE_TOKENS, end_id=2)
-    return training_order.write_training_order(rows, new_workspace(spark, "training-shards"), key=42, end_id=2)
+    blocks = training_order.token_blocks(_table(spark, tables_dir, "documents"), pieces.encoder(piece_model()), end_id=2,
+                                         part="_metadata.file_path", row="_metadata.row_index")
+    return training_order.write_training_order(blocks, new_workspace(spark, "training-shards"), SEQUENCE_TOKENS, key=42, end_id=2)
 
 
 def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
