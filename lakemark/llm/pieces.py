@@ -55,8 +55,9 @@ class Numbers(dict):
 class Segmenter:
     """The table of one task: part -> number, and the ids (and decoded text) of each number."""
 
-    def __init__(self, model: bytes, decoding: bool):
+    def __init__(self, model: bytes, decoding: bool, entries: int = TABLE_ENTRIES):
         self.model, self.decoding = sentencepiece.SentencePieceProcessor(model_proto=model), decoding
+        self.entries = entries
         every = range(self.model.vocab_size())
         if any(MARK in piece.lstrip(MARK) for piece in map(self.model.id_to_piece, every)):
             raise ValueError("a piece crosses a word marker")
@@ -93,7 +94,7 @@ class Segmenter:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
         """Ids of all texts in a row, the number of ids of each text, and the decoded texts."""
-        if len(self.numbers) > TABLE_ENTRIES:
+        if len(self.numbers) > self.entries:
             self.clear()
         parts = [parts_of(text) for text in texts]
         number = self.numbers.__getitem__
@@ -107,8 +108,8 @@ class Segmenter:
 
 
 @lru_cache(maxsize=2)
-def _segmenter(model: bytes, decoding: bool) -> Segmenter:
-    return Segmenter(model, decoding)
+def _segmenter(model: bytes, decoding: bool, entries: int = TABLE_ENTRIES) -> Segmenter:
+    return Segmenter(model, decoding, entries)
 
 
 def encoded(text: str | Column, model: bytes) -> Column:
@@ -133,6 +134,9 @@ def encoded(text: str | Column, model: bytes) -> Column:
     return segment(text_or_empty(text))
 
 
-def encoder(model: bytes) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
-    """A function for use in tasks: the ids of some texts in a row, and their number for each text."""
-    return lambda texts: _segmenter(model, False).encode(texts)[:2]
+def encoder(model: bytes, entries: int = 1_000_000) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """A function for use in tasks: the ids of some texts in a row, and their number for each text.
+
+    Without decoded texts, the table can hold more ``entries`` in the same memory.
+    """
+    return lambda texts: _segmenter(model, False, entries).encode(texts)[:2]

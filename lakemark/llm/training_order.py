@@ -49,7 +49,7 @@ def permuted(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-LEVEL = 6
+LEVEL = 5
 BLOCK_TOKENS = 1 << 19
 SENT_TOKENS = 1 << 24
 TEXTS_AT_ONCE = 250
