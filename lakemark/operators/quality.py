@@ -1,14 +1,12 @@
 """Declared data assertions: not-null, unique and relationships.
 
-Each check returns its violations as a DataFrame; a passing check returns no
-violating row (``not_null_counts`` returns one count row per check, also when
-it passes).  :func:`assertion_suite` turns a list of checks into one report
-row each: model, column, test, failures, passed.
-
-Plans are built for skew: every check first reduces by the checked column
-with map-side partial aggregation, so a hot key costs one partial row per
-task, and relationships anti-join distinct child keys to distinct parent
-keys rather than moving child rows.
+All kinds of check read the same key profile: for every checked or referenced
+column its values and how many rows hold each.  It is built in one pass over
+each model, and counts are combined before the shuffle, so a hot key costs one
+row for each task.  NULLs are then one row of the profile, duplicates are rows
+with a count above one, and orphans are values without a row of the referenced
+column.  :func:`assertion_suite` turns a list of checks into one report row
+each: model, column, test, failures, passed.
 """
 
 from __future__ import annotations
@@ -16,9 +14,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemark.session import ensure_checkpoint_dir
+
 
 @dataclass(frozen=True)
 class Check:
@@ -35,47 +36,48 @@ class Check:
     parent_column: str | None = None
 
 
-def not_null_counts(checks: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per not-null check: model, column_name, failures (NULL rows).
+PROFILE = ["model", "column_name"]
+TESTS = ("not_null", "unique", "relationships")
+
+
+def key_profile(checks: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
+    """model, column_name, value (as text) and its row count, for every column that ``checks`` need.
 
-    All checks of one table share a single aggregate pass.
+    Written once as a checkpoint, as every kind of check reads it.  Values of
+    a referencing column are compared as the type of the referenced one.
     """
-    parts = []
-    by_model: dict[str, list[Check]] = {}
+    for check in checks:
+        if check.test not in TESTS:
+            raise ValueError(f"unknown test {check.test!r}")
+    needed: dict[str, dict[str, Column]] = {}
     for c in checks:
-        by_model.setdefault(c.model, []).append(c)
-    for model, cs in by_model.items():
-        counts = tables[model].agg(*[
-            F.count(F.when(F.col(c.column).isNull(), 1)).alias(f"n{i}") for i, c in enumerate(cs)])
-        stacked = F.explode(F.array(*[
-            F.struct(F.lit(c.column).alias("column_name"), F.col(f"n{i}").alias("failures"))
-            for i, c in enumerate(cs)]))
-        parts.append(counts.select(F.lit(model).alias("model"), stacked.alias("s"))
-                     .select("model", "s.column_name", F.col("s.failures").cast("bigint").alias("failures")))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def duplicate_values(check: Check, table: DataFrame) -> DataFrame:
-    """Non-NULL values of ``check.column`` present in two or more rows."""
-    col = F.col(check.column)
-    return (table.where(col.isNotNull()).groupBy(col.alias("v"))
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") > 1)
-            .select(F.lit(check.model).alias("model"), F.lit(check.column).alias("column_name"),
-                    F.col("v").cast("string").alias("value"),
-                    F.col("occurrences").cast("bigint")))
-
-
-def orphan_values(check: Check, child: DataFrame, parent: DataFrame) -> DataFrame:
-    """Non-NULL child values with no equal parent value, with their row counts."""
-    col = F.col(check.column)
-    child_keys = (child.where(col.isNotNull()).groupBy(col.alias("v"))
-                  .agg(F.count(F.lit(1)).alias("rows")))
-    parent_keys = (parent.where(F.col(check.parent_column).isNotNull())
-                   .select(F.col(check.parent_column).alias("v")).distinct())
-    return (child_keys.join(parent_keys, "v", "left_anti")
-            .select(F.lit(check.model).alias("model"), F.lit(check.column).alias("column_name"),
-                    F.col("v").alias("value"), F.col("rows").cast("bigint")))
+        needed.setdefault(c.model, {}).setdefault(c.column, F.col(c.column))
+    for c in checks:
+        if c.parent:
+            needed.setdefault(c.parent, {}).setdefault(c.parent_column, F.col(c.parent_column))
+            needed[c.model][c.column] = F.col(c.column).cast(tables[c.parent].schema[c.parent_column].dataType)
+    keys = [tables[model].select(F.lit(model).alias("model"), F.explode(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("value")) for name, value in columns.items()])).alias("key"))
+        for model, columns in needed.items()]
+    every = reduce(DataFrame.unionByName, keys)
+    ensure_checkpoint_dir(every.sparkSession)
+    return every.groupBy("model", "key.column_name", "key.value").agg(F.count("*").alias("n")).checkpoint()
+
+
+def _checked(profile: DataFrame, checks: list[Check]) -> DataFrame:
+    """The profile's rows of the columns that ``checks`` name, with their place in the list."""
+    columns = profile.sparkSession.createDataFrame(pa.table({
+        "place": range(len(checks)), "model": [c.model for c in checks], "column_name": [c.column for c in checks],
+        "parent": pa.array([c.parent for c in checks], pa.string()),
+        "parent_column": pa.array([c.parent_column for c in checks], pa.string())}))
+    return profile.join(F.broadcast(columns), PROFILE)
+
+
+def _orphans(profile: DataFrame, checks: list[Check]) -> DataFrame:
+    """Non-NULL values of referencing columns without an equal value in the referenced one."""
+    referenced = profile.where("value is not null").select(
+        F.col("model").alias("parent"), F.col("column_name").alias("parent_column"), "value")
+    return _checked(profile.where("value is not null"), checks).join(referenced, ["parent", "parent_column", "value"], "left_anti")
 
 
 def assertion_suite(checks: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
@@ -85,32 +87,20 @@ def assertion_suite(checks: list[Check], tables: dict[str, DataFrame]) -> DataFr
     duplicated values (unique) or the number of orphan child rows
     (relationships).  Every check yields a row, passing or not.
     """
-    parts = []
-    nn = [c for c in checks if c.test == "not_null"]
-    if nn:
-        parts.append(not_null_counts(nn, tables).withColumn("test", F.lit("not_null")))
-    for c in checks:
-        if c.test == "unique":
-            dup = duplicate_values(c, tables[c.model])
-            parts.append(dup.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"),
-                F.col("failures").cast("bigint"), F.lit("unique").alias("test")))
-        elif c.test == "relationships":
-            orphans = orphan_values(c, tables[c.model], tables[c.parent])
-            parts.append(orphans.agg(F.sum("rows").alias("failures")).select(
-                F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"),
-                F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
-                F.lit("relationships").alias("test")))
-        elif c.test != "not_null":
-            raise ValueError(f"unknown test {c.test!r}")
-    out = reduce(DataFrame.unionByName, parts)
-    order = {(c.model, c.column, c.test): i for i, c in enumerate(checks)}
-    rank = F.create_map(*[x for (m, col, t), i in order.items()
-                          for x in (F.lit(f"{m}|{col}|{t}"), F.lit(i))])
-    key = F.concat_ws("|", "model", "column_name", "test")
-    return (out.select("model", "column_name", "test", "failures",
-                       (F.col("failures") == 0).alias("passed"))
-            .orderBy(rank[key]))
+    profile = key_profile(checks, tables)
+    found = {"not_null": lambda own: _checked(profile.where("value is null"), own).select("place", "n"),
+             "unique": lambda own: _checked(profile.where("value is not null and n > 1"), own).select("place", F.lit(1).alias("n")),
+             "relationships": lambda own: _orphans(profile, own).select("place", "n")}
+    numbered = {test: checks_of(checks, test) for test in TESTS}
+    failures = reduce(DataFrame.union, [
+        found[test](own).select(F.lit(test).alias("test"), "place", "n") for test, own in numbered.items() if own]) \
+        .groupBy("test", "place").agg(F.sum("n").alias("failures"))
+    every = profile.sparkSession.createDataFrame(pa.table({
+        "at": range(len(checks)), "test": [c.test for c in checks], "place": [numbered[c.test].index(c) for c in checks],
+        "model": [c.model for c in checks], "column_name": [c.column for c in checks]}))
+    count = F.coalesce("failures", F.lit(0)).cast("bigint")
+    return every.join(failures, ["test", "place"], "left").orderBy("at").select(
+        "model", "column_name", "test", count.alias("failures"), (count == 0).alias("passed"))
 
 
 # The thirteen assertions declared on the retail star and the starter models.
@@ -152,18 +142,22 @@ def checks_of(checks: list[Check], test: str) -> list[Check]:
 
 
 def not_null_report(checks: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
-    return not_null_counts(checks_of(checks, "not_null"), tables)
+    """model, column_name and failures (NULL rows) of every not-null check."""
+    return assertion_suite(checks_of(checks, "not_null"), tables).select("model", "column_name", "failures")
 
 
 def unique_report(checks: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName,
-                  [duplicate_values(c, tables[c.model]) for c in checks_of(checks, "unique")])
+    """Every non-NULL value that a column declared unique holds in two or more rows, and how often."""
+    own = checks_of(checks, "unique")
+    return _checked(key_profile(own, tables).where("value is not null and n > 1"), own).select(
+        "model", "column_name", "value", F.col("n").alias("occurrences"))
 
 
 def relationships_report(checks: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName,
-                  [orphan_values(c, tables[c.model], tables[c.parent])
-                   for c in checks_of(checks, "relationships")])
+    """Every value without its referenced row, and the rows that hold it; keys are whole numbers."""
+    own = checks_of(checks, "relationships")
+    return _orphans(key_profile(own, tables), own).select(
+        "model", "column_name", F.col("value").cast("bigint").alias("value"), F.col("n").alias("rows"))
 
 
 # Reference SQL (DuckDB dialect) for the sales assertions over the source

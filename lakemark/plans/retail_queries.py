@@ -20,8 +20,10 @@ from lakemark.operators.lake import Lake
 from lakemark.operators.warehouse import Warehouse
 from lakemark.plans import retail_jobs as jobs
 from lakemark.plans import retail_models as models
+from lakemark.plans import sales_jobs
 from lakemark.session import ensure_checkpoint_dir, new_workspace
 from lakemark.sources import shop_api
+from lakemark.sources.sales_db import SalesSource
 
 
 def read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,28 +111,31 @@ def stg_retail_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.dim_products(stg_retail_products(spark, tables_dir))
+    return stored(spark, "dim_products", models.dim_products(stg_retail_products(spark, tables_dir)))
 
 
 def dim_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.dim_users(stg_retail_users(spark, tables_dir))
+    return stored(spark, "dim_users", models.dim_users(stg_retail_users(spark, tables_dir)))
 
 
 def dim_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.dim_dates(stg_retail_dates(spark, tables_dir))
+    return stored(spark, "dim_dates", models.dim_dates(stg_retail_dates(spark, tables_dir)))
 
 
 def fct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.fct_orders(stg_retail_orders(spark, tables_dir), dim_dates(spark, tables_dir))
+    dates = models.dim_dates(stg_retail_dates(spark, tables_dir))
+    return stored(spark, "fct_orders", models.fct_orders(stg_retail_orders(spark, tables_dir), dates))
 
 
 def mart_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.mart_revenue_by_category(fct_orders(spark, tables_dir), dim_products(spark, tables_dir))
+    products = models.dim_products(stg_retail_products(spark, tables_dir))
+    return stored(spark, "mart_revenue_by_category", models.mart_revenue_by_category(fct_orders(spark, tables_dir), products))
 
 
 def mart_product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    baskets = fct_orders(spark, tables_dir).select("cart_id", "product_id").distinct().checkpoint()
+    lines = models.fct_orders(stg_retail_orders(spark, tables_dir), models.dim_dates(stg_retail_dates(spark, tables_dir)))
+    baskets = lines.select("cart_id", "product_id").distinct().checkpoint()
     return stored(spark, "mart_product_pairs", models.mart_product_pairs(baskets))
 
 
@@ -161,12 +166,12 @@ def starter_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _checked_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The models that the assertions read, each built once: every assertion scans its model."""
-    ensure_checkpoint_dir(spark)
-    starter = models.starter_union(spark)
-    built = {model.__name__: model(spark, tables_dir).checkpoint() for model in (dim_products, dim_users, fct_orders)}
-    return built | {"dim_dates": dim_dates(spark, tables_dir), "starter_union": starter,
-                    "starter_filter": models.starter_filter(starter)}
+    """The models that the assertions read; each is built once, as the assertions scan it once."""
+    starter, dates = models.starter_union(spark), models.dim_dates(stg_retail_dates(spark, tables_dir))
+    return {"dim_products": models.dim_products(stg_retail_products(spark, tables_dir)),
+            "dim_users": models.dim_users(stg_retail_users(spark, tables_dir)), "dim_dates": dates,
+            "fct_orders": models.fct_orders(stg_retail_orders(spark, tables_dir), dates),
+            "starter_union": starter, "starter_filter": models.starter_filter(starter)}
 
 
 def dq_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,6 +221,8 @@ def retail_fact_incremental_append(spark: SparkSession, tables_dir: str) -> Data
 
 
 def dimension_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the core dimensions of both families, each in its own warehouse; returns the retail products."""
+    sales_jobs.refresh_dimensions(SalesSource.from_parquet(spark, tables_dir), *workspace(spark, "sales_dimension_refresh"))
     _, wh, _ = _loaded(spark, tables_dir, "dimension_refresh")
     return wh.table("core", "dim_products")
 

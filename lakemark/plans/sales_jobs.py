@@ -211,6 +211,13 @@ class SalesLoader:
         return results
 
 
+def refresh_dimensions(source: SalesSource, lake: Lake, wh: Warehouse, run_day: dt.date | None = None) -> dict[str, int]:
+    """Copy, stage and replace the four core dimensions without touching the fact; rows of each table."""
+    extract_dimensions(source, lake, run_day or utc_today())
+    loader = SalesLoader(lake, wh)
+    return {table: loader.load_table(table) for table in DIMENSIONS}
+
+
 def sales_load_job(lake: Lake, wh: Warehouse) -> list[tuple]:
     """Load once; one (table_name, action, rows, skipped) row per core table."""
     status = JobStatus()

@@ -196,6 +196,6 @@ def test_all_snapshots_versus_latest(spark):
     lake.land(df, "retail", "products", DAY + dt.timedelta(days=7))
     every = lake.scan_all("retail", "products")
     assert every.count() == 8
-    dup = quality.duplicate_values(quality.Check("products", "product_id", "unique"), every)
+    dup = quality.unique_report([quality.Check("products", "product_id", "unique")], {"products": every})
     assert dup.count() == 4
     assert lake.scan_latest("retail", "products").count() == 4

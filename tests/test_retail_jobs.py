@@ -67,7 +67,7 @@ def test_one_failed_table_fails_the_job_after_the_others(spark, data_dir, monkey
     pages = read_pages(spark, f"{data_dir}/sf0.001")
     users = flatten.users_from_classified
     monkeypatch.setattr(flatten, "users_from_classified",
-                        lambda rows: users(rows).withColumn("city", F.raise_error(F.lit("offline")).cast("string")))
+                        lambda rows, keep=(): users(rows, keep).withColumn("city", F.raise_error(F.lit("offline")).cast("string")))
     lake, wh = workspace(spark, "t_failed_table")
     with pytest.raises(retail_jobs.StepFailed, match="extract users.*offline"):
         retail_jobs.retail_extract_job(spark, pages, lake)
