@@ -70,6 +70,7 @@ class Warehouse:
         self._schemas_created = False
         self._load_ids: dict[str, str] = {}
         self._recorded_ids: set[str] = set()
+        self._batch_keys: set[str] = set()
 
     def db(self, schema: str) -> str:
         if schema not in self.SCHEMAS:
@@ -124,6 +125,7 @@ class Warehouse:
             records = self._control.read()
             self._ledger_cache = [tuple(r[f] for f in LEDGER_SCHEMA.fieldNames()) for r in records]
             self._recorded_ids = {r[LOAD_ID] for r in records if r[LOAD_ID]}
+            self._batch_keys = {r["batch_key"] for r in records if r.get("batch_key")}
         return self._ledger_cache
 
     def ledger(self) -> DataFrame:
@@ -146,15 +148,20 @@ class Warehouse:
             return
         self.record_ledger_rows(rows)
 
-    def record_ledger_rows(self, rows: list[tuple]) -> None:
-        """Publish ledger rows (in LEDGER_SCHEMA order) together, in one record file."""
+    def record_ledger_rows(self, rows: list[tuple], batch_key: str | None = None) -> None:
+        """Publish ledger rows (in LEDGER_SCHEMA order) together, in one record file.
+
+        ``batch_key`` names a batch that must never be loaded again.
+        """
         if not rows:
             return
         ledger = self._ledger()
-        self._control.append([dict(zip(LEDGER_SCHEMA.fieldNames(), r)) | {LOAD_ID: self._load_ids.get(r[0])} for r in rows],
+        self._control.append([dict(zip(LEDGER_SCHEMA.fieldNames(), r)) 
+                               | {LOAD_ID: self._load_ids.get(r[0]), "batch_key": batch_key} for r in rows],
                              f"{int(rows[0][1]):012d}")
         ledger.extend(rows)
         self._recorded_ids |= {self._load_ids[r[0]] for r in rows if r[0] in self._load_ids}
+        self._batch_keys |= {batch_key} - {None}
 
     def next_load_no(self) -> int:
         return max((r[1] for r in self._ledger()), default=0) + 1
@@ -217,6 +224,30 @@ class Warehouse:
         after = max([m for m in (mark_value, new_mark) if m is not None], default=None)
         return LoadResult(table, "append", rows, staged_n - rows), after
 
+    def append_batch(self, table: str, rows: DataFrame, batch_key: str, mark_column: str) -> LoadResult | None:
+        """Add all rows of a batch to a core fact whatever their mark, once for each ``batch_key``.
+
+        The key is recorded together with the load, so a batch that comes
+        again after a stop is skipped if it was recorded, and loaded if not.
+        """
+        self.create_schemas()
+        self._ledger()
+        if batch_key in self._batch_keys:
+            return None
+        load_id, obs = uuid.uuid4().hex, Observation()
+        rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(mark_column).alias("mark")) \
+            .withColumn(LOAD_ID, F.lit(load_id))
+        if self.exists("core", table):
+            rows.select(*self.table("core", table).columns, LOAD_ID).write.mode("append").insertInto(self.name("core", table))
+        else:
+            rows.write.format("parquet").partitionBy(LOAD_ID).saveAsTable(self.name("core", table))
+        result = LoadResult(table, "stream", int(obs.get.get("rows", 0) or 0))
+        marks = [m for m in (self.fact_mark(table), obs.get.get("mark")) if m is not None]
+        self._load_ids[table] = load_id
+        self.record_ledger_rows([(table, self.next_load_no(), result.action, result.rows, 0, max(map(str, marks), default=None), [])],
+                                batch_key)
+        return result
+
     def add_columns(self, table: str, columns: StructType) -> list[str]:
         """Add the columns that a core fact lacks, NULL in the rows it holds; returns their names."""
         known = {c.lower() for c in self.table("core", table).columns}

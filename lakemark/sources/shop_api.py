@@ -70,17 +70,23 @@ def parse_bodies(pages: DataFrame) -> DataFrame:
 
     ``records`` is NULL when the body does not hold a list under the
     endpoint's collection name; ``total`` is NULL unless an integer.  Each
-    body is parsed once.
+    body is parsed once, but for pages with records that are no objects: the
+    first parse gives a plain string without its quotes, like other values.
     """
     keep = [c for c in pages.columns if c != "body"]
     # As the only element of a list, since the parser stops at the end of a value whatever follows it.
-    parsed = pages.select(*keep, F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{_BODY_SCHEMA}>").alias("list")) \
+    parsed = pages.select(*keep, "body", F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{_BODY_SCHEMA}>").alias("list")) \
         .withColumn("p", F.when(F.size("list") == 1, F.get("list", F.lit(0))))
     keys = F.create_map(*[x for e, c in ENDPOINT_COLLECTIONS.items() for x in (F.lit(e), F.lit(c))])
     coll = keys[F.col("endpoint")]
     records = F.when(coll == "products", F.col("p.products")) \
         .when(coll == "users", F.col("p.users")).when(coll == "carts", F.col("p.carts"))
-    return (parsed.select(*keep, records.alias("records"), F.col("p.total").alias("total"))
+    texts = F.coalesce(*[F.when(coll == c, F.expr(
+        f"transform(try_variant_get(try_parse_json(body), '$.{c}', 'array<variant>'), record -> to_json(record))"))
+        for c in ENDPOINT_COLLECTIONS.values()])
+    all_objects = F.forall("records", lambda record: F.coalesce(record.startswith("{"), F.lit(False)))
+    return (parsed.select(*keep, "body", records.alias("records"), F.col("p.total").alias("total"))
+            .select(*keep, F.when(F.col("records").isNull() | all_objects, F.col("records")).otherwise(texts).alias("records"), "total")
             .withColumn("n_records", F.when(F.col("records").isNotNull(), F.size("records"))))
 
 

@@ -3,11 +3,11 @@
 The source publishes newly visible fact rows as Parquet files in a landing
 folder; a Structured Streaming query picks them up.
 
-* :func:`start_fact_ingest` appends each micro-batch to the core fact as
-  its own folder ``stream_batch=<epoch>``, written with overwrite.  A batch
-  replayed after a failure (same epoch, same input files, as recorded in the
-  checkpoint) replaces its folder instead of adding rows again, so every
-  source row lands exactly once, late rows and NULL sale days included.
+* :func:`start_fact_ingest` appends each micro-batch to the warehouse's core
+  fact, as a load of its own that the load ledger records under the batch's
+  number.  A batch replayed after a failure (same number, same input files, as
+  recorded in the checkpoint) counts once, so every source row lands exactly
+  once, late rows and NULL sale days included.
 * :func:`start_channel_totals` keeps per-channel totals in the query's
   checkpointed state and rewrites the small result table after each batch.
 
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakemark.operators.warehouse import Warehouse
 from lakemark.sources.sales_db import FACT_COLUMNS, lower_case_columns
 
 SOURCE_SCHEMA = ("PROD_ID bigint, CUST_ID bigint, CHANNEL_ID bigint, PROMO_ID bigint, "
@@ -43,26 +44,25 @@ def fact_rows(stream: DataFrame) -> DataFrame:
                          for c in FACT_COLUMNS])
 
 
-def start_fact_ingest(stream: DataFrame, fact_path: str, checkpoint: str) -> StreamingQuery:
+def start_fact_ingest(stream: DataFrame, wh: Warehouse, checkpoint: str) -> StreamingQuery:
     """Append every available source row to the core fact, then stop.
 
     Uses the available-now trigger: all files present at start are
     processed in micro-batches of ``maxFilesPerTrigger`` files, and the query
     ends; starting it again later picks up only new files.
     """
+    rows = fact_rows(stream)
+    # The fact exists from the start, also when nothing has arrived yet.
+    wh.append_batch("fct_sales", wh.spark.createDataFrame([], rows.schema), checkpoint, "time_id")
+
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{fact_path}/stream_batch={epoch_id}")
+        wh.append_batch("fct_sales", batch, f"{checkpoint}/{epoch_id}", "time_id")
 
-    return (fact_rows(stream).writeStream.foreachBatch(write_batch)
+    return (rows.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The streamed core fact (all committed micro-batch folders)."""
-    return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
-
-
 def start_channel_totals(stream: DataFrame, channels: DataFrame, totals_path: str,
                          checkpoint: str) -> StreamingQuery:
     """Keep total ``amount_sold`` per channel description up to date.

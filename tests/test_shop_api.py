@@ -43,6 +43,13 @@ def test_complete_runs_return_every_record(spark, total, pages):
     assert audit.complete and audit.total == total and audit.records_received == total
 
 
+def test_records_keep_their_json_text(spark):
+    records = ["plain", "12", 12, None, {"id": 1}, [2], "{}", True]
+    pages = _pages(spark, [(1, "/users", len(records), [(0, len(records), 200, records)])])
+    found = shop_api.paged_records(pages).orderBy("record_pos").collect()
+    assert [json.loads(r.record) for r in found] == records
+
+
 def test_short_middle_page_makes_run_incomplete(spark):
     df = _pages(spark, [(1, "/users", 250, [(0, 100, 200), (100, 99, 200), (200, 50, 200)])])
     assert shop_api.paged_records(df).count() == 0

@@ -3,6 +3,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+from lakemark.operators.warehouse import Warehouse
 from lakemark.session import new_workspace
 from lakemark.streaming import cart_stream, sales_stream
 
@@ -25,15 +26,20 @@ def test_sales_ingest_and_totals_survive_a_restart(spark):
     rows = _sales_rows()
     channels = spark.createDataFrame([(1, "Direct"), (2, "Web"), (3, "web")],
                                      "CHANNEL_ID bigint, CHANNEL_DESC string")
+    wh = Warehouse(spark, f"{root}/warehouse", "t_stream")
     for wave, part in enumerate((rows[:3], rows[3:])):
         spark.createDataFrame(part, sales_stream.SOURCE_SCHEMA).write.parquet(f"{root}/landing/wave={wave}")
         q1 = sales_stream.start_fact_ingest(sales_stream.read_landing(spark, f"{root}/landing"),
-                                            f"{root}/fact", f"{root}/ckpt_fact")
+                                            wh, f"{root}/ckpt_fact")
         q1.awaitTermination()
         q2 = sales_stream.start_channel_totals(sales_stream.read_landing(spark, f"{root}/landing"), channels,
                                                f"{root}/totals", f"{root}/ckpt_totals")
         q2.awaitTermination()
-    fact = sales_stream.read_fact(spark, f"{root}/fact").collect()
+    # A batch that comes again after a stop is known from the ledger, also to a new process.
+    wh = Warehouse(spark, wh.root, wh.prefix)
+    assert wh.append_batch("fct_sales", wh.table("core", "fct_sales"), f"{root}/ckpt_fact/0", "time_id") is None
+    assert wh.fact_mark("fct_sales") == "2020-03-02"
+    fact = wh.table("core", "fct_sales").collect()
     assert len(fact) == 5
     assert sum(1 for r in fact if r.time_id is None) == 1
     totals = [tuple(r) for r in sales_stream.read_totals(spark, f"{root}/totals").collect()]
