@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from lakemark.functions.calendar import calendar_per_day
 from lakemark.operators import flatten, quality
+from lakemark.operators.fs import ControlLog
 from lakemark.operators.history import extend_history
 from lakemark.operators.lake import Lake, NoSnapshotError
 from lakemark.operators.warehouse import LoadResult, Warehouse
@@ -62,19 +63,25 @@ class StepFailed(RuntimeError):
 
 @dataclass
 class JobStatus:
-    """Per-step status of a job: (step, outcome, detail)."""
+    """Per-step status of a job: (step, outcome, detail); with a ``log``, each is stored as its step ends."""
 
     steps: list[tuple[str, str, str]] = field(default_factory=list)
+    log: ControlLog | None = None
+
+    def _ended(self, step: str, outcome: str, detail: str) -> None:
+        self.steps.append((step, outcome, detail))
+        if self.log:
+            self.log.append([{"step": step, "outcome": outcome, "detail": detail}], f"{len(self.steps):06d}")
 
     def ok(self, step: str, detail: str = "") -> None:
-        self.steps.append((step, "ok", detail))
+        self._ended(step, "ok", detail)
 
     def failed(self, step: str, detail: str) -> None:
-        self.steps.append((step, "failed", detail))
+        self._ended(step, "failed", detail)
 
     def missing(self, step: str, detail: str) -> None:
         """Record that a step had nothing to work on, which fails no job."""
-        self.steps.append((step, "missing", detail))
+        self._ended(step, "missing", detail)
 
     def attempt(self, step: str, action: Callable[[], T]) -> T | None:
         """Result of ``action``; an error is recorded and gives None, so that other steps go on."""
@@ -339,9 +346,11 @@ def elt_retail(spark: SparkSession, pages: DataFrame, lake: Lake, wh: Warehouse)
     """Extract and load per fetch day, transform, then run the thirteen assertions.
 
     Independent steps run even when one fails; the job then raises
-    :class:`StepFailed` with every step's status.
+    :class:`StepFailed` with every step's status.  Every run stores its
+    statuses in a log of its own under ``_runs`` in the lake.
     """
-    status, suite = JobStatus(), None
+    started = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    status, suite = JobStatus(log=ControlLog(spark, f"{lake.root}/_runs/retail-{started}")), None
     retail_extract_and_load(spark, pages, lake, wh, status)
     if len(stage_retail(lake, wh, status)) < len(RETAIL_TABLES):
         status.failed("transform", "staging failed")

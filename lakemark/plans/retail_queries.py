@@ -86,9 +86,7 @@ def date_dimension(spark: SparkSession, tables_dir: str,
 def _newest(spark: SparkSession, tables_dir: str, endpoint: str) -> DataFrame:
     """The endpoint's rows of its newest day with a complete run; no row without one."""
     own = read_pages(spark, tables_dir).where(F.col("endpoint") == endpoint)
-    runs = shop_api.complete_runs(own)
-    newest = max((day for _, day in runs), default=None)
-    records = shop_api.paged_records(own, [run for run in runs if run[1] == newest])
+    records = shop_api.paged_records(own, shop_api.newest_complete_runs(own))
     return jobs.flatten_for(endpoint, flatten.classify_records(records))
 
 

@@ -1,4 +1,4 @@
-"""Sales models: staging views, and marts on revenue by month and on the value of each customer."""
+"""Sales models: staging views, and marts on revenue by month, on the value of each customer and on who comes back."""
 
 from __future__ import annotations
 
@@ -55,6 +55,24 @@ def mart_customer_value(star: SalesStar) -> DataFrame:
         F.coalesce("sale_days", F.lit(0)).cast("bigint").alias("sale_days"), "total_sold", "top_category")
 
 
+def mart_customer_cohorts(star: SalesStar) -> DataFrame:
+    """Of the customers who first bought in a month: how many bought in each month since, and for how much.
+
+    Every sale with a day counts as buying, returns included.  Sales are
+    first summed per customer and month, so a frequent customer is a few rows
+    from then on.
+    """
+    months = star.fact.where("time_id is not null").groupBy("cust_id", F.to_date(F.trunc("time_id", "month")).alias("month")) \
+        .agg(F.sum("amount_sold").alias("sold"))
+    cohorts = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("cust_id"))) \
+        .groupBy("cohort_month", "month").agg(F.count("*").alias("customers"), F.sum("sold").cast(MONEY).alias("total_sold"))
+    later = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    return cohorts.select(
+        "cohort_month", later.cast("bigint").alias("months_after"),
+        F.max(F.when(later == 0, F.col("customers"))).over(Window.partitionBy("cohort_month")).alias("cohort_customers"),
+        "customers", "total_sold")
+
+
 STAGING_MODELS = ("channels", "customers", "products", "times", "sales")
 
 
@@ -109,6 +127,17 @@ SELECT CAST(c.CUST_ID AS BIGINT) AS cust_id, t.first_sale, t.last_sale,
 FROM sh_customers c LEFT JOIN totals t USING (CUST_ID) LEFT JOIN favourites f USING (CUST_ID)
 """
 
+MART_CUSTOMER_COHORTS_SQL = """
+WITH bought AS (
+  SELECT CUST_ID, date_trunc('month', TIME_ID) AS month, AMOUNT_SOLD,
+         date_trunc('month', MIN(TIME_ID) OVER (PARTITION BY CUST_ID)) AS cohort
+  FROM sh_sales WHERE TIME_ID IS NOT NULL),
+sizes AS (SELECT cohort, COUNT(DISTINCT CUST_ID) AS cohort_customers FROM bought GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort_month, datediff('month', cohort, month) AS months_after, cohort_customers,
+       COUNT(DISTINCT CUST_ID) AS customers, CAST(SUM(AMOUNT_SOLD) AS DECIMAL(20,2)) AS total_sold
+FROM bought JOIN sizes USING (cohort) GROUP BY cohort, month, cohort_customers
+"""
+
 SALES_TRANSFORM_JOB_SQL = f"""
 SELECT 'stg_sales_channels' AS model, COUNT(*) AS rows FROM sh_channels
 UNION ALL SELECT 'stg_sales_customers', COUNT(*) FROM sh_customers

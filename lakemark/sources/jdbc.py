@@ -1,10 +1,11 @@
 """Parallel JDBC reads.
 
-A table is read in ``num_partitions`` range partitions of a numeric, date or
-timestamp column.  Only the column's bounds reach the driver (one pushed-down
-MIN/MAX query); rows are fetched by the executors, ``fetch_size`` rows per
-round trip.  Filters applied to the returned DataFrame are pushed into each
-partition's WHERE clause by Spark.
+A table is read in ``num_partitions`` buckets of a hash over a few whole-number
+columns, one query each, so that a frequent value of one column is still
+spread over all buckets.  Rows are fetched by the executors, ``fetch_size``
+rows per round trip, and nothing has to be asked of the database first.
+Filters applied to the returned DataFrame are pushed into each query's WHERE
+clause by Spark.
 
 Options such as ``user``, ``password``, ``driver`` and wallet or TLS
 properties pass straight through to the JDBC driver.  ``customSchema`` can pin
@@ -16,28 +17,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def jdbc_bounds(spark: SparkSession, url: str, table: str, column: str,
-                options: dict[str, str]) -> tuple[object, object]:
-    """MIN and MAX of ``column``, computed by the database."""
-    query = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
-    row = (spark.read.format("jdbc").options(**options)
-           .option("url", url).option("query", query).load().first())
-    return row[0], row[1]
+def bucket_predicates(columns: list[str], buckets: int) -> list[str]:
+    """SQL conditions of which every row meets exactly one, whatever its values, NULL included.
+
+    Only functions that databases share are used.  Factors are primes, so
+    that rows equal in all columns but one still differ in their bucket.
+    """
+    factors = [1, 7919, 104729, 1299709]
+    if not 0 < len(columns) <= len(factors):
+        raise ValueError(f"between 1 and {len(factors)} columns are needed, got {columns}")
+    mixed = " + ".join(f"COALESCE(MOD({column}, 1000003), 1) * {factor}" for column, factor in zip(columns, factors))
+    return [f"MOD(ABS({mixed}), {buckets}) = {bucket}" for bucket in range(buckets)]
 
 
 def jdbc_table(spark: SparkSession, url: str, table: str,
                options: dict[str, str] | None = None,
-               partition_column: str | None = None, num_partitions: int = 8,
+               bucket_columns: list[str] | None = None, num_partitions: int = 8,
                fetch_size: int = 50_000) -> DataFrame:
-    """Read ``table`` over JDBC, in range partitions when a column is given."""
-    opts = dict(options or {})
-    reader = (spark.read.format("jdbc").options(**opts)
-              .option("url", url).option("dbtable", table)
-              .option("fetchsize", str(fetch_size)))
-    if partition_column and num_partitions > 1:
-        lo, hi = jdbc_bounds(spark, url, table, partition_column, opts)
-        if lo is not None and hi is not None and lo != hi:
-            reader = (reader.option("partitionColumn", partition_column)
-                      .option("lowerBound", str(lo)).option("upperBound", str(hi))
-                      .option("numPartitions", str(num_partitions)))
-    return reader.load()
+    """Read ``table`` over JDBC, in parallel buckets when columns for them are given."""
+    properties = dict(options or {}) | {"fetchsize": str(fetch_size)}
+    if bucket_columns and num_partitions > 1:
+        return spark.read.jdbc(url, table, predicates=bucket_predicates(bucket_columns, num_partitions), properties=properties)
+    return spark.read.jdbc(url, table, properties=properties)

@@ -85,12 +85,12 @@ class SalesSource:
     def from_jdbc(cls, spark: SparkSession, url: str, schema: str = "SH",
                   options: dict[str, str] | None = None,
                   fact_partitions: int = 8, fetch_size: int = 50_000,
-                  fact_partition_column: str = "PROD_ID") -> "SalesSource":
+                  fact_bucket_columns: tuple[str, ...] = ("PROD_ID", "CUST_ID")) -> "SalesSource":
         """A live database read over JDBC.
 
         Credentials, wallet and driver settings pass through ``options``.  The
-        fact is read in ``fact_partitions`` parallel range partitions on a
-        numeric column whose bounds come from one pushed-down MIN/MAX query.
+        fact is read in ``fact_partitions`` parallel buckets by a hash of its
+        keys, so the rows of a frequent product or customer are shared out.
         """
         from lakemark.sources.jdbc import jdbc_table
         opts = dict(options or {})
@@ -98,7 +98,7 @@ class SalesSource:
         def read(name: str) -> DataFrame:
             table = f"{schema}.{SALES_TABLES[name][3:].upper()}" if schema else SALES_TABLES[name]
             if name == "sales":
-                return jdbc_table(spark, url, table, opts, partition_column=fact_partition_column,
+                return jdbc_table(spark, url, table, opts, bucket_columns=list(fact_bucket_columns),
                                   num_partitions=fact_partitions, fetch_size=fetch_size)
             return jdbc_table(spark, url, table, opts, fetch_size=fetch_size)
         return cls(spark, read)

@@ -172,6 +172,22 @@ def complete_runs(pages: DataFrame) -> list[tuple[int, dt.date]]:
     return [tuple(run) for run in found]
 
 
+def newest_complete_runs(pages: DataFrame) -> list[tuple[int, dt.date]]:
+    """The complete runs of the newest day that has any.
+
+    Days are checked from the newest back, so the bodies of older days are
+    not parsed unless the newer ones have no complete run.
+    """
+    days: dict[dt.date, list[int]] = {}
+    for run, day in run_summary(pages).select("run_id", "snapshot_date").collect():
+        days.setdefault(day, []).append(run)
+    for day in sorted(days, reverse=True):
+        found = complete_runs(pages.where(F.col("run_id").isin(days[day])))
+        if found:
+            return found
+    return []
+
+
 def paged_records(pages: DataFrame, complete: list[tuple[int, dt.date]] | None = None) -> DataFrame:
     """Every record of every complete run, in page order.
 

@@ -144,3 +144,12 @@ def test_every_record_accounted_once(spark, data_dir):
     n_valid = (flatten.products_from_classified(c).count() + flatten.users_from_classified(c).count()
                + c.where("endpoint = '/carts' AND reason IS NULL").count())
     assert n_valid + flatten.quarantined(c).count() == records.count()
+
+
+def test_newest_complete_runs_stop_at_the_first_day_that_has_one(spark, monkeypatch):
+    pages = _pages(spark, [(run, "/users", 2, [(0, 1 if run == 4 else 2, 200)]) for run in (1, 2, 3, 4)]) \
+        .withColumn("fetched_at", F.expr("fetched_at + make_dt_interval(cast(run_id AS int))"))
+    checked, check = [], shop_api.complete_runs
+    monkeypatch.setattr(shop_api, "complete_runs", lambda own: checked.append(own.count()) or check(own))
+    assert shop_api.newest_complete_runs(pages) == [(3, dt.date(2024, 12, 5))] and len(checked) == 2
+    assert shop_api.newest_complete_runs(pages.where("run_id = 4")) == []

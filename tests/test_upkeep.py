@@ -23,6 +23,7 @@ def _rows(df):
 @pytest.mark.parametrize("query,sql", [
     (sales_queries.mart_sales_monthly, sales_marts.MART_SALES_MONTHLY_SQL),
     (sales_queries.mart_customer_value, sales_marts.MART_CUSTOMER_VALUE_SQL),
+    (sales_queries.mart_customer_cohorts, sales_marts.MART_CUSTOMER_COHORTS_SQL),
     (sales_queries.sales_transform_job, sales_marts.SALES_TRANSFORM_JOB_SQL),
     (sales_queries.sales_backfill_job, sales_upkeep.SALES_BACKFILL_JOB_SQL),
     (sales_queries.lake_compaction_job, sales_upkeep.LAKE_COMPACTION_JOB_SQL),
