@@ -134,7 +134,7 @@ def encoded(text: str | Column, model: bytes) -> Column:
     return segment(text_or_empty(text))
 
 
-def encoder(model: bytes, entries: int = 1_000_000) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+def encoder(model: bytes, entries: int = 700_000) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
     """A function for use in tasks: the ids of some texts in a row, and their number for each text.
 
     Without decoded texts, the table can hold more ``entries`` in the same memory.
