@@ -84,6 +84,11 @@ def _slots(sources: DataFrame, slots: int) -> DataFrame:
     return _running(taken, ["number"], "group", ["slot"], "one", "rank").select("slot", "number", "rank")
 
 
+def _identity() -> Column:
+    """Tells rows apart by id, source and text, also where a NULL and a value have changed places."""
+    return F.struct(row_key("doc_id", "source", "text").alias("values"), F.col("source").isNull().alias("sourceless"))
+
+
 def schedule(docs: DataFrame, weights: list[float], block_words: int = BLOCK_WORDS,
              max_passes: int = MAX_PASSES) -> tuple[DataFrame, DataFrame]:
     """Documents with their targets, and what the slots take from them.
@@ -94,7 +99,7 @@ def schedule(docs: DataFrame, weights: list[float], block_words: int = BLOCK_WOR
     of that document.  Reruns give the same schedule.
     """
     sized = land(docs.select("doc_id", "source", word_count("text").alias("size"),
-                             row_key("doc_id", "source", "text").alias("key"))
+                             _identity().alias("key"))
                  .withColumn("id", F.monotonically_increasing_id()), "sizes")
     targets = source_targets(sized, weights, max_passes)
     sources = land(targets.withColumn("number", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))),
@@ -130,18 +135,24 @@ def schedule(docs: DataFrame, weights: list[float], block_words: int = BLOCK_WOR
 
 
 def words_taken(docs: DataFrame, weights: list[float]) -> DataFrame:
-    """Per row of ``docs``: doc_id, size, source_size, target and taken (words, repeats counted)."""
+    """Per row of ``docs``: doc_id, size, source_size, target, taken (words, repeats counted) and first_slot.
+
+    ``first_slot`` is the first block of the schedule with words of the row,
+    NULL if none is taken.
+    """
     rows, taken = schedule(docs, weights)
-    sums = taken.groupBy("id").agg(F.sum(F.col("last_word") - F.col("first_word")).alias("taken"))
+    sums = taken.groupBy("id").agg(F.sum(F.col("last_word") - F.col("first_word")).alias("taken"),
+                                    F.min("slot").alias("first_slot"))
     return rows.join(sums, "id", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot")
 
 
 def mixed(docs: DataFrame, weights: list[float]) -> DataFrame:
     """``docs`` as the schedule mixes them: whole documents, repeated or left out, in its order.
 
     A document comes once for each pass that takes at least half of its
-    words.  Documents without words count for no source and stay.
+    words.  Documents without words count for no source and stay.  Rows
+    that repeat an id, source and text come as often as the first of them.
     """
     rows, taken = schedule(docs, weights)
     one_each = rows.groupBy("key").agg(F.min("id").alias("id"), F.first("size").alias("size"))
@@ -149,5 +160,5 @@ def mixed(docs: DataFrame, weights: list[float]) -> DataFrame:
         F.min("slot").alias("slot"), F.sum(F.col("last_word") - F.col("first_word")).alias("words"))
     chosen = one_each.join(copies, "id").where("words * 2 >= size").select("key", "slot") \
         .unionByName(one_each.where("size = 0").select("key", F.lit(0).cast("long").alias("slot")))
-    texts = docs.select(F.struct("*").alias("doc"), row_key("doc_id", "source", "text").alias("row"))
+    texts = docs.select(F.struct("*").alias("doc"), _identity().alias("row"))
     return texts.join(chosen, texts["row"] == chosen["key"]).orderBy("slot", "key").select("doc.*")

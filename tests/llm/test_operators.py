@@ -92,6 +92,14 @@ def test_mix_meets_its_targets(docs, spark):
     assert mixing.words_taken(docs.where(F.lit(False)), [1, 2, 3]).count() == 0
 
 
+def test_mix_tells_swapped_nulls_apart(spark):
+    rows = [(9, "b", None), (9, None, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(map(tuple, mixing.mixed(docs, [1, 2, 3]).collect()), key=str) == sorted(rows, key=str)
+    found = {r.size: (r.taken, r.first_slot) for r in mixing.words_taken(docs, [1, 2, 3]).collect()}
+    assert found == {1: (1, 0), 0: (0, None)}
+
+
 def test_archive_round_trip(spark, tmp_path):
     large = "<p>é</p>" * 300
     rows = [(1, "http://a/ b", large), (5, None, large), (3, "u", large), (4, "u", "small"), (6, "u", "small"),
