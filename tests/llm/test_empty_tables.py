@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakemark.llm import queries
@@ -20,7 +21,9 @@ def empty_tables(spark, data_dir, tmp_path_factory):
 @pytest.mark.parametrize("query", [
     queries.archived_pages, queries.shared_lines_dropped, queries.nearest_vectors, queries.document_secrets,
     queries.document_fingerprints, queries.encoded_documents, queries.source_mix, queries.near_duplicate_groups,
-    queries.training_sequences, queries.quality_scores, corpus_pipeline.run])
+    queries.training_sequences, queries.quality_scores, queries.common_phrases, queries.packed_documents,
+    lambda spark, folder: queries.document_proofs(spark.read.parquet(f"{folder}/documents.parquet"), F.col("text")),
+    corpus_pipeline.run])
 def test_no_rows_in_no_rows_out(spark, empty_tables, query):
     found = query(spark, empty_tables)
     assert found.columns and found.collect() == []
