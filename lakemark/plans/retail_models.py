@@ -114,6 +114,26 @@ def mart_product_pairs(baskets: DataFrame) -> DataFrame:
 STARTER_SCHEMA = StructType([StructField("id", IntegerType(), True)])
 
 
+def mart_price_check(lines: DataFrame, products_history: DataFrame) -> DataFrame:
+    """Per fetch day and product: cart lines, those charged another price than the catalogue's, and both sums.
+
+    ``lines`` are the cart lines of all fetch days.  The catalogue price is
+    that of the product's version valid on the lines' day; lines without one
+    drop out.  Lines are summed per price before they meet the versions.
+    """
+    charged = lines.groupBy("snapshot_date", "product_id", "price").agg(
+        F.count("*").alias("lines"), F.sum("total").alias("total"),
+        F.sum(F.col("quantity").cast("decimal(19,0)")).alias("quantity"))
+    versions = products_history.select("product_id", F.col("price").alias("list_price"), "valid_from", "valid_to")
+    valid = (F.col("valid_from") <= F.col("snapshot_date")) \
+        & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("snapshot_date")))
+    off = F.when(~F.col("price").eqNullSafe(F.col("list_price")), F.col("lines")).otherwise(0)
+    return charged.join(versions, "product_id").where(valid).groupBy("snapshot_date", "product_id", "list_price").agg(
+        F.sum("lines").alias("cart_lines"), F.sum(off).alias("lines_off"),
+        F.sum("total").cast("decimal(28,2)").alias("total_charged"),
+        (F.sum("quantity") * F.col("list_price")).cast("decimal(38,2)").alias("total_at_list"))
+
+
 def starter_union(spark: SparkSession) -> DataFrame:
     """Shipped scaffolding: the id 1 and a NULL id, as a bag union."""
     one = spark.createDataFrame([(1,)], STARTER_SCHEMA)

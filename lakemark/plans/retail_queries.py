@@ -144,6 +144,11 @@ def retail_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.table("core", "products_history")
 
 
+def mart_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored(spark, "mart_price_check", models.mart_price_check(
+        explode_cart_lines(spark, tables_dir), retail_dimension_history(spark, tables_dir)))
+
+
 def _transformed(spark: SparkSession, tables_dir: str, name: str) -> Warehouse:
     """A warehouse after the whole retail transform of the newest snapshots."""
     lake, wh = workspace(spark, name)
@@ -487,6 +492,15 @@ FROM baskets a JOIN baskets b ON a.cart_id = b.cart_id AND a.product_id < b.prod
 JOIN single sa ON sa.product_id = a.product_id JOIN single sb ON sb.product_id = b.product_id
 GROUP BY 1, 2
 """
+MART_PRICE_CHECK_SQL = f"""
+SELECT l.snapshot_date, l.product_id, v.price AS list_price, COUNT(*) AS cart_lines,
+       COUNT(*) FILTER (l.price <> v.price) AS lines_off, CAST(SUM(l.total) AS DECIMAL(28,2)) AS total_charged,
+       CAST(SUM(l.quantity * CAST(v.price AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS total_at_list
+FROM ({EXPLODE_CART_LINES_SQL}) l JOIN ({RETAIL_DIMENSION_HISTORY_SQL}) v
+  ON v.product_id = l.product_id AND v.valid_from <= l.snapshot_date
+  AND (v.valid_to IS NULL OR v.valid_to > l.snapshot_date)
+GROUP BY l.snapshot_date, l.product_id, v.price
+"""
 STARTER_UNION_SQL = "SELECT CAST(1 AS INTEGER) AS id UNION ALL SELECT CAST(NULL AS INTEGER)"
 STARTER_FILTER_SQL = "SELECT CAST(1 AS INTEGER) AS id"
 

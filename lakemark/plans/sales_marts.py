@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +75,43 @@ def mart_customer_cohorts(star: SalesStar) -> DataFrame:
         "customers", "total_sold")
 
 
+# The columns of each hierarchy, from its first level down.
+CUBE_HIERARCHIES = {
+    "time": ("calendar_year", "calendar_quarter_number", "calendar_month_number"),
+    "product": ("prod_category", "prod_subcategory"),
+    "channel": ("channel_class", "channel_desc"),
+}
+
+
+def mart_sales_cube(star: SalesStar) -> DataFrame:
+    """Rows, units, revenue and buyers at every level of the calendar, the products and the channels.
+
+    Each level adds a column of its hierarchy; level 0 has none.  Columns that
+    a level leaves out are NULL, so the level tells a total from a value that
+    is itself NULL.  Sales without a match drop out.
+
+    Sales are first summed per buyer within the lowest levels.  Buyers are
+    counted exactly at each level, and spread over tasks until they are, so
+    the grand total is no hot group.
+    """
+    times, products, channels = CUBE_HIERARCHIES.values()
+    columns = [*times, *products, *channels]
+    matched = (star.fact.groupBy("time_id", "channel_id", "prod_id", "cust_id").agg(
+                   F.count("*").alias("rows"), F.sum("quantity_sold").alias("units"), F.sum("amount_sold").alias("sold"))
+               .join(star.times.select("time_id", *[F.col(c).cast("bigint").alias(c) for c in times]), "time_id")
+               .join(star.channels.select("channel_id", *channels), "channel_id")
+               .join(star.products.select("prod_id", *products), "prod_id"))
+    buyers = matched.groupBy(*columns, "cust_id").agg(*[F.sum(c).alias(c) for c in ("rows", "units", "sold")])
+    levels = [[own[:depth] for depth in range(len(own) + 1)] for own in CUBE_HIERARCHIES.values()]
+    cube = buyers.groupingSets([sum(chosen, ()) for chosen in product(*levels)], *columns).agg(
+        *[sum((1 - F.grouping(c) for c in own), F.lit(0)).cast("bigint").alias(f"{name}_level")
+          for name, own in CUBE_HIERARCHIES.items()],
+        F.sum("rows").alias("sales_rows"), F.sum("units").cast(MONEY).alias("quantity_sold"),
+        F.sum("sold").cast(MONEY).alias("total_sold"), F.count_distinct("cust_id").alias("customers"))
+    return cube.select("time_level", *times, "product_level", *products, "channel_level", *channels,
+                       "sales_rows", "quantity_sold", "total_sold", "customers")
+
+
 STAGING_MODELS = ("channels", "customers", "products", "times", "sales")
 
 
@@ -138,6 +177,25 @@ SELECT CAST(cohort AS DATE) AS cohort_month, datediff('month', cohort, month) AS
 FROM bought JOIN sizes USING (cohort) GROUP BY cohort, month, cohort_customers
 """
 
+MART_SALES_CUBE_SQL = """
+SELECT 3 - GROUPING(CALENDAR_YEAR) - GROUPING(CALENDAR_QUARTER_NUMBER) - GROUPING(CALENDAR_MONTH_NUMBER) AS time_level,
+       CAST(CALENDAR_YEAR AS BIGINT) AS calendar_year, CAST(CALENDAR_QUARTER_NUMBER AS BIGINT) AS calendar_quarter_number,
+       CAST(CALENDAR_MONTH_NUMBER AS BIGINT) AS calendar_month_number,
+       2 - GROUPING(PROD_CATEGORY) - GROUPING(PROD_SUBCATEGORY) AS product_level,
+       PROD_CATEGORY AS prod_category, PROD_SUBCATEGORY AS prod_subcategory,
+       2 - GROUPING(CHANNEL_CLASS) - GROUPING(CHANNEL_DESC) AS channel_level,
+       CHANNEL_CLASS AS channel_class, CHANNEL_DESC AS channel_desc, COUNT(*) AS sales_rows,
+       CAST(SUM(QUANTITY_SOLD) AS DECIMAL(20,2)) AS quantity_sold,
+       CAST(SUM(AMOUNT_SOLD) AS DECIMAL(20,2)) AS total_sold, COUNT(DISTINCT CUST_ID) AS customers
+FROM sh_sales s
+JOIN sh_times t ON CAST(t.TIME_ID AS DATE) = CAST(s.TIME_ID AS DATE)
+JOIN sh_channels c ON c.CHANNEL_ID = s.CHANNEL_ID
+JOIN sh_products p ON p.PROD_ID = s.PROD_ID
+GROUP BY ROLLUP (CALENDAR_YEAR, CALENDAR_QUARTER_NUMBER, CALENDAR_MONTH_NUMBER),
+         ROLLUP (PROD_CATEGORY, PROD_SUBCATEGORY), ROLLUP (CHANNEL_CLASS, CHANNEL_DESC)
+HAVING COUNT(*) > 0
+"""
+
 SALES_TRANSFORM_JOB_SQL = f"""
 SELECT 'stg_sales_channels' AS model, COUNT(*) AS rows FROM sh_channels
 UNION ALL SELECT 'stg_sales_customers', COUNT(*) FROM sh_customers

@@ -63,6 +63,10 @@ def mart_customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored(spark, "mart_customer_cohorts", sales_marts.mart_customer_cohorts(_star(spark, tables_dir)))
 
 
+def mart_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored(spark, "mart_sales_cube", sales_marts.mart_sales_cube(_star(spark, tables_dir)))
+
+
 def stg_sales_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_star.stg_sales_channels(SalesSource.from_parquet(spark, tables_dir).dimension("channels"))
 

@@ -24,10 +24,12 @@ def _rows(df):
     (sales_queries.mart_sales_monthly, sales_marts.MART_SALES_MONTHLY_SQL),
     (sales_queries.mart_customer_value, sales_marts.MART_CUSTOMER_VALUE_SQL),
     (sales_queries.mart_customer_cohorts, sales_marts.MART_CUSTOMER_COHORTS_SQL),
+    (sales_queries.mart_sales_cube, sales_marts.MART_SALES_CUBE_SQL),
     (sales_queries.sales_transform_job, sales_marts.SALES_TRANSFORM_JOB_SQL),
     (sales_queries.sales_backfill_job, sales_upkeep.SALES_BACKFILL_JOB_SQL),
     (sales_queries.lake_compaction_job, sales_upkeep.LAKE_COMPACTION_JOB_SQL),
     (retail_queries.mart_product_pairs, retail_queries.MART_PRODUCT_PAIRS_SQL),
+    (retail_queries.mart_price_check, retail_queries.MART_PRICE_CHECK_SQL),
     (retail_queries.retail_dimension_history, retail_queries.RETAIL_DIMENSION_HISTORY_SQL),
 ])
 def test_matches_reference_sql(spark, data_dir, folder, query, sql):
