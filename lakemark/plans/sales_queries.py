@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakemark.operators import quality
 from lakemark.operators.run_log import RunLog
-from lakemark.plans import reports, retail_jobs, sales_jobs, sales_marts, sales_star, sales_upkeep
+from lakemark.plans import reports, retail_jobs, sales_forecast, sales_jobs, sales_marts, sales_star, sales_upkeep
 from lakemark.plans.retail_queries import read_pages, stored, workspace
 from lakemark.sources.sales_db import DIMENSIONS, FACT_COLUMNS, SalesSource
 
@@ -25,6 +25,8 @@ DEFAULT_CUT = dt.datetime(2023, 1, 1)
 DEFAULT_INCREMENTAL_MARK = dt.date(2022, 12, 31)
 # Day under which a stand-alone extract lands its snapshots when none is given.
 DEFAULT_RUN_DAY = dt.date(2025, 2, 1)
+# Last day whose sales a forecast knows.
+DEFAULT_FORECAST_THROUGH = dt.date(2023, 12, 31)
 
 
 def _star(spark: SparkSession, tables_dir: str) -> sales_star.SalesStar:
@@ -67,6 +69,11 @@ def mart_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored(spark, "mart_sales_cube", sales_marts.mart_sales_cube(_star(spark, tables_dir)))
 
 
+def sales_demand_forecast_job(spark: SparkSession, tables_dir: str,
+                              through: dt.date = DEFAULT_FORECAST_THROUGH) -> DataFrame:
+    return stored(spark, "sales_demand_forecast", sales_forecast.demand_forecast(_star(spark, tables_dir), through))
+
+
 def stg_sales_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_star.stg_sales_channels(SalesSource.from_parquet(spark, tables_dir).dimension("channels"))
 
