@@ -81,11 +81,15 @@ def grid_masks(max_distance: int, agreeing: int = 3) -> list[int]:
 
 
 def close_pairs(prints: DataFrame, max_distance: int = 4) -> DataFrame:
-    """Pairs ``a < b`` of distinct fingerprints (column ``print``) within ``max_distance`` bits."""
+    """Pairs ``a < b`` of distinct fingerprints (column ``print``) within ``max_distance`` bits.
+
+    Each fingerprint has a row for every grid key, which Spark's size estimate
+    leaves out; the hint keeps these rows from being broadcast as a small table.
+    """
     cells = prints.select("print", segment_counts(F.col("print")).alias("counts")).select(
         "print", "counts", F.posexplode(F.array(*[F.col("counts").bitwiseAND(F.lit(m))
                                                   for m in grid_masks(max_distance)])).alias("grid", "cell"))
-    left, right = cells.alias("l"), cells.alias("r")
+    left, right = cells.alias("l").hint("merge"), cells.alias("r").hint("merge")
     return left.join(right, (F.col("l.grid") == F.col("r.grid")) & (F.col("l.cell") == F.col("r.cell"))
                      & (F.col("l.print") < F.col("r.print"))
                      & (F.bit_count(F.col("l.counts").bitwiseXOR(F.col("r.counts"))) <= max_distance)

@@ -74,6 +74,12 @@ def test_close_fingerprints_are_all_found(spark):
     assert {tuple(r) for r in found} == want
 
 
+def test_grid_rows_are_not_broadcast(spark, capsys):
+    simhash.close_pairs(spark.range(100).withColumnRenamed("id", "print")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     found = components.connected(spark.createDataFrame(edges, "a long, b long")).collect()
