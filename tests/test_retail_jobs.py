@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemark.operators import flatten
+from lakemark.operators.lake import NoSnapshotError
 from lakemark.plans import retail_jobs, retail_queries
 from lakemark.plans.retail_queries import read_pages, workspace
+from lakemark.sources import rest_source
 
 
 def test_loads_per_fetch_day(spark, data_dir):
@@ -95,3 +97,14 @@ def test_elt_retail_is_repeatable(spark, data_dir):
     starter = {(r[0], r[2]): (r[3], r[4]) for r in first if r[0].startswith("starter")}
     assert starter == {("starter_union", "not_null"): (1, False), ("starter_union", "unique"): (0, True),
                        ("starter_filter", "not_null"): (0, True), ("starter_filter", "unique"): (0, True)}
+
+
+def test_scans_of_a_lake_without_snapshots(spark, tmp_path):
+    # A response made up for the test: it holds one of two products, so its run is incomplete.
+    body = '{"products": [{"id": 1}], "total": 2}'
+    spark.createDataFrame([(1, 1, "/products", dt.datetime(2024, 12, 2), 0, 100, 200, body)], rest_source.SCHEMA) \
+        .write.parquet(f"{tmp_path}/api_pages.parquet")
+    found = retail_queries.snapshot_scan_all(spark, str(tmp_path))
+    assert found.schema == retail_queries.flatten_products(spark, str(tmp_path)).schema and found.count() == 0
+    with pytest.raises(NoSnapshotError):
+        retail_queries.snapshot_scan_latest(spark, str(tmp_path))
