@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import product
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemark.operators.warehouse import Warehouse
@@ -83,6 +83,38 @@ CUBE_HIERARCHIES = {
 }
 
 
+# Bits for the number of a hierarchy's member within the number of a cell.
+MEMBER_BITS = 20
+
+
+def hierarchy_members(dimension: DataFrame, columns: tuple[str, ...]) -> tuple[list[tuple], list[tuple]]:
+    """The numbered members of a hierarchy, from the total down, and the lineage of each lowest member.
+
+    A member is its number, its level and its values, NULL below the level.  A
+    lineage is the values of a lowest member and the numbers of it and of all
+    above it.  Both are as long as the list of distinct names.
+    """
+    numbers: dict[tuple, int] = {(): 0}
+    lineages = []
+    for path in map(tuple, dimension.select(*columns).distinct().collect()):
+        lineages.append((*path, [numbers.setdefault(path[:depth], len(numbers)) for depth in range(len(path), -1, -1)]))
+    if len(numbers) >> MEMBER_BITS:
+        raise ValueError(f"{', '.join(columns)}: {len(numbers)} members are too many for a cube")
+    return [(number, len(path), *path, *[None] * (len(columns) - len(path))) for path, number in numbers.items()], lineages
+
+
+def _lifted(shift: int, lineages: dict[int, list[int]]) -> Callable[[Column], Column]:
+    """From a cell to itself and those above it in the hierarchy whose number starts at bit ``shift``."""
+    depth = max(map(len, lineages.values()), default=1)
+    table = F.lit([n for k in range(max(lineages, default=0) + 1) for n in lineages.get(k, [0] * depth)])
+
+    def lift(cell: Column) -> Column:
+        own = F.shiftright(cell, shift).bitwiseAND(F.lit((1 << MEMBER_BITS) - 1))
+        return F.transform(F.slice(table, (own * depth + 1).cast("int"), depth),
+                           lambda n: cell + F.shiftleft(n.cast("bigint") - own, shift))
+    return lift
+
+
 def mart_sales_cube(star: SalesStar) -> DataFrame:
     """Rows, units, revenue and buyers at every level of the calendar, the products and the channels.
 
@@ -90,25 +122,47 @@ def mart_sales_cube(star: SalesStar) -> DataFrame:
     a level leaves out are NULL, so the level tells a total from a value that
     is itself NULL.  Sales without a match drop out.
 
-    Sales are first summed per buyer within the lowest levels.  Buyers are
-    counted exactly at each level, and spread over tasks until they are, so
-    the grand total is no hot group.
+    A cell of the cube is a number made of one member of each hierarchy.  Each
+    buyer's lowest cells are gathered in one row, which lists the cells above
+    them once each; so buyers are counted exactly, and only the counts of cells
+    are shuffled for the higher levels, not buyers.
     """
-    times, products, channels = CUBE_HIERARCHIES.values()
-    columns = [*times, *products, *channels]
-    matched = (star.fact.groupBy("time_id", "channel_id", "prod_id", "cust_id").agg(
-                   F.count("*").alias("rows"), F.sum("quantity_sold").alias("units"), F.sum("amount_sold").alias("sold"))
-               .join(star.times.select("time_id", *[F.col(c).cast("bigint").alias(c) for c in times]), "time_id")
-               .join(star.channels.select("channel_id", *channels), "channel_id")
-               .join(star.products.select("prod_id", *products), "prod_id"))
-    buyers = matched.groupBy(*columns, "cust_id").agg(*[F.sum(c).alias(c) for c in ("rows", "units", "sold")])
-    levels = [[own[:depth] for depth in range(len(own) + 1)] for own in CUBE_HIERARCHIES.values()]
-    cube = buyers.groupingSets([sum(chosen, ()) for chosen in product(*levels)], *columns).agg(
-        *[sum((1 - F.grouping(c) for c in own), F.lit(0)).cast("bigint").alias(f"{name}_level")
-          for name, own in CUBE_HIERARCHIES.items()],
-        F.sum("rows").alias("sales_rows"), F.sum("units").cast(MONEY).alias("quantity_sold"),
-        F.sum("sold").cast(MONEY).alias("total_sold"), F.count_distinct("cust_id").alias("customers"))
-    return cube.select("time_level", *times, "product_level", *products, "channel_level", *channels,
+    spark = star.fact.sparkSession
+    sources = {"time": (star.times, "time_id"), "product": (star.products, "prod_id"), "channel": (star.channels, "channel_id")}
+    matched, cell, members, lineages = star.fact, F.lit(0).cast("bigint"), {}, {}
+    for place, (name, (dimension, key)) in enumerate(sources.items()):
+        columns = CUBE_HIERARCHIES[name]
+        typed = dimension.select(key, *[F.col(c).cast("bigint").alias(c) if name == "time" else c for c in columns])
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in typed.schema.fields[1:])
+        rows, found = hierarchy_members(typed, columns)
+        members[name] = spark.createDataFrame(rows, f"{name} bigint, {name}_level bigint, {fields}")
+        lineages[place] = {path[-1][0]: path[-1] for path in found}
+        lowest = spark.createDataFrame([(*path[:-1], path[-1][0]) for path in found], f"{fields}, {name} bigint")
+        same = [typed[c].eqNullSafe(lowest[c]) for c in columns]
+        numbered = typed.join(F.broadcast(lowest), same).select(typed[key], name)
+        matched = matched.join(F.broadcast(numbered), key)
+        cell = cell + F.shiftleft(F.col(name), place * MEMBER_BITS)
+
+    def with_cells_above(cells: Column) -> Column:
+        for place, above in lineages.items():
+            cells = F.array_distinct(F.flatten(F.transform(cells, _lifted(place * MEMBER_BITS, above))))
+        return cells
+
+    matched = matched.withColumn("cell", cell)
+    sums = matched.groupBy("cell").agg(F.count("*").alias("rows"), F.sum("quantity_sold").alias("units"),
+                                       F.sum("amount_sold").alias("sold"))
+    # A fixed number of partitions: these rows are few bytes but much work, so small ones must not be merged.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buyers = matched.where("cust_id is not null").select("cust_id", "cell").repartition(tasks, "cust_id").groupBy("cust_id").agg(F.collect_set("cell").alias("cells"))
+    cube = sums.select(F.explode(with_cells_above(F.array("cell"))).alias("cell"), "rows", "units", "sold") \
+        .unionByName(buyers.select(F.explode(with_cells_above(F.col("cells"))).alias("cell"), F.lit(1).alias("buyer")),
+                     allowMissingColumns=True) \
+        .groupBy("cell").agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("sales_rows"), F.sum("units").cast(MONEY).alias("quantity_sold"),
+                             F.sum("sold").cast(MONEY).alias("total_sold"), F.count("buyer").alias("customers"))
+    for place, name in enumerate(sources):
+        number = F.shiftright("cell", place * MEMBER_BITS).bitwiseAND(F.lit((1 << MEMBER_BITS) - 1))
+        cube = cube.withColumn(name, number).join(F.broadcast(members[name]), name)
+    return cube.select(*[c for name, own in CUBE_HIERARCHIES.items() for c in (f"{name}_level", *own)],
                        "sales_rows", "quantity_sold", "total_sold", "customers")
 
 

@@ -9,7 +9,7 @@ from conftest import duckdb_rows
 from lakemark.operators.history import extend_history
 from lakemark.operators.lake import Lake
 from lakemark.operators.warehouse import Warehouse
-from lakemark.plans import retail_jobs, retail_queries, sales_jobs, sales_marts, sales_queries, sales_upkeep
+from lakemark.plans import retail_jobs, retail_queries, sales_jobs, sales_marts, sales_queries, sales_star, sales_upkeep
 from lakemark.session import new_workspace
 
 DAYS = [dt.date(2025, 1, d) for d in range(1, 7)]
@@ -154,3 +154,22 @@ def test_only_days_that_differ_are_compared(spark):
     assert sorted(days, key=str) == sorted([day, DAYS[1], None, DAYS[3], DAYS[4]], key=str)
     assert _rows(sales_upkeep.on_days(both[0], days)) == sorted(
         [row for row in left if row[0] != DAYS[2]], key=lambda row: tuple(map(str, row)))
+
+
+def test_cube_counts_buyers_without_copying_them_for_each_level(spark, capsys):
+    sales = [("2024-01-01", 1, 1, 7), ("2024-02-01", 1, 2, 7), ("2024-02-01", 2, 1, 8), (None, 1, 1, 9)]
+    star = sales_star.SalesStar(
+        fact=spark.createDataFrame(sales, "time_id string, channel_id int, prod_id int, cust_id int").selectExpr(
+            "to_date(time_id) as time_id", "channel_id", "prod_id", "cust_id", "1 as quantity_sold", "2.50 as amount_sold"),
+        channels=spark.createDataFrame([(1, "a", "b"), (2, "a", "c")], "channel_id int, channel_class string, channel_desc string"),
+        products=spark.createDataFrame([(1, "p", None), (2, "p", "q")], "prod_id int, prod_category string, prod_subcategory string"),
+        customers=None,
+        times=spark.sql("select d as time_id, 2024 as calendar_year, 1 as calendar_quarter_number, month(d) as calendar_month_number "
+                        "from values (date'2024-01-01'), (date'2024-02-01') as t(d)"))
+    cube = sales_marts.mart_sales_cube(star)
+    cube.explain()
+    assert "Expand" not in capsys.readouterr().out
+    found = {(r.time_level, r.calendar_month_number, r.product_level, r.prod_subcategory, r.channel_level): (r.sales_rows, r.customers)
+             for r in cube.where("channel_level = 0").collect()}
+    assert found[0, None, 0, None, 0] == (3, 2) and found[3, 2, 0, None, 0] == (2, 2)
+    assert found[0, None, 1, None, 0] == (3, 2) and found[0, None, 2, None, 0] == (2, 2) and found[0, None, 2, "q", 0] == (1, 1)
