@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemark.llm.storage import land
+from lakemark.llm.storage import land, never_broadcast
 
 
 def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -20,7 +20,7 @@ def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
         around = around.unionByName(edges.select(F.col("b").alias("node"), F.col("a").alias("near")))
     lowest = around.groupBy("node").agg(F.min("near").alias("least")) \
         .withColumn("least", F.least("node", "least"))
-    linked = around.join(lowest, "node")
+    linked = around.join(never_broadcast(lowest), "node")
     if larger_only:
         pairs = linked.where("near > node").select(F.col("near").alias("a"), F.col("least").alias("b"))
     else:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lakemark.llm.perfect_hash import PerfectHash
-from lakemark.llm.storage import land, row_key, text_or_empty
+from lakemark.llm.storage import land, never_broadcast, row_key, text_or_empty
 
 LINES_PER_SHARD = 1 << 12
 REQUESTS_PER_COPY = 1 << 13
@@ -167,6 +167,6 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
     rows = docs.select(F.struct("*").alias("doc"), text_or_empty("text").alias("text"),
                        F.col("doc_id").alias("id"))
     rows = rows.select("doc", "text", row_key("id", "text").alias("row"))
-    joined = rows.join(found, rows["row"] == found["key"], "left")
+    joined = rows.join(never_broadcast(found), rows["row"] == found["key"], "left")
     return joined.select("doc", _without("text", "lines").alias("kept"),
                          F.coalesce("lines", F.array().cast("array<int>")).alias("dropped"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemark.llm.storage import land, row_key, text_or_empty
+from lakemark.llm.storage import land, never_broadcast, row_key, text_or_empty
 
 BLOCK_WORDS = 512
 MAX_PASSES = 3
@@ -127,7 +127,7 @@ def schedule(docs: DataFrame, weights: list[float], block_words: int = BLOCK_WOR
         .withColumn("to", F.least(F.col("from") + F.col("size"), limit)).where("from < to")
     pieces = passes.select("id", "number", "pass", "from", "to", F.explode(F.sequence(
         F.floor(F.col("from") / block_words), F.floor((F.col("to") - 1) / block_words))).alias("rank"))
-    taken = pieces.join(every, ["number", "rank"]).select(
+    taken = pieces.join(never_broadcast(every), ["number", "rank"]).select(
         "slot", "id", "pass",
         (F.greatest("from", F.col("rank") * block_words) - F.col("from")).alias("first_word"),
         (F.least("to", (F.col("rank") + 1) * block_words) - F.col("from")).alias("last_word"))
@@ -143,7 +143,7 @@ def words_taken(docs: DataFrame, weights: list[float]) -> DataFrame:
     rows, taken = schedule(docs, weights)
     sums = taken.groupBy("id").agg(F.sum(F.col("last_word") - F.col("first_word")).alias("taken"),
                                     F.min("slot").alias("first_slot"))
-    return rows.join(sums, "id", "left").select(
+    return rows.join(never_broadcast(sums), "id", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot")
 
 
@@ -158,7 +158,7 @@ def mixed(docs: DataFrame, weights: list[float]) -> DataFrame:
     one_each = rows.groupBy("key").agg(F.min("id").alias("id"), F.first("size").alias("size"))
     copies = taken.groupBy("id", "pass").agg(
         F.min("slot").alias("slot"), F.sum(F.col("last_word") - F.col("first_word")).alias("words"))
-    chosen = one_each.join(copies, "id").where("words * 2 >= size").select("key", "slot") \
+    chosen = one_each.join(never_broadcast(copies), "id").where("words * 2 >= size").select("key", "slot") \
         .unionByName(one_each.where("size = 0").select("key", F.lit(0).cast("long").alias("slot")))
     texts = docs.select(F.struct("*").alias("doc"), _identity().alias("row"))
-    return texts.join(chosen, texts["row"] == chosen["key"]).orderBy("slot", "key").select("doc.*")
+    return texts.join(never_broadcast(chosen), texts["row"] == chosen["key"]).orderBy("slot", "key").select("doc.*")

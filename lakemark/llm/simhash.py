@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemark.llm.components import connected
-from lakemark.llm.storage import land, row_key, text_or_empty
+from lakemark.llm.storage import land, never_broadcast, row_key, text_or_empty
 
 LOW_BITS = 0x5555555555555555
 
@@ -84,12 +84,12 @@ def close_pairs(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     """Pairs ``a < b`` of distinct fingerprints (column ``print``) within ``max_distance`` bits.
 
     Each fingerprint has a row for every grid key, which Spark's size estimate
-    leaves out; the hint keeps these rows from being broadcast as a small table.
+    leaves out, so these rows would be broadcast as a small table.
     """
     cells = prints.select("print", segment_counts(F.col("print")).alias("counts")).select(
         "print", "counts", F.posexplode(F.array(*[F.col("counts").bitwiseAND(F.lit(m))
                                                   for m in grid_masks(max_distance)])).alias("grid", "cell"))
-    left, right = cells.alias("l").hint("merge"), cells.alias("r").hint("merge")
+    left, right = cells.alias("l"), never_broadcast(cells.alias("r"))
     return left.join(right, (F.col("l.grid") == F.col("r.grid")) & (F.col("l.cell") == F.col("r.cell"))
                      & (F.col("l.print") < F.col("r.print"))
                      & (F.bit_count(F.col("l.counts").bitwiseXOR(F.col("r.counts"))) <= max_distance)
@@ -100,7 +100,7 @@ def close_pairs(prints: DataFrame, max_distance: int = 4) -> DataFrame:
 def _components(nodes: DataFrame, max_distance: int) -> DataFrame:
     """``nodes`` (distinct fingerprints, column ``print``) with the ``component`` each belongs to."""
     members = connected(close_pairs(nodes, max_distance))
-    return nodes.join(members, nodes["print"] == members["node"], "left") \
+    return nodes.join(never_broadcast(members), nodes["print"] == members["node"], "left") \
         .select(*[nodes[c] for c in nodes.columns], F.coalesce("component", "print").alias("component"))
 
 
@@ -116,8 +116,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     nodes = prints.groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("first_id"))
     placed = _components(nodes, max_distance)
     lowest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = land(placed.join(lowest, "component").select("print", "component_id"), "simhash-components")
-    return prints.join(labels, prints["fingerprint"] == labels["print"]) \
+    labels = land(placed.join(never_broadcast(lowest), "component").select("print", "component_id"), "simhash-components")
+    return prints.join(never_broadcast(labels), prints["fingerprint"] == labels["print"]) \
         .select("doc_id", "fingerprint", "component_id")
 
 
@@ -134,4 +134,4 @@ def keep_one_each(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
     nodes = land(prints.groupBy("print").agg(F.min("place").alias("first")), "simhash-nodes")
     kept = _components(nodes, max_distance).groupBy("component").agg(F.min("first").alias("first")).select("first.key")
     rows = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("id"))
-    return rows.join(kept, rows["id"] == kept["key"], "left_semi").dropDuplicates(["id"]).select("row.*")
+    return rows.join(never_broadcast(kept), rows["id"] == kept["key"], "left_semi").dropDuplicates(["id"]).select("row.*")

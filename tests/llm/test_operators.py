@@ -80,6 +80,15 @@ def test_grid_rows_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("joined", [
+    simhash.keep_one_each, simhash.near_duplicates, line_dedup.drop_common_lines,
+    lambda docs: components._towards_smallest(docs.selectExpr("doc_id a", "label b"), True)])
+def test_tables_that_grow_with_the_documents_are_not_broadcast(docs, capsys, joined):
+    joined(docs).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     found = components.connected(spark.createDataFrame(edges, "a long, b long")).collect()
