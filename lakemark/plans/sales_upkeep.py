@@ -63,7 +63,9 @@ def sales_backfill_job(source: SalesSource, wh: Warehouse, as_of: dt.datetime) -
     fact = wh.table("core", "fct_sales")
     visible = source.sales(as_of=as_of).where(loaded).select(*fact.columns)
     days = differing_days(visible, fact)
-    _, repaired = wh.repair_fact("fct_sales", bag_difference(on_days(visible, days), on_days(fact, days)))
+    # Many tasks compare rows, but the few missing ones go to few files.
+    missing = bag_difference(on_days(visible, days), on_days(fact, days)).hint("rebalance")
+    _, repaired = wh.repair_fact("fct_sales", missing)
     before, amount = ~F.col("added"), F.col("amount_sold")
     return (on_days(repaired, days).groupBy("time_id")
             .agg(F.count_if(before).alias("rows_before"), F.count("*").alias("rows_after"),

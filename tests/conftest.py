@@ -19,11 +19,3 @@ def spark():
 def data_dir():
     """Folder holding sf0.001, sf0.01, sf0.1 and odd (from TEST_DATA_DIR)."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
-    import duckdb
-    con = duckdb.connect()
-    for name in ("sh_sales", "sh_channels", "sh_products", "sh_customers", "sh_times", "api_pages"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
-    return con.execute(sql).fetchall()

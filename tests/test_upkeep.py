@@ -2,15 +2,16 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 
-from conftest import duckdb_rows
 from lakemark.operators.history import extend_history
 from lakemark.operators.lake import Lake
 from lakemark.operators.warehouse import Warehouse
 from lakemark.plans import retail_jobs, retail_queries, sales_jobs, sales_marts, sales_queries, sales_star, sales_upkeep
 from lakemark.session import new_workspace
+from reference_rows import duckdb_rows
 
 DAYS = [dt.date(2025, 1, d) for d in range(1, 7)]
 
@@ -145,6 +146,19 @@ def test_repair_ahead_of_the_schedule(spark, data_dir):
     assert _rows(wh.table("core", "fct_sales")) == _rows(source.sales(as_of=instants[-1]))
 
 
+def test_rows_are_compared_in_tasks_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(sales_jobs, "ROWS_COMPARED_PER_TASK", 10)
+    left = [(i % 40, None if i % 3 else i % 5) for i in range(90)] + [(None, None)] * 3
+    right = left[::2] + [(7, 7)]
+    found = sales_jobs.bag_difference(*[spark.createDataFrame(rows, "a int, b int") for rows in (left, right)])
+    assert Counter(map(tuple, found.collect())) == Counter(left) - Counter(right)
+    assert found.rdd.getNumPartitions() == 15
+    # No rows are counted before equal ones have met.
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
 def test_only_days_that_differ_are_compared(spark):
     day = DAYS[0]
     left = [(day, 1, None), (day, 1, None), (DAYS[1], None, 2), (None, 3, 3), (DAYS[2], 5, 5), (DAYS[3], 6, 6)]
